@@ -16,8 +16,10 @@ from pacekit.operators.lookup import attach
 from pacekit.operators.ranking import percent_rank_within
 from pacekit.plans.results import category_means, with_speed
 from pacekit.schema import CATEGORY, SPEED
+from pacekit.plans import sql_parts
 
-_HAS_CATEGORY = F.col(CATEGORY[0]).isNotNull() & F.col(CATEGORY[1]).isNotNull()
+def _has_category():
+    return F.col(CATEGORY[0]).isNotNull() & F.col(CATEGORY[1]).isNotNull()
 
 
 def category_mean_speed(raw: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def category_mean_speed(raw: DataFrame) -> DataFrame:
 
 def speed_diff_from_category(raw: DataFrame) -> DataFrame:
     """Rows with a category, their category mean and the difference from it."""
-    typed = with_speed(raw.select("result_id", *CATEGORY, SPEED)).filter(_HAS_CATEGORY)
+    typed = with_speed(raw.select("result_id", *CATEGORY, SPEED)).filter(_has_category())
     out = attach(typed, category_means(typed), CATEGORY)
     return out.withColumn("speed_diff_from_avg", F.col(SPEED).cast("double") - F.col("avg_speed_category"))
 
@@ -45,3 +47,39 @@ def speed_percentile(raw: DataFrame) -> DataFrame:
     return percent_rank_within(typed, CATEGORY, SPEED, "speed_percentile").select(
         "result_id", *CATEGORY, SPEED, "speed_percentile"
     )
+
+
+# Reference SQL (DuckDB): mean speed per category.
+CATEGORY_MEAN_SPEED_SQL = f"""
+SELECT athlete_age_category, athlete_gender, avg(athlete_avg_speed) AS avg_speed_category
+FROM ({sql_parts.SPEED_RESULTS}) GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): category mean and the difference from it.
+SPEED_DIFF_FROM_CATEGORY_SQL = f"""
+WITH t AS (SELECT * FROM ({sql_parts.SPEED_RESULTS})
+           WHERE athlete_age_category IS NOT NULL AND athlete_gender IS NOT NULL),
+m AS (SELECT athlete_age_category, athlete_gender, avg(athlete_avg_speed) AS avg_speed_category
+      FROM t GROUP BY ALL)
+SELECT t.result_id, t.athlete_age_category, t.athlete_gender, t.athlete_avg_speed, m.avg_speed_category,
+       CAST(t.athlete_avg_speed AS DOUBLE) - m.avg_speed_category AS speed_diff_from_avg
+FROM t JOIN m USING (athlete_age_category, athlete_gender)
+"""
+
+# Reference SQL (DuckDB): performance band of every result with a category.
+PERFORMANCE_BANDS_SQL = f"""
+SELECT *, CASE WHEN speed_diff_from_avg > 2 THEN 'Exceptional'
+               WHEN speed_diff_from_avg BETWEEN 1 AND 2 THEN 'Above Average'
+               WHEN speed_diff_from_avg BETWEEN -1 AND 1 THEN 'Average'
+               WHEN speed_diff_from_avg BETWEEN -2 AND -1 THEN 'Below Average'
+               ELSE 'Needs Improvement' END AS performance_category
+FROM ({SPEED_DIFF_FROM_CATEGORY_SQL})
+"""
+
+# Reference SQL (DuckDB): percent rank of speed within the category.
+SPEED_PERCENTILE_SQL = f"""
+SELECT result_id, athlete_age_category, athlete_gender, athlete_avg_speed,
+       percent_rank() OVER (PARTITION BY athlete_age_category, athlete_gender
+                            ORDER BY athlete_avg_speed ASC NULLS FIRST) AS speed_percentile
+FROM ({sql_parts.SPEED_RESULTS})
+"""

@@ -78,3 +78,20 @@ def results_in_country(raw: DataFrame, country: str = "GER") -> DataFrame:
 def event_year_from_dates(raw: DataFrame) -> DataFrame:
     """Event year taken from ISO date text; any other text gives NULL."""
     return raw.select("result_id", "event_dates", iso_date_year("event_dates").alias("event_year"))
+
+
+_COLS = ", ".join(["result_id", *RESULT_COLUMNS])
+
+# Reference SQL (DuckDB): the 20 results with the smallest result_id.
+PREVIEW_RESULTS_SQL = f"SELECT {_COLS} FROM race_results ORDER BY result_id LIMIT 20"
+
+# Reference SQL (DuckDB): results of country GER, exact text.
+RESULTS_IN_COUNTRY_SQL = f"SELECT {_COLS} FROM race_results WHERE athlete_country = 'GER'"
+
+# Reference SQL (DuckDB): event year from ISO date text.
+EVENT_YEAR_FROM_DATES_SQL = """
+SELECT result_id, event_dates,
+       CASE WHEN regexp_full_match(event_dates, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(year(TRY_CAST(event_dates AS DATE)) AS INTEGER) END AS event_year
+FROM race_results
+"""

@@ -16,6 +16,7 @@ from pacekit.operators.history import history
 from pacekit.operators.lookup import attach
 from pacekit.plans.results import with_speed
 from pacekit.schema import ATHLETE, SPEED
+from pacekit.plans import sql_parts
 
 DEFAULT_YEARS = tuple(range(1985, 2025))
 
@@ -91,3 +92,68 @@ def athlete_yearly_change(raw: DataFrame) -> DataFrame:
         F.lag("event_year").over(w).alias("prev_year"),
         F.lag("mean_speed").over(w).alias("prev_mean_speed"),
     ).withColumn("change", F.col("mean_speed") - F.col("prev_mean_speed"))
+
+
+_ORDER = "PARTITION BY athlete_id ORDER BY event_year ASC NULLS FIRST, result_id ASC"
+_YEAR_RANGE = (
+    "PARTITION BY athlete_id ORDER BY event_year ASC NULLS FIRST "
+    "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+)
+
+# Reference SQL (DuckDB): running count of named events per athlete.
+CUMULATIVE_EVENTS_SQL = f"""
+SELECT result_id, athlete_id, event_year,
+       count(event_name) OVER ({_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_events
+FROM race_results
+"""
+
+# Reference SQL (DuckDB): previous speed and change per athlete.
+PREVIOUS_SPEED_SQL = f"""
+SELECT result_id, athlete_id, event_year, athlete_avg_speed,
+       lag(athlete_avg_speed) OVER ({_ORDER}) AS prev_speed,
+       athlete_avg_speed - lag(athlete_avg_speed) OVER ({_ORDER}) AS speed_improvement
+FROM ({sql_parts.SPEED_RESULTS})
+"""
+
+# Reference SQL (DuckDB): plain running mean speed per athlete, by year.
+RUNNING_MEAN_SPEED_SQL = f"""
+SELECT result_id, athlete_id, event_year, avg(athlete_avg_speed) OVER ({_YEAR_RANGE}) AS speed_ema
+FROM ({sql_parts.SPEED_RESULTS})
+"""
+
+# Reference SQL (DuckDB): the whole athlete history.
+ATHLETE_HISTORY_SQL = f"""
+SELECT result_id, athlete_id, event_year, athlete_avg_speed,
+       count(event_name) OVER ({_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_events,
+       lag(athlete_avg_speed) OVER ({_ORDER}) AS prev_speed,
+       athlete_avg_speed - lag(athlete_avg_speed) OVER ({_ORDER}) AS speed_improvement,
+       avg(athlete_avg_speed) OVER ({_YEAR_RANGE}) AS speed_ema
+FROM ({sql_parts.SPEED_RESULTS})
+"""
+
+_YEAR_MEANS = ", ".join(
+    f"avg(athlete_avg_speed) FILTER (WHERE event_year = {y}) AS y{y}" for y in DEFAULT_YEARS
+)
+
+# Reference SQL (DuckDB): mean speed per athlete and year, one column per year 1985-2024.
+ATHLETE_YEAR_PIVOT_SQL = f"""
+SELECT athlete_id, {_YEAR_MEANS} FROM ({sql_parts.SPEED_RESULTS}) GROUP BY athlete_id
+"""
+
+# Reference SQL (DuckDB): the year pivot attached to each result with an athlete.
+RESULTS_WITH_YEAR_PIVOT_SQL = f"""
+SELECT r.result_id, p.* FROM race_results r
+JOIN ({ATHLETE_YEAR_PIVOT_SQL}) p ON r.athlete_id = p.athlete_id
+"""
+
+# Reference SQL (DuckDB): yearly mean speed and change from the previous active year.
+ATHLETE_YEARLY_CHANGE_SQL = f"""
+WITH y AS (SELECT athlete_id, event_year, avg(athlete_avg_speed) AS mean_speed
+           FROM ({sql_parts.SPEED_RESULTS})
+           WHERE athlete_id IS NOT NULL AND event_year IS NOT NULL GROUP BY ALL)
+SELECT athlete_id, event_year, mean_speed,
+       lag(event_year) OVER (PARTITION BY athlete_id ORDER BY event_year) AS prev_year,
+       lag(mean_speed) OVER (PARTITION BY athlete_id ORDER BY event_year) AS prev_mean_speed,
+       mean_speed - lag(mean_speed) OVER (PARTITION BY athlete_id ORDER BY event_year) AS change
+FROM y
+"""

@@ -14,6 +14,7 @@ from pacekit.operators.lookup import attach
 from pacekit.operators.ranking import rank_within, top_k_with_ties
 from pacekit.plans.results import with_speed
 from pacekit.schema import ATHLETE, EDITION, SPEED
+from pacekit.plans import sql_parts
 
 
 def event_ranks(raw: DataFrame) -> DataFrame:
@@ -80,3 +81,57 @@ def country_podium_counts(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("podiums"),
         F.count(F.when(win, 1)).alias("wins"),
     )
+
+
+_RANKED = f"""
+SELECT *, {sql_parts.EDITION_RANK} AS rank_in_event FROM ({sql_parts.SPEED_RESULTS})
+"""
+
+# Reference SQL (DuckDB): rank of every result in its edition.
+EVENT_RANKS_SQL = f"""
+SELECT result_id, event_name, event_year, athlete_avg_speed, rank_in_event FROM ({_RANKED})
+"""
+
+# Reference SQL (DuckDB): podium results of every edition.
+EVENT_PODIUMS_SQL = f"""
+SELECT result_id, event_name, event_year, athlete_id, athlete_avg_speed, rank_in_event
+FROM ({_RANKED}) WHERE rank_in_event <= 3
+"""
+
+# Reference SQL (DuckDB): winners of every edition.
+EVENT_WINNERS_SQL = f"""
+SELECT result_id, event_name, event_year, athlete_id, athlete_gender, athlete_country, athlete_avg_speed
+FROM (SELECT *, max(athlete_avg_speed) OVER (PARTITION BY event_name, event_year) AS best
+      FROM ({sql_parts.SPEED_RESULTS}))
+WHERE athlete_avg_speed IS NOT NULL AND athlete_avg_speed = best
+"""
+
+# Reference SQL (DuckDB): podium count and sorted podium events per athlete.
+PODIUM_SUMMARY_SQL = f"""
+SELECT athlete_id, count(*) AS top_3_finishes,
+       coalesce(list_sort(list(event_name) FILTER (WHERE event_name IS NOT NULL)), []) AS top_events
+FROM ({_RANKED}) WHERE rank_in_event <= 3 GROUP BY athlete_id
+"""
+
+# Reference SQL (DuckDB): podium summary attached to every result.
+RESULTS_WITH_PODIUMS_SQL = f"""
+SELECT r.result_id, r.athlete_id, p.top_3_finishes, p.top_events
+FROM race_results r LEFT JOIN ({PODIUM_SUMMARY_SQL}) p ON r.athlete_id = p.athlete_id
+"""
+
+# Reference SQL (DuckDB): the 100 athletes with most podium results.
+MOST_PODIUMS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY top_3_finishes DESC, athlete_id ASC) AS INTEGER) AS position,
+         athlete_id, top_3_finishes
+  FROM (SELECT athlete_id, count(*) AS top_3_finishes FROM ({_RANKED})
+        WHERE rank_in_event <= 3 AND athlete_id IS NOT NULL GROUP BY athlete_id))
+WHERE position <= 100
+"""
+
+# Reference SQL (DuckDB): podium places and wins per country.
+COUNTRY_PODIUM_COUNTS_SQL = f"""
+SELECT athlete_country, count(*) AS podiums,
+       count(*) FILTER (WHERE rank_in_event = 1 AND athlete_avg_speed IS NOT NULL) AS wins
+FROM ({_RANKED}) WHERE rank_in_event <= 3 AND athlete_country IS NOT NULL GROUP BY athlete_country
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pacekit.functions import is_decimal_text, iso_date_year, speed_from_text
 from pacekit.schema import RESULT_COLUMNS, SPEED
+from pacekit.plans import sql_parts
 
 
 def repeated_results(raw: DataFrame) -> DataFrame:
@@ -80,3 +81,51 @@ def describe_results(raw: DataFrame) -> DataFrame:
         ]
     )
     return one.select(F.explode(rows).alias("r")).select("r.*")
+
+
+_COLS = ", ".join(RESULT_COLUMNS)
+
+# Reference SQL (DuckDB): groups of repeated results.
+REPEATED_RESULTS_SQL = f"""
+SELECT {_COLS}, count(*) AS copies, min(result_id) AS first_result_id
+FROM race_results GROUP BY ALL HAVING count(*) > 1
+"""
+
+# Reference SQL (DuckDB): one row per group of equal results.
+DISTINCT_RESULTS_SQL = f"""
+SELECT min(result_id) AS result_id, {_COLS} FROM race_results GROUP BY ALL
+"""
+
+_BAD = {
+    "athlete_avg_speed": r"NOT regexp_full_match(athlete_avg_speed, '\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*')",
+    "event_dates": (
+        "NOT (regexp_full_match(event_dates, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+        "AND TRY_CAST(event_dates AS DATE) IS NOT NULL)"
+    ),
+    "event_distance": "NOT regexp_matches(event_distance, '[0-9]')",
+}
+
+# Reference SQL (DuckDB): missing and malformed values per result column.
+RESULTS_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {_BAD.get(c, 'false')}) AS bad_count FROM race_results"
+    for c in RESULT_COLUMNS
+)
+
+_DESCRIBED = (
+    "SELECT CAST(" + sql_parts.SPEED + " AS DOUBLE) AS s, CAST(athlete_birth_year AS DOUBLE) AS b, "
+    "CAST(event_num_finishers AS DOUBLE) AS f FROM race_results"
+)
+
+# Reference SQL (DuckDB): count, mean, stddev, min and max of the measured columns.
+DESCRIBE_RESULTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS summary, {f.format('s')} AS athlete_avg_speed, {f.format('b')} AS athlete_birth_year, "
+    f"{f.format('f')} AS event_num_finishers FROM ({_DESCRIBED})"
+    for name, f in [
+        ("count", "CAST(count({}) AS DOUBLE)"),
+        ("mean", "avg({})"),
+        ("stddev", "stddev_samp({})"),
+        ("min", "min({})"),
+        ("max", "max({})"),
+    ]
+)

@@ -17,6 +17,7 @@ from pacekit.functions import age_at_event, distance_km, int_from_double, speed_
 from pacekit.operators.lookup import attach
 from pacekit.operators.ranking import rank_lookup
 from pacekit.schema import CATEGORY, EDITION, RESULT_COLUMNS, SPEED
+from pacekit.plans import sql_parts
 
 
 def typed_results(raw: DataFrame) -> DataFrame:
@@ -67,3 +68,27 @@ def ranked_results(raw: DataFrame, id_columns: Sequence[str] = ("result_id",)) -
         *id_columns, *CATEGORY, *rest,
         "athlete_age_at_event", "event_distance_km", "rank_in_event", "avg_speed_category",
     )
+
+
+# Reference SQL (DuckDB) for the typed results.
+TYPED_RESULTS_SQL = f"""
+SELECT result_id, event_year, event_dates, event_name, event_distance, event_num_finishers,
+       athlete_performance, athlete_club, athlete_country, {sql_parts.BIRTH_YEAR} AS athlete_birth_year,
+       athlete_gender, athlete_age_category, {sql_parts.SPEED} AS athlete_avg_speed, athlete_id,
+       event_year - {sql_parts.BIRTH_YEAR} AS athlete_age_at_event,
+       {sql_parts.DISTANCE_KM} AS event_distance_km
+FROM race_results
+"""
+
+# Reference SQL (DuckDB) for the ranked results with category means.
+RANKED_RESULTS_SQL = f"""
+WITH t AS ({TYPED_RESULTS_SQL}),
+r AS (SELECT *, {sql_parts.EDITION_RANK} AS rank_in_event FROM t),
+m AS (SELECT athlete_age_category, athlete_gender, avg(athlete_avg_speed) AS avg_speed_category
+      FROM t WHERE athlete_age_category IS NOT NULL AND athlete_gender IS NOT NULL GROUP BY ALL)
+SELECT r.result_id, r.athlete_age_category, r.athlete_gender, r.event_year, r.event_dates,
+       r.event_name, r.event_distance, r.event_num_finishers, r.athlete_performance, r.athlete_club,
+       r.athlete_country, r.athlete_birth_year, r.athlete_avg_speed, r.athlete_id,
+       r.athlete_age_at_event, r.event_distance_km, r.rank_in_event, m.avg_speed_category
+FROM r JOIN m ON r.athlete_age_category = m.athlete_age_category AND r.athlete_gender = m.athlete_gender
+"""

@@ -14,8 +14,8 @@ from pacekit.functions import age_at_event, distance_km, speed_from_text
 from pacekit.operators.lookup import attach
 from pacekit.plans.results import with_speed
 from pacekit.schema import ATHLETE, EDITION, SPEED
+from pacekit.plans import sql_parts
 
-_MEAN_SPEED = F.avg(SPEED)
 
 
 def _distinct(c: str):
@@ -61,7 +61,7 @@ def country_segment_summary(raw: DataFrame, country: str = "GER") -> DataFrame:
         )
     )
     return rows.groupBy("event_year", "athlete_country", "event_name", "athlete_gender").agg(
-        _MEAN_SPEED.alias("avg_speed"), F.count(ATHLETE).alias("num_athletes")
+        F.avg(SPEED).alias("avg_speed"), F.count(ATHLETE).alias("num_athletes")
     )
 
 
@@ -72,7 +72,7 @@ def event_edition_summary(raw: DataFrame) -> DataFrame:
         _distinct(ATHLETE).alias("athletes"),
         F.count(SPEED).alias("timed"),
         F.max(SPEED).alias("best_speed"),
-        _MEAN_SPEED.alias("mean_speed"),
+        F.avg(SPEED).alias("mean_speed"),
     )
 
 
@@ -112,21 +112,21 @@ def speed_by_age(raw: DataFrame) -> DataFrame:
         F.col("age").isNotNull()
     )
     return aged.groupBy("athlete_gender", "age").agg(
-        F.count(F.lit(1)).alias("results"), _MEAN_SPEED.alias("mean_speed")
+        F.count(F.lit(1)).alias("results"), F.avg(SPEED).alias("mean_speed")
     )
 
 
 def country_year_trend(raw: DataFrame) -> DataFrame:
     typed = with_speed(raw.select("athlete_country", "event_year", ATHLETE, SPEED))
     return typed.groupBy("athlete_country", "event_year").agg(
-        F.count(F.lit(1)).alias("results"), _distinct(ATHLETE).alias("athletes"), _MEAN_SPEED.alias("mean_speed")
+        F.count(F.lit(1)).alias("results"), _distinct(ATHLETE).alias("athletes"), F.avg(SPEED).alias("mean_speed")
     )
 
 
 def club_summary(raw: DataFrame) -> DataFrame:
     typed = with_speed(raw.select("athlete_club", ATHLETE, SPEED)).filter(F.col("athlete_club").isNotNull())
     return typed.groupBy("athlete_club").agg(
-        _distinct(ATHLETE).alias("athletes"), F.count(F.lit(1)).alias("results"), _MEAN_SPEED.alias("mean_speed")
+        _distinct(ATHLETE).alias("athletes"), F.count(F.lit(1)).alias("results"), F.avg(SPEED).alias("mean_speed")
     )
 
 
@@ -161,7 +161,7 @@ def finisher_count_check(raw: DataFrame) -> DataFrame:
 def distance_label_summary(raw: DataFrame) -> DataFrame:
     typed = with_speed(raw.select("event_distance", SPEED))
     return typed.groupBy("event_distance").agg(
-        F.count(F.lit(1)).alias("results"), _MEAN_SPEED.alias("mean_speed")
+        F.count(F.lit(1)).alias("results"), F.avg(SPEED).alias("mean_speed")
     ).select("event_distance", distance_km("event_distance").alias("distance_km"), "results", "mean_speed")
 
 
@@ -181,3 +181,114 @@ def athlete_country_changes(raw: DataFrame) -> DataFrame:
 
 def speed_text(raw: DataFrame) -> DataFrame:
     return raw.withColumn(SPEED, speed_from_text(SPEED))
+
+
+_T = f"({sql_parts.SPEED_RESULTS})"
+
+# Reference SQL (DuckDB): athletes, mean and sample deviation of speed per country.
+COUNTRY_SPEED_STATS_SQL = f"""
+SELECT athlete_country, count(DISTINCT athlete_id) AS num_athletes,
+       avg(athlete_avg_speed) AS country_avg_speed, stddev_samp(athlete_avg_speed) AS country_speed_stddev
+FROM {_T} GROUP BY athlete_country
+"""
+
+# Reference SQL (DuckDB): country statistics attached to each result with a country.
+RESULTS_WITH_COUNTRY_STATS_SQL = f"""
+SELECT r.result_id, r.athlete_country, s.num_athletes, s.country_avg_speed, s.country_speed_stddev
+FROM race_results r JOIN ({COUNTRY_SPEED_STATS_SQL}) s ON r.athlete_country = s.athlete_country
+"""
+
+# Reference SQL (DuckDB): distinct distance labels per athlete.
+DISTANCES_PER_ATHLETE_SQL = """
+SELECT athlete_id, count(DISTINCT event_distance) AS num_different_distances
+FROM race_results GROUP BY athlete_id
+"""
+
+# Reference SQL (DuckDB): distance-label count attached to each result with an athlete.
+RESULTS_WITH_DISTANCE_COUNT_SQL = f"""
+SELECT r.result_id, r.athlete_id, d.num_different_distances
+FROM race_results r JOIN ({DISTANCES_PER_ATHLETE_SQL}) d ON r.athlete_id = d.athlete_id
+"""
+
+# Reference SQL (DuckDB): one country's mean speed and athlete rows per year, event, gender.
+COUNTRY_SEGMENT_SUMMARY_SQL = f"""
+SELECT event_year, athlete_country, event_name, athlete_gender,
+       avg(athlete_avg_speed) AS avg_speed, count(athlete_id) AS num_athletes
+FROM {_T} WHERE athlete_country = 'GER' GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): per edition counts and speeds.
+EVENT_EDITION_SUMMARY_SQL = f"""
+SELECT event_name, event_year, count(*) AS results, count(DISTINCT athlete_id) AS athletes,
+       count(athlete_avg_speed) AS timed, max(athlete_avg_speed) AS best_speed,
+       avg(athlete_avg_speed) AS mean_speed
+FROM {_T} GROUP BY event_name, event_year
+"""
+
+# Reference SQL (DuckDB): best speed, races and first best year per athlete and distance.
+PERSONAL_BESTS_SQL = f"""
+WITH t AS (SELECT * FROM {_T} WHERE athlete_id IS NOT NULL AND event_distance IS NOT NULL),
+b AS (SELECT athlete_id, event_distance, count(*) AS races, max(athlete_avg_speed) AS best_speed
+      FROM t GROUP BY ALL)
+SELECT b.athlete_id, b.event_distance, b.races, b.best_speed,
+       (SELECT min(t.event_year) FROM t WHERE t.athlete_id = b.athlete_id
+          AND t.event_distance = b.event_distance AND t.athlete_avg_speed = b.best_speed) AS best_year
+FROM b
+"""
+
+# Reference SQL (DuckDB): age curve by gender.
+SPEED_BY_AGE_SQL = f"""
+SELECT athlete_gender, event_year - {sql_parts.BIRTH_YEAR} AS age, count(*) AS results,
+       avg(athlete_avg_speed) AS mean_speed
+FROM {_T} WHERE event_year - {sql_parts.BIRTH_YEAR} IS NOT NULL GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): results, athletes and mean speed per country and year.
+COUNTRY_YEAR_TREND_SQL = f"""
+SELECT athlete_country, event_year, count(*) AS results, count(DISTINCT athlete_id) AS athletes,
+       avg(athlete_avg_speed) AS mean_speed
+FROM {_T} GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): athletes, results and mean speed per club.
+CLUB_SUMMARY_SQL = f"""
+SELECT athlete_club, count(DISTINCT athlete_id) AS athletes, count(*) AS results,
+       avg(athlete_avg_speed) AS mean_speed
+FROM {_T} WHERE athlete_club IS NOT NULL GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): results and athletes per year and category.
+CATEGORY_PARTICIPATION_BY_YEAR_SQL = """
+SELECT event_year, athlete_age_category, athlete_gender, count(*) AS results,
+       count(DISTINCT athlete_id) AS athletes
+FROM race_results GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): first and last year, results and events per athlete.
+ATHLETE_CAREER_SPAN_SQL = """
+SELECT athlete_id, min(event_year) AS first_year, max(event_year) AS last_year, count(*) AS results,
+       count(DISTINCT event_name) AS events
+FROM race_results WHERE athlete_id IS NOT NULL GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): reported finisher counts against rows per edition.
+FINISHER_COUNT_CHECK_SQL = """
+SELECT event_name, event_year, count(*) AS rows, min(event_num_finishers) AS reported_min,
+       max(event_num_finishers) AS reported_max, count(DISTINCT event_num_finishers) AS reported_values
+FROM race_results GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): results, parsed km and mean speed per distance label.
+DISTANCE_LABEL_SUMMARY_SQL = f"""
+SELECT event_distance, {sql_parts.DISTANCE_KM} AS distance_km, count(*) AS results,
+       avg(athlete_avg_speed) AS mean_speed
+FROM {_T} GROUP BY event_distance
+"""
+
+# Reference SQL (DuckDB): athletes with two or more distinct country texts.
+ATHLETE_COUNTRY_CHANGES_SQL = """
+SELECT athlete_id, count(DISTINCT athlete_country) AS countries,
+       list_sort(list(DISTINCT athlete_country)) AS country_list
+FROM race_results WHERE athlete_id IS NOT NULL AND athlete_country IS NOT NULL
+GROUP BY athlete_id HAVING count(DISTINCT athlete_country) >= 2
+"""

@@ -89,3 +89,35 @@ def user_record_repeats(users: DataFrame) -> DataFrame:
 def people_older_than(people: DataFrame, bound: int = 30) -> DataFrame:
     """People strictly older than ``bound``; NULL ages are dropped, odd ages kept."""
     return people.filter(F.col("age") > bound).select("name", "age")
+
+
+_NEWEST = "ORDER BY created_date DESC NULLS LAST, record_id DESC"
+
+# Reference SQL (DuckDB): newest record of each user.
+LATEST_USER_RECORDS_SQL = f"""
+SELECT record_id, user_id, user_name, created_date, email FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id {_NEWEST}) AS n FROM user_records) WHERE n = 1
+"""
+
+# Reference SQL (DuckDB): recency number of every record.
+USER_RECENCY_NUMBERS_SQL = f"""
+SELECT record_id, user_id, created_date,
+       CAST(row_number() OVER (PARTITION BY user_id {_NEWEST}) AS INTEGER) AS recency
+FROM user_records
+"""
+
+# Reference SQL (DuckDB): versions, dates, names and e-mails per user.
+USER_VERSION_HISTORY_SQL = """
+SELECT user_id, count(*) AS versions, min(created_date) AS first_date, max(created_date) AS last_date,
+       count(DISTINCT user_name) AS names, count(DISTINCT email) AS emails
+FROM user_records WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+# Reference SQL (DuckDB): user records entered more than once.
+USER_RECORD_REPEATS_SQL = """
+SELECT user_id, user_name, created_date, email, count(*) AS copies, min(record_id) AS first_record_id
+FROM user_records GROUP BY ALL HAVING count(*) > 1
+"""
+
+# Reference SQL (DuckDB): people older than 30.
+PEOPLE_OLDER_THAN_SQL = "SELECT name, age FROM people WHERE age > 30"
