@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekit.plans import categories, explore, history, podiums, quality, results, summaries, users
+from pacekit.plans import categories, explore, history, ingest, podiums, quality, results, summaries, users
 from pacekit.settings import fresh_location
+from pacekit.sources.loader import LoadedTables
 from pacekit.sources.tables import read_table, write_table
 
 
@@ -248,3 +249,33 @@ def user_record_repeats(spark, tables_dir):
 
 def people_older_than(spark, tables_dir):
     return users.people_older_than(read_table(spark, tables_dir, "people"))
+
+
+# Landed CSV files ------------------------------------------------------------
+
+def _lines(spark, tables_dir):
+    return read_table(spark, tables_dir, "result_lines")
+
+
+def _loaded_tables(spark, name: str) -> LoadedTables:
+    root = fresh_location(spark, "tables", name)
+    return LoadedTables(rows=f"{root}/rows", refused=f"{root}/refused", manifest=f"{root}/manifest")
+
+
+def ingest_result_files(spark, tables_dir):
+    rows, _ = ingest.load_and_read(_lines(spark, tables_dir), _loaded_tables(spark, "ingest_result_files"))
+    return rows
+
+
+def quarantine_result_lines(spark, tables_dir):
+    _, refused = ingest.load_and_read(_lines(spark, tables_dir), _loaded_tables(spark, "quarantine_result_lines"))
+    return refused
+
+
+def ranked_results_from_files(spark, tables_dir):
+    rows, _ = ingest.load_and_read(_lines(spark, tables_dir), _loaded_tables(spark, "ranked_results_from_files"))
+    return _written(spark, ingest.rank_loaded_rows(rows), "ranked_results_from_files")
+
+
+def read_results_inferred(spark, tables_dir):
+    return ingest.read_inferred(spark, _lines(spark, tables_dir))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pacekit import jobs
-from pacekit.plans import categories, explore, history, podiums, quality, results, summaries, users
+from pacekit.plans import categories, explore, history, ingest, podiums, quality, results, summaries, users
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -60,6 +60,9 @@ CASES = {
     "user_version_history": (jobs.user_version_history, users.USER_VERSION_HISTORY_SQL),
     "user_record_repeats": (jobs.user_record_repeats, users.USER_RECORD_REPEATS_SQL),
     "people_older_than": (jobs.people_older_than, users.PEOPLE_OLDER_THAN_SQL),
+    "ingest_result_files": (jobs.ingest_result_files, ingest.INGEST_RESULT_FILES_SQL),
+    "quarantine_result_lines": (jobs.quarantine_result_lines, ingest.QUARANTINE_RESULT_LINES_SQL),
+    "ranked_results_from_files": (jobs.ranked_results_from_files, ingest.RANKED_RESULTS_FROM_FILES_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
