@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacekit.plans import categories, explore, history, ingest, podiums, quality, results, summaries, users
 from pacekit.settings import fresh_location
+from pacekit.streaming import feed
+from pacekit.streaming import tables as stream_tables
+from pacekit.streaming import users as stream_users
 from pacekit.sources.loader import LoadedTables
 from pacekit.sources.tables import read_table, write_table
 
@@ -279,3 +282,90 @@ def ranked_results_from_files(spark, tables_dir):
 
 def read_results_inferred(spark, tables_dir):
     return ingest.read_inferred(spark, _lines(spark, tables_dir))
+
+
+# Streaming jobs --------------------------------------------------------------
+# Each runs its stream over the files present (an available-now trigger) into
+# fresh output and checkpoint folders and returns the resulting table.
+
+def _feed_stream(spark, tables_dir):
+    return feed.read_feed(spark, f"{tables_dir.rstrip('/')}/result_feed*.parquet")
+
+
+def _stream_folders(spark, name: str) -> tuple[str, str]:
+    root = fresh_location(spark, "streams", name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def _run_keyed(spark, stream, name, keys):
+    table, checkpoint = _stream_folders(spark, name)
+    stream_tables.start_keyed(stream, table, checkpoint).awaitTermination()
+    return stream_tables.read_current(spark, table, keys)
+
+
+def _run_append(spark, stream, name, schema):
+    table, checkpoint = _stream_folders(spark, name)
+    stream_tables.start_append(stream, table, checkpoint).awaitTermination()
+    return spark.read.schema(schema).parquet(table)
+
+
+def feed_ingest(spark, tables_dir):
+    postings = feed.distinct_postings(_feed_stream(spark, tables_dir))
+    return _run_append(spark, postings, "feed_ingest", feed.FEED_SCHEMA)
+
+
+def latest_feed_results(spark, tables_dir):
+    table, checkpoint = _stream_folders(spark, "latest_feed_results")
+    upserts = feed.latest_postings_stream(_feed_stream(spark, tables_dir))
+    stream_tables.start_keyed(upserts, table, checkpoint).awaitTermination()
+    return feed.latest_from_changes(spark.read.parquet(table))
+
+
+def stream_category_means(spark, tables_dir):
+    postings = feed.distinct_postings(_feed_stream(spark, tables_dir))
+    return _run_keyed(spark, feed.category_means_stream(postings), "stream_category_means",
+                      ["athlete_age_category", "athlete_gender"])
+
+
+def stream_hourly_postings(spark, tables_dir):
+    postings = feed.distinct_postings(_feed_stream(spark, tables_dir))
+    return _run_keyed(spark, feed.hourly_postings_stream(postings), "stream_hourly_postings",
+                      ["window_start", "window_end"])
+
+
+def stream_daily_country_postings(spark, tables_dir):
+    postings = feed.distinct_postings(_feed_stream(spark, tables_dir))
+    return _run_keyed(spark, feed.daily_country_postings_stream(postings), "stream_daily_country_postings",
+                      ["day", "athlete_country"])
+
+
+def stream_athlete_bests(spark, tables_dir):
+    postings = feed.distinct_postings(_feed_stream(spark, tables_dir))
+    return _run_keyed(spark, feed.athlete_bests_stream(postings), "stream_athlete_bests", ["athlete_id"])
+
+
+def stream_feed_validation(spark, tables_dir):
+    postings = feed.distinct_postings(_feed_stream(spark, tables_dir))
+    bad = feed.bad_postings_stream(postings)
+    return _run_append(spark, bad, "stream_feed_validation", bad.schema)
+
+
+def stream_event_leaderboard(spark, tables_dir):
+    root = fresh_location(spark, "streams", "stream_event_leaderboard")
+    upserts = feed.latest_postings_stream(_feed_stream(spark, tables_dir))
+    query = (
+        upserts.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(feed.leaderboard_updater(f"{root}/latest", f"{root}/board"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return feed.current_leaderboard(spark.read.parquet(f"{root}/board"))
+
+
+def upsert_current_users(spark, tables_dir):
+    records = stream_users.read_user_records(spark, f"{tables_dir.rstrip('/')}/user_records*.parquet")
+    table, checkpoint = _stream_folders(spark, "upsert_current_users")
+    stream_tables.start_keyed(stream_users.current_users_stream(records), table, checkpoint).awaitTermination()
+    return stream_users.current_users(spark.read.parquet(table))

@@ -8,6 +8,8 @@ import pytest
 
 from pacekit import jobs
 from pacekit.plans import categories, explore, history, ingest, podiums, quality, results, summaries, users
+from pacekit.streaming import feed
+from pacekit.streaming import users as stream_users
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -63,6 +65,15 @@ CASES = {
     "ingest_result_files": (jobs.ingest_result_files, ingest.INGEST_RESULT_FILES_SQL),
     "quarantine_result_lines": (jobs.quarantine_result_lines, ingest.QUARANTINE_RESULT_LINES_SQL),
     "ranked_results_from_files": (jobs.ranked_results_from_files, ingest.RANKED_RESULTS_FROM_FILES_SQL),
+    "feed_ingest": (jobs.feed_ingest, feed.FEED_INGEST_SQL),
+    "latest_feed_results": (jobs.latest_feed_results, feed.LATEST_FEED_RESULTS_SQL),
+    "stream_category_means": (jobs.stream_category_means, feed.STREAM_CATEGORY_MEANS_SQL),
+    "stream_hourly_postings": (jobs.stream_hourly_postings, feed.STREAM_HOURLY_POSTINGS_SQL),
+    "stream_daily_country_postings": (jobs.stream_daily_country_postings, feed.STREAM_DAILY_COUNTRY_POSTINGS_SQL),
+    "stream_athlete_bests": (jobs.stream_athlete_bests, feed.STREAM_ATHLETE_BESTS_SQL),
+    "stream_feed_validation": (jobs.stream_feed_validation, feed.STREAM_FEED_VALIDATION_SQL),
+    "stream_event_leaderboard": (jobs.stream_event_leaderboard, feed.STREAM_EVENT_LEADERBOARD_SQL),
+    "upsert_current_users": (jobs.upsert_current_users, stream_users.UPSERT_CURRENT_USERS_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
