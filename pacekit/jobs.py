@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekit.plans import categories, explore, history, ingest, podiums, quality, results, summaries, users
+from pacekit.plans import categories, explore, history, ingest, podiums, profile, quality, results, summaries, users
 from pacekit.settings import fresh_location
 from pacekit.streaming import feed
 from pacekit.streaming import tables as stream_tables
@@ -369,3 +369,17 @@ def upsert_current_users(spark, tables_dir):
     table, checkpoint = _stream_folders(spark, "upsert_current_users")
     stream_tables.start_keyed(stream_users.current_users_stream(records), table, checkpoint).awaitTermination()
     return stream_users.current_users(spark.read.parquet(table))
+
+
+# Feed audit and athlete profile ------------------------------------------------
+
+def feed_corrections(spark, tables_dir):
+    return feed.feed_corrections(read_table(spark, tables_dir, "result_feed"))
+
+
+def athlete_profile(spark, tables_dir):
+    return profile.athlete_profile(_results(spark, tables_dir))
+
+
+def athlete_profile_report(spark, tables_dir):
+    return profile.athlete_profile_report(_results(spark, tables_dir))

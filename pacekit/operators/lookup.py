@@ -61,3 +61,16 @@ def attach(
         term = F.col(k).eqNullSafe(F.col(rk)) if null_safe else F.col(k) == F.col(rk)
         cond = term if cond is None else cond & term
     return df.join(right, cond, how).drop(*renamed.values())
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write an intermediate result as a Parquet table in the shared checkpoint folder.
+
+    Later steps read it back with column pruning and without recomputing its
+    lineage; the written table also survives the loss of executors.
+    """
+    from pacekit.settings import fresh_location
+
+    path = fresh_location(df.sparkSession, "stages", name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

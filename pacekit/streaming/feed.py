@@ -14,7 +14,7 @@ disk instead of executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -223,3 +223,44 @@ SELECT posting_id, event_name, event_year, athlete_id, athlete_avg_speed, rank_i
   FROM (SELECT * REPLACE ({sql_parts.SPEED} AS athlete_avg_speed) FROM ({LATEST_FEED_RESULTS_SQL})))
 WHERE rank_in_event <= 3
 """
+
+
+# Corrections audit -------------------------------------------------------------
+
+def feed_corrections(feed_table: DataFrame) -> DataFrame:
+    """Which posting replaced which for the same athlete in the same edition.
+
+    Postings count once per posting_id. Within an identity (event_name,
+    event_year, athlete_id; NULL names and years match) postings are ordered by
+    received_at, then posting_id; each posting with a successor gets one row.
+    """
+    postings = feed_table.dropDuplicates(["posting_id"]).filter(F.col(ATHLETE).isNotNull())
+    w = Window.partitionBy(*IDENTITY).orderBy("received_at", "posting_id")
+    nxt = F.lead(F.struct("posting_id", "received_at", SPEED)).over(w)
+    return (
+        postings.select("posting_id", "received_at", SPEED, nxt.alias("__next"))
+        .filter(F.col("__next").isNotNull())
+        .select(
+            "posting_id",
+            F.col("__next.posting_id").alias("superseded_by"),
+            F.col("received_at").alias("old_received_at"),
+            F.col("__next.received_at").alias("new_received_at"),
+            F.col(SPEED).alias("old_athlete_avg_speed"),
+            F.col(f"__next.{SPEED}").alias("new_athlete_avg_speed"),
+        )
+    )
+
+
+# Reference SQL (DuckDB): corrections audit of the feed.
+FEED_CORRECTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT posting_id,
+         lead(posting_id) OVER w AS superseded_by,
+         received_at AS old_received_at,
+         lead(received_at) OVER w AS new_received_at,
+         athlete_avg_speed AS old_athlete_avg_speed,
+         lead(athlete_avg_speed) OVER w AS new_athlete_avg_speed
+  FROM {_POSTINGS} WHERE athlete_id IS NOT NULL
+  WINDOW w AS (PARTITION BY event_name, event_year, athlete_id ORDER BY received_at, posting_id))
+WHERE superseded_by IS NOT NULL
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pacekit import jobs
-from pacekit.plans import categories, explore, history, ingest, podiums, quality, results, summaries, users
+from pacekit.plans import categories, explore, history, ingest, podiums, profile, quality, results, summaries, users
 from pacekit.streaming import feed
 from pacekit.streaming import users as stream_users
 from tests.compare import assert_same_rows, duck
@@ -74,6 +74,9 @@ CASES = {
     "stream_feed_validation": (jobs.stream_feed_validation, feed.STREAM_FEED_VALIDATION_SQL),
     "stream_event_leaderboard": (jobs.stream_event_leaderboard, feed.STREAM_EVENT_LEADERBOARD_SQL),
     "upsert_current_users": (jobs.upsert_current_users, stream_users.UPSERT_CURRENT_USERS_SQL),
+    "feed_corrections": (jobs.feed_corrections, feed.FEED_CORRECTIONS_SQL),
+    "athlete_profile": (jobs.athlete_profile, profile.ATHLETE_PROFILE_SQL),
+    "athlete_profile_report": (jobs.athlete_profile_report, profile.ATHLETE_PROFILE_REPORT_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
