@@ -11,7 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekit.plans import categories, explore, history, ingest, podiums, profile, quality, results, summaries, users
+from pacekit.plans import (
+    ability,
+    categories,
+    explore,
+    history,
+    ingest,
+    podiums,
+    prediction,
+    profile,
+    quality,
+    results,
+    summaries,
+    users,
+)
 from pacekit.settings import fresh_location
 from pacekit.streaming import feed
 from pacekit.streaming import tables as stream_tables
@@ -383,3 +396,13 @@ def athlete_profile(spark, tables_dir):
 
 def athlete_profile_report(spark, tables_dir):
     return profile.athlete_profile_report(_results(spark, tables_dir))
+
+
+# Models --------------------------------------------------------------------
+
+def adjusted_athlete_ability(spark, tables_dir):
+    return ability.adjusted_athlete_ability(_results(spark, tables_dir))
+
+
+def speed_prediction_model(spark, tables_dir):
+    return prediction.speed_prediction_model(_results(spark, tables_dir))
