@@ -28,10 +28,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_for_broadcast(lookup: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
-    """Materialize a lookup and report whether its row count allows a broadcast."""
+def sized_for_broadcast(
+    lookup: DataFrame, max_rows: int | None = None, materialized: bool = False
+) -> tuple[DataFrame, bool]:
+    """Materialize a lookup and report whether its row count allows a broadcast.
+
+    Pass ``materialized=True`` for a lookup that was already checkpointed.
+    """
     bound = broadcast_max_rows(lookup.sparkSession) if max_rows is None else max_rows
-    lookup = materialize(lookup)
+    if not materialized:
+        lookup = materialize(lookup)
     small = lookup.limit(bound + 1).count() <= bound
     return lookup, small
 
@@ -43,6 +49,7 @@ def attach(
     how: str = "inner",
     null_safe: bool = False,
     max_rows: int | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Join ``lookup`` (one row per key) onto ``df`` by ``keys``.
 
@@ -51,7 +58,7 @@ def attach(
     matches a NULL key; otherwise rows with a NULL key find no partner.
     """
     keys = list(keys)
-    lookup, small = sized_for_broadcast(lookup, max_rows)
+    lookup, small = sized_for_broadcast(lookup, max_rows, materialized)
     renamed = {k: f"__lookup_{i}" for i, k in enumerate(keys)}
     right = lookup.withColumnsRenamed(renamed)
     if small:
