@@ -22,14 +22,15 @@ from pacekit.operators.lookup import attach
 
 
 def _period_summary(df: DataFrame, entity: str, period: str, tiebreak: str,
-                    value: str | None, counted: str | None) -> DataFrame:
+                    value: str | None, counted: str | None, mean_value=None) -> DataFrame:
     aggs = []
     if counted is not None:
         aggs.append(F.count(counted).alias("__counted"))
     if value is not None:
+        averaged = F.col(value) if mean_value is None else mean_value
         aggs += [
-            F.sum(F.col(value).cast("double")).alias("__sum"),
-            F.count(value).alias("__cnt"),
+            F.sum(averaged.cast("double")).alias("__sum"),
+            F.count(averaged).alias("__cnt"),
             F.max(F.struct(F.col(tiebreak).alias("t"), F.col(value).alias("v"))).alias("__last"),
         ]
     return df.groupBy(entity, period).agg(*aggs)
@@ -46,9 +47,16 @@ def history(
     previous: str | None = None,
     change: str | None = None,
     running_mean: str | None = None,
+    lookup_only: bool = False,
+    mean_value=None,
 ) -> DataFrame:
     """Add history columns to every row of ``df``.
 
+    With ``lookup_only`` (running mean only) return the per-(entity, period)
+    lookup instead of attaching it, for callers that attach it elsewhere.
+    ``mean_value`` (a Column) replaces ``value`` in the running mean, e.g. to
+    average only some rows by masking the others with NULL.
+
     Rows of one ``entity`` are ordered by ``period`` ascending with NULL first,
     then by the unique ``tiebreak`` ascending.
 
@@ -62,7 +70,8 @@ def history(
     need_rows = running_count is not None or previous is not None or change is not None
     summary = _period_summary(df, entity, period, tiebreak,
                               value if (previous or change or running_mean) else None,
-                              counted if running_count else None)
+                              counted if running_count else None,
+                              mean_value if running_mean else None)
     by_period = Window.partitionBy(entity).orderBy(F.col(period).asc_nulls_first())
     before = by_period.rowsBetween(Window.unboundedPreceding, -1)
     upto = by_period.rowsBetween(Window.unboundedPreceding, 0)
@@ -75,6 +84,10 @@ def history(
         cum_cnt = F.sum("__cnt").over(upto)
         cols.append(F.when(cum_cnt > 0, F.sum("__sum").over(upto) / cum_cnt).alias(running_mean))
     periods = summary.select(*cols)
+    if lookup_only:
+        if need_rows or running_count or previous or change:
+            raise ValueError("lookup_only supports the running mean alone")
+        return periods
 
     out = df
     if need_rows:

@@ -3,8 +3,8 @@
 Every enrichment in the race analysis is a many-to-one join of the rows to an
 aggregate of themselves. ``attach`` makes that join safe at scale:
 
-1. The lookup is checkpointed into the shared checkpoint folder, so it is
-   computed once, survives executor loss and has a cheap, exact row count.
+1. The lookup is written as a table into the shared checkpoint folder, so it
+   is computed once, survives executor loss and has a cheap, exact row count.
 2. Only a lookup whose counted size is within ``pacekit.broadcast.maxRows`` is
    broadcast; the big side then streams through a hash join with no shuffle.
    A larger lookup is joined with an ordinary shuffle join, where adaptive
@@ -19,13 +19,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacekit.settings import broadcast_max_rows, checkpoint_root
+from pacekit.settings import broadcast_max_rows, fresh_location
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "lookup") -> DataFrame:
+    """Compute a DataFrame once into the shared checkpoint folder and cut its lineage.
+
+    The result is written as a Parquet table (computed once, columnar, with
+    exact size statistics for the planner) rather than an RDD checkpoint, whose
+    eager form computes its input twice.
+    """
+    return stage(df, name)
 
 
 def sized_for_broadcast(
@@ -76,8 +80,6 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     Later steps read it back with column pruning and without recomputing its
     lineage; the written table also survives the loss of executors.
     """
-    from pacekit.settings import fresh_location
-
     path = fresh_location(df.sparkSession, "stages", name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -15,8 +15,7 @@ present, so later steps see fewer rows.
 
 Every per-key table is an aggregate of the very rows it is matched to, so the
 "keep matching rows" steps are NOT NULL filters; the attached values come from
-size-checked lookups. The row-level stage is written once as a table, so the
-aggregates that branch off it do not recompute it.
+size-checked lookups.
 """
 
 from __future__ import annotations
@@ -28,9 +27,9 @@ from pyspark.sql import functions as F
 
 from pacekit.functions import iso_date_year, performance_band
 from pacekit.operators.history import history
-from pacekit.operators.lookup import attach, stage
+from pacekit.operators.lookup import attach
 from pacekit.operators.ranking import percent_rank_lookup
-from pacekit.plans.history import DEFAULT_YEARS, pivot_mean
+from pacekit.plans.history import DEFAULT_YEARS, year_column
 from pacekit.plans import sql_parts
 from pacekit.plans.results import TYPED_RESULTS_SQL, category_means, edition_ranks, typed_results
 from pacekit.schema import ATHLETE, CATEGORY, EDITION, SPEED
@@ -54,23 +53,6 @@ def _not_null(*cols):
     return cond
 
 
-def _profile_rows(raw: DataFrame, year_from_dates: bool) -> DataFrame:
-    """Steps 1-3 at row level, written as a table."""
-    typed = typed_results(raw)
-    if year_from_dates:
-        typed = typed.withColumn("event_year", iso_date_year("event_dates")).withColumn(
-            "athlete_age_at_event", (F.col("event_year") - F.col("athlete_birth_year")).cast("int")
-        )
-    ranked = attach(typed, edition_ranks(typed), EDITION + [SPEED], null_safe=True)
-    step2 = ranked.filter(_not_null(*CATEGORY))
-    step2 = attach(step2, category_means(step2), CATEGORY).withColumn(
-        "speed_diff_from_avg", F.col(SPEED).cast("double") - F.col("avg_speed_category")
-    )
-    step2 = history(step2, ATHLETE, "event_year", "result_id", value=SPEED, counted="event_name",
-                    running_count="cumulative_events", previous="prev_speed", change="speed_improvement")
-    return stage(step2, "athlete_profile_rows")
-
-
 def athlete_profile(
     raw: DataFrame,
     years: Sequence[int] = DEFAULT_YEARS,
@@ -81,34 +63,69 @@ def athlete_profile(
 
     ``year_from_dates`` takes the event year from ISO date text first (other
     date texts then give a NULL year); by default the stored year is kept.
+
+    Every lookup is computed from the typed rows of its step (never from rows
+    that already carry other lookups), so each is one narrow scan and one
+    aggregation. The rows themselves are scanned once more, ordered once for
+    the history, and enriched by size-checked joins.
     """
-    rows2 = _profile_rows(raw, year_from_dates)
+    typed = typed_results(raw)
+    if year_from_dates:
+        typed = typed.withColumn("event_year", iso_date_year("event_dates")).withColumn(
+            "athlete_age_at_event", (F.col("event_year") - F.col("athlete_birth_year")).cast("int")
+        )
+    rows2 = typed.filter(_not_null(*CATEGORY))
     rows3 = rows2.filter(F.col("athlete_country").isNotNull())
-    rows3 = history(rows3, ATHLETE, "event_year", "result_id", value=SPEED, running_mean="speed_ema")
-    rows3 = rows3.withColumn("performance_category", performance_band("speed_diff_from_avg"))
     rows4 = rows3.filter(F.col(ATHLETE).isNotNull())
+
+    ranks = edition_ranks(typed)
+    means = category_means(rows2)
     pct = percent_rank_lookup(rows4, CATEGORY, SPEED, "speed_percentile")
-    rows4 = attach(rows4, pct, CATEGORY + [SPEED], null_safe=True)
-    if report_only:
-        return rows4.select(*REPORT_COLUMNS)
 
-    podium_rows = rows2.filter(F.col("rank_in_event") <= 3)
-    podiums = podium_rows.groupBy(ATHLETE).agg(
-        F.count(F.lit(1)).alias("top_3_finishes"),
-        F.sort_array(F.collect_list("event_name")).alias("top_events"),
-    ).filter(F.col(ATHLETE).isNotNull())
+    # History over step 2 rows; the running mean only averages step 3 rows
+    # (the others are masked), so one per-(athlete, year) lookup serves both.
+    has_country = F.col("athlete_country").isNotNull()
+    out = history(rows2, ATHLETE, "event_year", "result_id", value=SPEED, counted="event_name",
+                  running_count="cumulative_events", previous="prev_speed", change="speed_improvement",
+                  running_mean=None if report_only else "speed_ema",
+                  mean_value=F.when(has_country, F.col(SPEED)))
+    out = out.filter(has_country & F.col(ATHLETE).isNotNull())
+    out = attach(out, ranks, EDITION + [SPEED], null_safe=True)
+    out = attach(out, means, CATEGORY).withColumn(
+        "speed_diff_from_avg", F.col(SPEED).cast("double") - F.col("avg_speed_category")
+    )
+    out = out.withColumn("performance_category", performance_band("speed_diff_from_avg"))
+    out = attach(out, pct, CATEGORY + [SPEED], null_safe=True)
+    if report_only:
+        return out.select(*REPORT_COLUMNS)
+
+    # One per-athlete lookup: podiums over step 2 rows; distance labels and
+    # yearly means over step 4 rows (an athlete's step 3 rows with an id).
+    podium = attach(rows2.filter(F.col(ATHLETE).isNotNull()), ranks.filter(F.col("rank_in_event") <= 3),
+                    EDITION + [SPEED], how="left", null_safe=True)
+    on_podium = F.col("rank_in_event").isNotNull()
+    year_means = [
+        F.avg(F.when(has_country & (F.col("event_year") == y), F.col(SPEED))).alias(year_column(y))
+        for y in years
+    ]
+    athletes = podium.groupBy(ATHLETE).agg(
+        F.count(F.when(on_podium, 1)).alias("top_3_finishes"),
+        F.sort_array(F.collect_list(F.when(on_podium, F.col("event_name")))).alias("top_events"),
+        F.count_distinct(F.when(has_country, F.col("event_distance"))).alias("num_different_distances"),
+        *year_means,
+    ).withColumns(
+        {
+            "top_events": F.when(F.col("top_3_finishes") > 0, F.col("top_events")),
+            "top_3_finishes": F.when(F.col("top_3_finishes") > 0, F.col("top_3_finishes")),
+        }
+    )
     countries = rows2.groupBy("athlete_country").agg(
         F.count_distinct(ATHLETE).alias("num_athletes"),
         F.avg(SPEED).alias("country_avg_speed"),
         F.stddev_samp(SPEED).alias("country_speed_stddev"),
     )
-    distances = rows3.groupBy(ATHLETE).agg(F.count_distinct("event_distance").alias("num_different_distances"))
-    wide = pivot_mean(rows4, ATHLETE, "event_year", SPEED, years)
-
-    out = attach(rows4, podiums, [ATHLETE], how="left")
+    out = attach(out, athletes, [ATHLETE])
     out = attach(out, countries, ["athlete_country"])
-    out = attach(out, distances, [ATHLETE])
-    out = attach(out, wide, [ATHLETE])
     leading = [ATHLETE, "athlete_country", *CATEGORY]
     inputs = [c for c in raw.columns if c not in leading]
     derived = [
@@ -117,7 +134,7 @@ def athlete_profile(
         "speed_improvement", "num_athletes", "country_avg_speed", "country_speed_stddev",
         "performance_category", "speed_ema", "num_different_distances", "speed_percentile",
     ]
-    year_cols = [c for c in wide.columns if c != ATHLETE]
+    year_cols = [year_column(y) for y in years]
     return out.select(*leading, *inputs, *derived, *year_cols)
 
 
