@@ -1,29 +1,52 @@
 """Per-entity histories: running counts, previous values and running means.
 
 Each entity's rows are ordered by a period (a year, NULL first) and a unique
-tie-break. Instead of one window over all rows of an entity - which puts a hot
-entity, such as the group of results without an athlete id, into one task -
-the work is split in two:
+tie-break. One window over all rows of an entity would put a hot entity - say
+the group of results without an athlete id, or one athlete holding a third of
+all rows - into one task. Instead the rows are cut into *buckets*:
+(entity, period, sub-range of the tie-break), where sub-ranges split the
+tie-break's value range into ``split`` equal parts. Buckets follow each other in
+the row order, so
 
-* a per-(entity, period) summary with map-side partial aggregation, then a
-  window over those summaries (at most one row per period per entity), and
-* a row window partitioned by (entity, period) for the order inside a period.
+* a per-bucket summary (map-side partially aggregated) and a window over the
+  buckets of an entity (at most periods x ``split`` rows, however many rows
+  the entity has) carry counts and last values across buckets, and a RANGE
+  frame over the period gives the running mean per period;
+* a row window partitioned by bucket handles the order inside a bucket.
 
 The two are attached NULL-safely, so NULL entities and NULL periods are groups
-of their own. The results equal the plain window definitions exactly.
+of their own. The results equal the plain window definitions exactly, for any
+``split``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pacekit.operators.lookup import attach
 
+DEFAULT_SPLIT = 4096
+_SUB = "__sub"
 
-def _period_summary(df: DataFrame, entity: str, period: str, tiebreak: str,
+
+def _with_sub_range(df: DataFrame, tiebreak: str, split: int) -> DataFrame:
+    """Add ``__sub``: which of ``split`` equal ranges of the tie-break a row falls in."""
+    numeric = isinstance(df.schema[tiebreak].dataType, (T.IntegralType, T.FractionalType))
+    if split <= 1 or not numeric:
+        return df.withColumn(_SUB, F.lit(0))
+    lo, hi = df.agg(F.min(tiebreak), F.max(tiebreak)).first()
+    if lo is None or hi == lo:
+        return df.withColumn(_SUB, F.lit(0))
+    width = (float(hi) - float(lo)) / split
+    sub = F.floor((F.col(tiebreak).cast("double") - F.lit(float(lo))) / F.lit(width))
+    return df.withColumn(_SUB, F.least(sub, F.lit(split - 1)).cast("int"))
+
+
+def _bucket_summary(df: DataFrame, entity: str, period: str, tiebreak: str,
                     value: str | None, counted: str | None, mean_value=None) -> DataFrame:
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     if counted is not None:
         aggs.append(F.count(counted).alias("__counted"))
     if value is not None:
@@ -33,7 +56,7 @@ def _period_summary(df: DataFrame, entity: str, period: str, tiebreak: str,
             F.count(averaged).alias("__cnt"),
             F.max(F.struct(F.col(tiebreak).alias("t"), F.col(value).alias("v"))).alias("__last"),
         ]
-    return df.groupBy(entity, period).agg(*aggs)
+    return df.groupBy(entity, period, _SUB).agg(*aggs)
 
 
 def history(
@@ -49,14 +72,10 @@ def history(
     running_mean: str | None = None,
     lookup_only: bool = False,
     mean_value=None,
+    split: int = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Add history columns to every row of ``df``.
 
-    With ``lookup_only`` (running mean only) return the per-(entity, period)
-    lookup instead of attaching it, for callers that attach it elsewhere.
-    ``mean_value`` (a Column) replaces ``value`` in the running mean, e.g. to
-    average only some rows by masking the others with NULL.
-
     Rows of one ``entity`` are ordered by ``period`` ascending with NULL first,
     then by the unique ``tiebreak`` ascending.
 
@@ -65,33 +84,40 @@ def history(
     * ``change``: ``value`` - ``previous``.
     * ``running_mean``: mean of non-NULL ``value`` over rows whose period is at
       most this row's; rows of one period share it, and a NULL period sees only
-      NULL-period rows.
+      NULL-period rows. ``mean_value`` (a Column) replaces ``value`` here, e.g.
+      to average only some rows by masking the others with NULL.
+
+    With ``lookup_only`` (running mean alone) the per-(entity, period) lookup
+    is returned instead of being attached.
     """
     need_rows = running_count is not None or previous is not None or change is not None
-    summary = _period_summary(df, entity, period, tiebreak,
-                              value if (previous or change or running_mean) else None,
-                              counted if running_count else None,
-                              mean_value if running_mean else None)
-    by_period = Window.partitionBy(entity).orderBy(F.col(period).asc_nulls_first())
-    before = by_period.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_period.rowsBetween(Window.unboundedPreceding, 0)
-    cols = [entity, period]
+    if lookup_only and need_rows:
+        raise ValueError("lookup_only supports the running mean alone")
+    with_value = bool(previous or change or running_mean)
+    rows = _with_sub_range(df, tiebreak, split if need_rows else 1)
+    summary = _bucket_summary(rows, entity, period, tiebreak, value if with_value else None,
+                              counted if running_count else None, mean_value if running_mean else None)
+
+    by_bucket = Window.partitionBy(entity).orderBy(F.col(period).asc_nulls_first(), F.col(_SUB).asc())
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    by_period = Window.partitionBy(entity).orderBy(F.col(period).asc_nulls_first()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cols = [entity, period, _SUB]
     if running_count:
         cols.append(F.coalesce(F.sum("__counted").over(before), F.lit(0)).alias("__counted_before"))
     if previous or change:
-        cols.append(F.lag(F.col("__last.v")).over(by_period).alias("__prev_period_last"))
+        cols.append(F.lag(F.col("__last.v")).over(by_bucket).alias("__prev_bucket_last"))
     if running_mean:
-        cum_cnt = F.sum("__cnt").over(upto)
-        cols.append(F.when(cum_cnt > 0, F.sum("__sum").over(upto) / cum_cnt).alias(running_mean))
-    periods = summary.select(*cols)
+        cum_cnt = F.sum("__cnt").over(by_period)
+        cols.append(F.when(cum_cnt > 0, F.sum("__sum").over(by_period) / cum_cnt).alias(running_mean))
+    buckets = summary.select(*cols)
     if lookup_only:
-        if need_rows or running_count or previous or change:
-            raise ValueError("lookup_only supports the running mean alone")
-        return periods
+        return buckets.select(entity, period, running_mean)
 
-    out = df
+    out = rows
     if need_rows:
-        inside = Window.partitionBy(entity, period).orderBy(F.col(tiebreak).asc())
+        inside = Window.partitionBy(entity, period, _SUB).orderBy(F.col(tiebreak).asc())
         if running_count:
             out = out.withColumn(
                 "__counted_within",
@@ -101,15 +127,15 @@ def history(
             out = out.withColumns(
                 {"__first": F.row_number().over(inside) == 1, "__lag": F.lag(value).over(inside)}
             )
-    out = attach(out, periods, [entity, period], how="inner", null_safe=True)
+    out = attach(out, buckets, [entity, period, _SUB], how="inner", null_safe=True)
     new = {}
     if running_count:
         new[running_count] = (F.col("__counted_before") + F.col("__counted_within")).cast("long")
     if previous or change:
-        prev = F.when(F.col("__first"), F.col("__prev_period_last")).otherwise(F.col("__lag"))
+        prev = F.when(F.col("__first"), F.col("__prev_bucket_last")).otherwise(F.col("__lag"))
         new[previous or "__previous"] = prev
     out = out.withColumns(new) if new else out
     if change:
         out = out.withColumn(change, F.col(value) - F.col(previous or "__previous"))
-    return out.drop("__counted_before", "__counted_within", "__prev_period_last",
+    return out.drop(_SUB, "__counted_before", "__counted_within", "__prev_bucket_last",
                     "__first", "__lag", "__previous")

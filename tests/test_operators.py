@@ -93,3 +93,24 @@ def test_attach_broadcast_equals_shuffle(spark):
             assert small == big
     plan = attach(df, lookup, ["k"])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_history_independent_of_split(spark):
+    rows = [(i, f"a{i % 3}" if i % 7 else None, 2000 + (i * 13) % 5 if i % 11 else None,
+             float((i * 29) % 17) if i % 4 else None, "n" if i % 6 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, who string, year int, v float, name string")
+    outs = []
+    for split in (1, 3, 4096):
+        out = history(df, "who", "year", "id", value="v", counted="name", running_count="n",
+                      previous="prev", change="delta", running_mean="mean", split=split)
+        outs.append(_by_id(out, "id", "n", "prev", "delta", "mean"))
+    w = Window.partitionBy("who").orderBy(F.col("year").asc_nulls_first(), "id")
+    plain = df.select(
+        "id",
+        F.count("name").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
+        F.lag("v").over(w).alias("prev"),
+        (F.col("v") - F.lag("v").over(w)).alias("delta"),
+        F.avg("v").over(Window.partitionBy("who").orderBy(F.col("year").asc_nulls_first())).alias("mean"),
+    )
+    expected = _by_id(plain, "id", "n", "prev", "delta", "mean")
+    assert outs[0] == expected and outs[1] == expected and outs[2] == expected
