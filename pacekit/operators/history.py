@@ -44,24 +44,21 @@ def _with_sub_range(df: DataFrame, tiebreak: str, split: int) -> DataFrame:
     return df.withColumn(_SUB, F.least(sub, F.lit(split - 1)).cast("int"))
 
 
-def _bucket_summary(df: DataFrame, entity: str, period: str, tiebreak: str,
-                    value: str | None, counted: str | None, mean_value=None) -> DataFrame:
+def _bucket_summary(df: DataFrame, entity: list[str], period: str, tiebreak: str,
+                    last: str | None, counted: str | None, averaged=None) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     if counted is not None:
         aggs.append(F.count(counted).alias("__counted"))
-    if value is not None:
-        averaged = F.col(value) if mean_value is None else mean_value
-        aggs += [
-            F.sum(averaged.cast("double")).alias("__sum"),
-            F.count(averaged).alias("__cnt"),
-            F.max(F.struct(F.col(tiebreak).alias("t"), F.col(value).alias("v"))).alias("__last"),
-        ]
-    return df.groupBy(entity, period, _SUB).agg(*aggs)
+    if last is not None:
+        aggs.append(F.max(F.struct(F.col(tiebreak).alias("t"), F.col(last).alias("v"))).alias("__last"))
+    if averaged is not None:
+        aggs += [F.sum(averaged.cast("double")).alias("__sum"), F.count(averaged).alias("__cnt")]
+    return df.groupBy(*entity, period, _SUB).agg(*aggs)
 
 
 def history(
     df: DataFrame,
-    entity: str,
+    entity: str | list[str],
     period: str,
     tiebreak: str,
     value: str | None = None,
@@ -76,7 +73,8 @@ def history(
 ) -> DataFrame:
     """Add history columns to every row of ``df``.
 
-    Rows of one ``entity`` are ordered by ``period`` ascending with NULL first,
+    Rows of one ``entity`` (a column, or a list of columns matched NULL-safely)
+    are ordered by ``period`` ascending with NULL first,
     then by the unique ``tiebreak`` ascending.
 
     * ``running_count``: rows so far (this one included) whose ``counted`` is non-NULL.
@@ -90,20 +88,23 @@ def history(
     With ``lookup_only`` (running mean alone) the per-(entity, period) lookup
     is returned instead of being attached.
     """
+    entity = [entity] if isinstance(entity, str) else list(entity)
     need_rows = running_count is not None or previous is not None or change is not None
     if lookup_only and need_rows:
         raise ValueError("lookup_only supports the running mean alone")
-    with_value = bool(previous or change or running_mean)
     rows = _with_sub_range(df, tiebreak, split if need_rows else 1)
-    summary = _bucket_summary(rows, entity, period, tiebreak, value if with_value else None,
-                              counted if running_count else None, mean_value if running_mean else None)
+    averaged = None
+    if running_mean:
+        averaged = F.col(value) if mean_value is None else mean_value
+    summary = _bucket_summary(rows, entity, period, tiebreak, value if (previous or change) else None,
+                              counted if running_count else None, averaged)
 
-    by_bucket = Window.partitionBy(entity).orderBy(F.col(period).asc_nulls_first(), F.col(_SUB).asc())
+    by_bucket = Window.partitionBy(*entity).orderBy(F.col(period).asc_nulls_first(), F.col(_SUB).asc())
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    by_period = Window.partitionBy(entity).orderBy(F.col(period).asc_nulls_first()).rangeBetween(
+    by_period = Window.partitionBy(*entity).orderBy(F.col(period).asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cols = [entity, period, _SUB]
+    cols = [*entity, period, _SUB]
     if running_count:
         cols.append(F.coalesce(F.sum("__counted").over(before), F.lit(0)).alias("__counted_before"))
     if previous or change:
@@ -113,11 +114,11 @@ def history(
         cols.append(F.when(cum_cnt > 0, F.sum("__sum").over(by_period) / cum_cnt).alias(running_mean))
     buckets = summary.select(*cols)
     if lookup_only:
-        return buckets.select(entity, period, running_mean)
+        return buckets.select(*entity, period, running_mean)
 
     out = rows
     if need_rows:
-        inside = Window.partitionBy(entity, period, _SUB).orderBy(F.col(tiebreak).asc())
+        inside = Window.partitionBy(*entity, period, _SUB).orderBy(F.col(tiebreak).asc())
         if running_count:
             out = out.withColumn(
                 "__counted_within",
@@ -127,7 +128,7 @@ def history(
             out = out.withColumns(
                 {"__first": F.row_number().over(inside) == 1, "__lag": F.lag(value).over(inside)}
             )
-    out = attach(out, buckets, [entity, period, _SUB], how="inner", null_safe=True)
+    out = attach(out, buckets, [*entity, period, _SUB], how="inner", null_safe=True)
     new = {}
     if running_count:
         new[running_count] = (F.col("__counted_before") + F.col("__counted_within")).cast("long")

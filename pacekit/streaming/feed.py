@@ -14,11 +14,12 @@ disk instead of executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pacekit.functions import speed_from_text
+from pacekit.operators.history import history
 from pacekit.operators.lookup import attach
 from pacekit.operators.ranking import top_k_with_ties
 from pacekit.plans import sql_parts
@@ -233,21 +234,21 @@ def feed_corrections(feed_table: DataFrame) -> DataFrame:
     Postings count once per posting_id. Within an identity (event_name,
     event_year, athlete_id; NULL names and years match) postings are ordered by
     received_at, then posting_id; each posting with a successor gets one row.
+    Every posting is paired with the one before it through the history
+    operator, which never orders a whole identity in one task.
     """
-    postings = feed_table.dropDuplicates(["posting_id"]).filter(F.col(ATHLETE).isNotNull())
-    w = Window.partitionBy(*IDENTITY).orderBy("received_at", "posting_id")
-    nxt = F.lead(F.struct("posting_id", "received_at", SPEED)).over(w)
-    return (
-        postings.select("posting_id", "received_at", SPEED, nxt.alias("__next"))
-        .filter(F.col("__next").isNotNull())
-        .select(
-            "posting_id",
-            F.col("__next.posting_id").alias("superseded_by"),
-            F.col("received_at").alias("old_received_at"),
-            F.col("__next.received_at").alias("new_received_at"),
-            F.col(SPEED).alias("old_athlete_avg_speed"),
-            F.col(f"__next.{SPEED}").alias("new_athlete_avg_speed"),
-        )
+    postings = feed_table.dropDuplicates(["posting_id"]).filter(F.col(ATHLETE).isNotNull()).select(
+        *IDENTITY, "posting_id", "received_at",
+        F.struct("posting_id", "received_at", SPEED).alias("__posting"),
+    )
+    paired = history(postings, IDENTITY, "received_at", "posting_id", value="__posting", previous="__before")
+    return paired.filter(F.col("__before").isNotNull()).select(
+        F.col("__before.posting_id").alias("posting_id"),
+        F.col("posting_id").alias("superseded_by"),
+        F.col("__before.received_at").alias("old_received_at"),
+        F.col("received_at").alias("new_received_at"),
+        F.col(f"__before.{SPEED}").alias("old_athlete_avg_speed"),
+        F.col(f"__posting.{SPEED}").alias("new_athlete_avg_speed"),
     )
 
 
