@@ -23,20 +23,19 @@ DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, making sure RDD checkpoints go there."""
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(for example on the cluster's distributed file system)"
             )
-        root = tempfile.mkdtemp(prefix="pacekit-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pacekit-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_location(spark: SparkSession, kind: str, name: str) -> str:
