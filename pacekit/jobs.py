@@ -406,3 +406,11 @@ def adjusted_athlete_ability(spark, tables_dir):
 
 def speed_prediction_model(spark, tables_dir):
     return prediction.speed_prediction_model(_results(spark, tables_dir))
+
+
+def edition_difficulty(spark, tables_dir):
+    return ability.edition_difficulty(_results(spark, tables_dir))
+
+
+def age_graded_speed(spark, tables_dir):
+    return summaries.age_graded_speed(_results(spark, tables_dir))

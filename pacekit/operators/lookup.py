@@ -54,15 +54,19 @@ def attach(
     null_safe: bool = False,
     max_rows: int | None = None,
     materialized: bool = False,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join ``lookup`` (one row per key) onto ``df`` by ``keys``.
 
     The result keeps ``df``'s columns in place followed by the lookup's value
     columns. ``how`` is ``inner`` or ``left``. With ``null_safe`` a NULL key
     matches a NULL key; otherwise rows with a NULL key find no partner.
+    A caller that already checked the lookup's size passes ``small`` (and
+    ``materialized``) to skip the check.
     """
     keys = list(keys)
-    lookup, small = sized_for_broadcast(lookup, max_rows, materialized)
+    if small is None:
+        lookup, small = sized_for_broadcast(lookup, max_rows, materialized)
     renamed = {k: f"__lookup_{i}" for i, k in enumerate(keys)}
     right = lookup.withColumnsRenamed(renamed)
     if small:

@@ -116,6 +116,25 @@ def speed_by_age(raw: DataFrame) -> DataFrame:
     )
 
 
+def age_graded_speed(raw: DataFrame) -> DataFrame:
+    """Each result's speed relative to the mean speed of its gender and age at the event.
+
+    age_grade = speed / mean speed of all results with the same gender (NULL a
+    group) and age; 1.0 is the average for that age, 1.2 is 20% faster. Rows
+    without an age or a speed get NULL grades but stay in the output.
+    """
+    typed = with_speed(raw.select("result_id", "athlete_gender", "event_year", "athlete_birth_year", SPEED))
+    aged = typed.withColumn("age", age_at_event("event_year", "athlete_birth_year")).drop(
+        "event_year", "athlete_birth_year"
+    )
+    curve = speed_by_age(raw).select("athlete_gender", "age", F.col("mean_speed").alias("age_mean_speed"))
+    out = attach(aged, curve, ["athlete_gender", "age"], how="left", null_safe=True)
+    return out.select(
+        "result_id", "athlete_gender", "age", SPEED, "age_mean_speed",
+        (F.col(SPEED).cast("double") / F.col("age_mean_speed")).alias("age_grade"),
+    )
+
+
 def country_year_trend(raw: DataFrame) -> DataFrame:
     typed = with_speed(raw.select("athlete_country", "event_year", ATHLETE, SPEED))
     return typed.groupBy("athlete_country", "event_year").agg(
@@ -243,6 +262,16 @@ SELECT athlete_gender, event_year - {sql_parts.BIRTH_YEAR} AS age, count(*) AS r
 FROM {_T} WHERE event_year - {sql_parts.BIRTH_YEAR} IS NOT NULL GROUP BY ALL
 """
 
+# Reference SQL (DuckDB): speed relative to the mean of the same gender and age.
+AGE_GRADED_SPEED_SQL = f"""
+WITH t AS (SELECT result_id, athlete_gender, event_year - {sql_parts.BIRTH_YEAR} AS age, athlete_avg_speed
+           FROM {_T}),
+c AS (SELECT athlete_gender, age, avg(athlete_avg_speed) AS age_mean_speed FROM t WHERE age IS NOT NULL GROUP BY ALL)
+SELECT t.result_id, t.athlete_gender, t.age, t.athlete_avg_speed, c.age_mean_speed,
+       CAST(t.athlete_avg_speed AS DOUBLE) / c.age_mean_speed AS age_grade
+FROM t LEFT JOIN c ON t.athlete_gender IS NOT DISTINCT FROM c.athlete_gender AND t.age = c.age
+"""
+
 # Reference SQL (DuckDB): results, athletes and mean speed per country and year.
 COUNTRY_YEAR_TREND_SQL = f"""
 SELECT athlete_country, event_year, count(*) AS results, count(DISTINCT athlete_id) AS athletes,

@@ -77,6 +77,7 @@ CASES = {
     "feed_corrections": (jobs.feed_corrections, feed.FEED_CORRECTIONS_SQL),
     "athlete_profile": (jobs.athlete_profile, profile.ATHLETE_PROFILE_SQL),
     "athlete_profile_report": (jobs.athlete_profile_report, profile.ATHLETE_PROFILE_REPORT_SQL),
+    "age_graded_speed": (jobs.age_graded_speed, summaries.AGE_GRADED_SPEED_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
