@@ -29,7 +29,7 @@ from pacekit.functions import iso_date_year, performance_band
 from pacekit.operators.history import history
 from pacekit.operators.lookup import attach
 from pacekit.operators.ranking import percent_rank_lookup
-from pacekit.plans.history import DEFAULT_YEARS, year_column
+from pacekit.plans.history import DEFAULT_YEARS, pivot_mean, year_column
 from pacekit.plans import sql_parts
 from pacekit.plans.results import TYPED_RESULTS_SQL, category_means, edition_ranks, typed_results
 from pacekit.schema import ATHLETE, CATEGORY, EDITION, SPEED
@@ -99,33 +99,26 @@ def athlete_profile(
     if report_only:
         return out.select(*REPORT_COLUMNS)
 
-    # One per-athlete lookup: podiums over step 2 rows; distance labels and
-    # yearly means over step 4 rows (an athlete's step 3 rows with an id).
-    podium = attach(rows2.filter(F.col(ATHLETE).isNotNull()), ranks.filter(F.col("rank_in_event") <= 3),
-                    EDITION + [SPEED], how="left", null_safe=True)
-    on_podium = F.col("rank_in_event").isNotNull()
-    year_means = [
-        F.avg(F.when(has_country & (F.col("event_year") == y), F.col(SPEED))).alias(year_column(y))
-        for y in years
-    ]
-    athletes = podium.groupBy(ATHLETE).agg(
-        F.count(F.when(on_podium, 1)).alias("top_3_finishes"),
-        F.sort_array(F.collect_list(F.when(on_podium, F.col("event_name")))).alias("top_events"),
-        F.count_distinct(F.when(has_country, F.col("event_distance"))).alias("num_different_distances"),
-        *year_means,
-    ).withColumns(
-        {
-            "top_events": F.when(F.col("top_3_finishes") > 0, F.col("top_events")),
-            "top_3_finishes": F.when(F.col("top_3_finishes") > 0, F.col("top_3_finishes")),
-        }
+    # Per-athlete lookups: podiums over step 2 rows (only podium rows are
+    # aggregated); distance labels and yearly means over step 4 rows, which for
+    # an athlete with an id are exactly its step 3 rows.
+    podium_rows = attach(rows2.filter(F.col(ATHLETE).isNotNull()), ranks.filter(F.col("rank_in_event") <= 3),
+                         EDITION + [SPEED], null_safe=True)
+    podiums = podium_rows.groupBy(ATHLETE).agg(
+        F.count(F.lit(1)).alias("top_3_finishes"),
+        F.sort_array(F.collect_list("event_name")).alias("top_events"),
     )
+    distances = rows4.groupBy(ATHLETE).agg(F.count_distinct("event_distance").alias("num_different_distances"))
+    wide = pivot_mean(rows4, ATHLETE, "event_year", SPEED, years)
     countries = rows2.groupBy("athlete_country").agg(
         F.count_distinct(ATHLETE).alias("num_athletes"),
         F.avg(SPEED).alias("country_avg_speed"),
         F.stddev_samp(SPEED).alias("country_speed_stddev"),
     )
-    out = attach(out, athletes, [ATHLETE])
+    out = attach(out, podiums, [ATHLETE], how="left")
     out = attach(out, countries, ["athlete_country"])
+    out = attach(out, distances, [ATHLETE])
+    out = attach(out, wide, [ATHLETE])
     leading = [ATHLETE, "athlete_country", *CATEGORY]
     inputs = [c for c in raw.columns if c not in leading]
     derived = [
