@@ -133,14 +133,22 @@ def leaderboard_updater(changes_path: str, board_path: str, k: int = 3):
 
     Only editions that received a posting in this batch are re-ranked, from the
     current latest postings of those editions; their new top k replaces the old
-    one in the board's changes table.
+    one in the board's changes table. The upserts are partitioned by event year,
+    and a batch reads back only the years it touched (a handful of values), so
+    the work per batch follows the batch, not the whole table.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes_path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            "event_year"
+        ).parquet(changes_path)
         touched = batch.select(*EDITION).distinct()
-        changes = spark.read.parquet(changes_path)
+        years = [r[0] for r in touched.select("event_year").distinct().collect()]
+        in_years = F.col("event_year").isin([y for y in years if y is not None])
+        if None in years:
+            in_years = in_years | F.col("event_year").isNull()
+        changes = spark.read.parquet(changes_path).filter(in_years)
         current = latest_from_changes(
             attach(changes, touched.withColumn("__t", F.lit(True)), EDITION, null_safe=True).drop("__t")
         )
