@@ -1,16 +1,22 @@
-"""Ranks and percent ranks within groups, computed from value counts.
+"""Ranks and percent ranks within groups, safe for hot groups.
 
 A window over the rows of a group sorts the whole group in one task, so a hot
-group (one event holding a large share of all results) becomes a straggler. The
-rank of a row only depends on how many rows of its group hold a greater value,
-so these operators:
-
-1. count rows per (group, value) with map-side partial aggregation,
-2. run the window over the *distinct values* of each group (bounded by the value
-   domain, not by the group's row count), and
-3. attach the rank back to the rows by (group, value), NULL-safely.
-
-The results equal ``rank()`` / ``percent_rank()`` over the rows exactly.
+group (one event holding a large share of all results) becomes a straggler.
+The operators therefore first find the *hot* groups: those with more rows than
+``pacekit.hotGroupRows``. There are at most rows / bound of them, so the list
+is small and broadcast.
+
+* Rows of ordinary groups are ranked with a window over their rows: one shuffle
+  by group, and for top-k filters Spark limits each group before the shuffle.
+* Rows of hot groups are ranked from value counts. The rank of a row only
+  depends on how many rows of its group hold a greater value, so rows are
+  counted per (group, value) with map-side partial aggregation. The window then
+  runs over the *distinct values* of each group, which are bounded by the value
+  domain, not by the group's row count. The rank is attached back by (group,
+  value), NULL-safely.
+
+Both paths equal ``rank()`` / ``percent_rank()`` over the rows exactly; NULL
+group keys form a group of their own.
 """
 
 from __future__ import annotations
@@ -20,7 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekit.operators.lookup import attach
+from pacekit.operators.lookup import attach, materialize, sized_for_broadcast
+from pacekit.settings import hot_group_rows
 
 
 def rank_lookup(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
@@ -39,14 +46,54 @@ def rank_lookup(df: DataFrame, keys: Sequence[str], value: str, out: str) -> Dat
     )
 
 
+def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The groups of ``keys`` holding more rows than the hot-group bound, or None."""
+    bound = hot_group_rows(df.sparkSession)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = materialize(sizes.filter(F.col("__n") > bound).select(*keys), "hot_groups")
+    return None if hot.limit(1).count() == 0 else hot
+
+
+def split_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ordinary groups and rows of hot groups (keys matched NULL-safely)."""
+    keys = list(keys)
+    hot, small = sized_for_broadcast(hot, materialized=True)
+    renamed = hot.withColumnsRenamed({k: f"__hot_{i}" for i, k in enumerate(keys)})
+    right = F.broadcast(renamed) if small else renamed
+    cond = None
+    for i, k in enumerate(keys):
+        term = F.col(k).eqNullSafe(F.col(f"__hot_{i}"))
+        cond = term if cond is None else cond & term
+    return df.join(right, cond, "left_anti"), df.join(right, cond, "left_semi")
+
+
+def _ranked(df, keys, out, window_rank, lookup, k=None):
+    """Rank ordinary groups with ``window_rank`` and hot groups with ``lookup``."""
+    keys = list(keys)
+    hot = hot_groups(df, keys)
+    if hot is None:
+        ordinary, busy = df, None
+    else:
+        ordinary, busy = split_hot(df, keys, hot)
+    ranked = ordinary.withColumn(out, window_rank)
+    if k is not None:
+        ranked = ranked.filter(F.col(out) <= k)
+    if busy is None:
+        return ranked
+    table = lookup(busy)
+    if k is not None:
+        table = table.filter(F.col(out) <= k)
+    return ranked.unionByName(attach(busy, table, [*keys, table.columns[len(keys)]], null_safe=True))
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank") -> DataFrame:
     """Add ``out`` = rank of ``value`` within ``keys``, greatest first, ties sharing a rank.
 
-    Group keys match NULL-safely: rows with NULL keys form their own group.
+    NULL values rank after every non-NULL value, tied with each other. Group
+    keys match NULL-safely: rows with NULL keys form their own group.
     """
-    keys = list(keys)
-    ranks = rank_lookup(df, keys, value, out)
-    return attach(df, ranks, keys + [value], how="inner", null_safe=True)
+    w = Window.partitionBy(*keys).orderBy(F.col(value).desc_nulls_last())
+    return _ranked(df, keys, out, F.rank().over(w), lambda busy: rank_lookup(busy, keys, value, out))
 
 
 def percent_rank_lookup(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
@@ -67,18 +114,17 @@ def percent_rank_lookup(df: DataFrame, keys: Sequence[str], value: str, out: str
 
 
 def percent_rank_within(df: DataFrame, keys: Sequence[str], value: str, out: str = "percent_rank") -> DataFrame:
-    """Add ``out`` = percent rank of ``value`` within ``keys``, smallest first."""
-    keys = list(keys)
-    pct = percent_rank_lookup(df, keys, value, out)
-    return attach(df, pct, keys + [value], how="inner", null_safe=True)
+    """Add ``out`` = percent rank of ``value`` within ``keys``, smallest first, NULL lowest."""
+    w = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first())
+    return _ranked(df, keys, out, F.percent_rank().over(w), lambda busy: percent_rank_lookup(busy, keys, value, out))
 
 
 def top_k_with_ties(df: DataFrame, keys: Sequence[str], value: str, k: int = 3, out: str = "rank") -> DataFrame:
     """Rows ranked <= k within their group, ties included (a group may give more than k).
 
-    The rank lookup is cut to ranks <= k before the join, so the join partner
-    holds a handful of values per group and is usually broadcast.
+    For ordinary groups Spark plans the rank filter as a per-group limit before
+    the shuffle; for hot groups the rank lookup is cut to ranks <= k before the
+    join, so the join partner holds a handful of values per group.
     """
-    keys = list(keys)
-    ranks = rank_lookup(df, keys, value, out).filter(F.col(out) <= k)
-    return attach(df, ranks, keys + [value], how="inner", null_safe=True)
+    w = Window.partitionBy(*keys).orderBy(F.col(value).desc_nulls_last())
+    return _ranked(df, keys, out, F.rank().over(w), lambda busy: rank_lookup(busy, keys, value, out), k=k)

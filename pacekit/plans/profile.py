@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pacekit.functions import iso_date_year, performance_band
 from pacekit.operators.history import history
 from pacekit.operators.lookup import attach
-from pacekit.operators.ranking import percent_rank_lookup
+from pacekit.operators.ranking import percent_rank_lookup, top_k_with_ties
 from pacekit.plans.history import DEFAULT_YEARS, pivot_mean, year_column
 from pacekit.plans import sql_parts
 from pacekit.plans.results import TYPED_RESULTS_SQL, category_means, edition_ranks, typed_results
@@ -78,19 +78,18 @@ def athlete_profile(
     rows3 = rows2.filter(F.col("athlete_country").isNotNull())
     rows4 = rows3.filter(F.col(ATHLETE).isNotNull())
 
-    ranks = edition_ranks(typed)
     means = category_means(rows2)
     pct = percent_rank_lookup(rows4, CATEGORY, SPEED, "speed_percentile")
 
     # History over step 2 rows; the running mean only averages step 3 rows
     # (the others are masked), so one per-(athlete, year) lookup serves both.
     has_country = F.col("athlete_country").isNotNull()
-    out = history(rows2, ATHLETE, "event_year", "result_id", value=SPEED, counted="event_name",
+    ranked2 = edition_ranks(typed).filter(_not_null(*CATEGORY))
+    out = history(ranked2, ATHLETE, "event_year", "result_id", value=SPEED, counted="event_name",
                   running_count="cumulative_events", previous="prev_speed", change="speed_improvement",
                   running_mean=None if report_only else "speed_ema",
                   mean_value=F.when(has_country, F.col(SPEED)))
     out = out.filter(has_country & F.col(ATHLETE).isNotNull())
-    out = attach(out, ranks, EDITION + [SPEED], null_safe=True)
     out = attach(out, means, CATEGORY).withColumn(
         "speed_diff_from_avg", F.col(SPEED).cast("double") - F.col("avg_speed_category")
     )
@@ -102,8 +101,9 @@ def athlete_profile(
     # Per-athlete lookups: podiums over step 2 rows (only podium rows are
     # aggregated); distance labels and yearly means over step 4 rows, which for
     # an athlete with an id are exactly its step 3 rows.
-    podium_rows = attach(rows2.filter(F.col(ATHLETE).isNotNull()), ranks.filter(F.col("rank_in_event") <= 3),
-                         EDITION + [SPEED], null_safe=True)
+    podium_rows = top_k_with_ties(typed, EDITION, SPEED, 3, "rank_in_event").filter(
+        _not_null(*CATEGORY, ATHLETE)
+    )
     podiums = podium_rows.groupBy(ATHLETE).agg(
         F.count(F.lit(1)).alias("top_3_finishes"),
         F.sort_array(F.collect_list("event_name")).alias("top_events"),

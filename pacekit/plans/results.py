@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pacekit.functions import age_at_event, distance_km, int_from_double, speed_from_text
 from pacekit.operators.lookup import attach
-from pacekit.operators.ranking import rank_lookup
+from pacekit.operators.ranking import rank_within
 from pacekit.schema import CATEGORY, EDITION, RESULT_COLUMNS, SPEED
 from pacekit.plans import sql_parts
 
@@ -46,8 +46,8 @@ def category_means(typed: DataFrame) -> DataFrame:
 
 
 def edition_ranks(typed: DataFrame, out: str = "rank_in_event") -> DataFrame:
-    """Rank lookup per (event_name, event_year, speed): fastest first, NULL last."""
-    return rank_lookup(typed, EDITION, SPEED, out)
+    """Every row with its rank in the edition: fastest first, NULL speeds last."""
+    return rank_within(typed, EDITION, SPEED, out)
 
 
 def ranked_results(raw: DataFrame, id_columns: Sequence[str] = ("result_id",)) -> DataFrame:
@@ -59,8 +59,7 @@ def ranked_results(raw: DataFrame, id_columns: Sequence[str] = ("result_id",)) -
     """
     typed = typed_results(raw)
     has_category = F.col(CATEGORY[0]).isNotNull() & F.col(CATEGORY[1]).isNotNull()
-    rows = typed.filter(has_category)
-    ranked = attach(rows, edition_ranks(typed), EDITION + [SPEED], null_safe=True)
+    ranked = edition_ranks(typed).filter(has_category)
     means = category_means(typed.filter(has_category))
     out = attach(ranked, means, CATEGORY)
     rest = [c for c in RESULT_COLUMNS if c not in CATEGORY]

@@ -7,6 +7,9 @@ Jobs never change the caller's session tuning. They only read:
   fresh temporary folder is used so that tests and notebooks work out of the box.
 * ``pacekit.broadcast.maxRows`` - the largest lookup table (in rows) that an
   attach may broadcast. Larger lookups are joined with a shuffle instead.
+* ``pacekit.hotGroupRows`` - groups with more rows than this are *hot*: ranks
+  within them are computed from value counts instead of a window over their
+  rows, so no task has to sort a hot group.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import SparkSession
 
 BROADCAST_MAX_ROWS_KEY = "pacekit.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+HOT_GROUP_ROWS_KEY = "pacekit.hotGroupRows"
+DEFAULT_HOT_GROUP_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,3 +50,7 @@ def fresh_location(spark: SparkSession, kind: str, name: str) -> str:
 
 def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_KEY, str(DEFAULT_BROADCAST_MAX_ROWS)))
+
+
+def hot_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_GROUP_ROWS_KEY, str(DEFAULT_HOT_GROUP_ROWS)))

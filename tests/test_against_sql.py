@@ -94,3 +94,21 @@ def test_job_matches_reference_sql(spark, folder, name):
     path, con = folder
     job, sql = CASES[name]
     assert_same_rows(job(spark, path), con, sql)
+
+
+HOT_PATH_CASES = [
+    "ranked_results", "event_ranks", "event_podiums", "podium_summary", "most_podiums",
+    "country_podium_counts", "speed_percentile", "athlete_profile_report", "ranked_results_from_files",
+]
+
+
+@pytest.mark.parametrize("name", HOT_PATH_CASES)
+def test_rank_jobs_with_hot_groups(spark, name):
+    """Groups above 5 rows take the count-based path; results must not change."""
+    path = os.path.join(data_root(), "sf0.001")
+    job, sql = CASES[name]
+    spark.conf.set("pacekit.hotGroupRows", "5")
+    try:
+        assert_same_rows(job(spark, path), duck(path), sql)
+    finally:
+        spark.conf.unset("pacekit.hotGroupRows")

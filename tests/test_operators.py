@@ -114,3 +114,22 @@ def test_history_independent_of_split(spark):
     )
     expected = _by_id(plain, "id", "n", "prev", "delta", "mean")
     assert outs[0] == expected and outs[1] == expected and outs[2] == expected
+
+
+def test_hot_and_ordinary_groups_rank_alike(spark):
+    rows = [(i, f"e{i % 4}" if i % 9 else None, float((i * 31) % 11) if i % 6 else None) for i in range(120)]
+    rows += [(1000 + i, "small", float(i % 2)) for i in range(3)]
+    df = spark.createDataFrame(rows, "id int, g string, v float")
+    down = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    up = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
+    expected_rank = _by_id(df.withColumn("r", F.rank().over(down)), "id", "r")
+    expected_pct = _by_id(df.withColumn("p", F.percent_rank().over(up)), "id", "p")
+    expected_top = _by_id(df.withColumn("r", F.rank().over(down)).filter("r <= 2"), "id", "r")
+    for bound in ("3", "1000000"):
+        spark.conf.set("pacekit.hotGroupRows", bound)
+        try:
+            assert _by_id(rank_within(df, ["g"], "v", "r"), "id", "r") == expected_rank
+            assert _by_id(percent_rank_within(df, ["g"], "v", "p"), "id", "p") == expected_pct
+            assert _by_id(top_k_with_ties(df, ["g"], "v", 2, "r"), "id", "r") == expected_top
+        finally:
+            spark.conf.unset("pacekit.hotGroupRows")
