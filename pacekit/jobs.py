@@ -294,7 +294,8 @@ def ranked_results_from_files(spark, tables_dir):
 
 
 def read_results_inferred(spark, tables_dir):
-    return ingest.read_inferred(spark, _lines(spark, tables_dir))
+    staging = f"{fresh_location(spark, 'tables', 'read_results_inferred')}/lines"
+    return ingest.read_inferred(spark, _lines(spark, tables_dir), staging)
 
 
 # Streaming jobs --------------------------------------------------------------

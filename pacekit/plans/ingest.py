@@ -33,15 +33,17 @@ def rank_loaded_rows(rows: DataFrame) -> DataFrame:
     return ranked_results(rows, id_columns=("file_name", "line_no"))
 
 
-def read_inferred(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def read_inferred(spark: SparkSession, lines: DataFrame, staging: str) -> DataFrame:
     """Parse the valid data lines with Spark's CSV reader, letting it infer column types.
 
-    Schema inference needs an extra pass over the data and guesses types from
+    The valid lines are first written as a text table at ``staging`` (a new
+    folder in shared storage), and the CSV reader infers types from those files
+    in its own pass, so no line goes through Python. Inference guesses types from
     whatever text it finds (a single 'n/a' keeps a speed column as text); the
     typed ingest is the production path, this one serves exploration.
     """
-    text = valid_data_text(lines).rdd.map(lambda r: r[0])
-    parsed = spark.read.csv(text, header=False, inferSchema=True, quote='"', escape='"')
+    valid_data_text(lines).write.mode("errorifexists").text(staging)
+    parsed = spark.read.csv(staging, header=False, inferSchema=True, quote='"', escape='"')
     return parsed.toDF(*RESULT_COLUMNS)
 
 

@@ -78,3 +78,19 @@ def test_rerun_adds_nothing_and_partial_batches_stay_invisible(spark, scratch_di
     load_result_files(lines.unionByName(more), tables)
     assert read_loaded_rows(spark, tables).count() == len(first) + 1
     assert read_refused_lines(spark, tables).count() == 7
+
+
+def test_inferred_read_types_and_quoting(spark, scratch_dir):
+    from pacekit.plans.ingest import read_inferred
+
+    # Made-up landed file for the test: two valid lines, one malformed line that is left out.
+    files = {"e.csv": [CSV_HEADER, GOOD, GOOD.replace("11.111", "9.5"), SHORT]}
+    df = read_inferred(spark, _lines(spark, files), os.path.join(scratch_dir, "staged"))
+    types = dict(df.dtypes)
+    assert types["event_year"] == "int"
+    assert types["athlete_avg_speed"] == "double"
+    assert types["event_name"] == "string"
+    rows = sorted(df.collect(), key=lambda r: r["athlete_avg_speed"])
+    assert [r["athlete_avg_speed"] for r in rows] == [9.5, 11.111]
+    assert rows[0]["event_name"] == 'Trail, the "Big" One (GER)'
+    assert rows[0]["athlete_club"] == 'Club "A", B'
