@@ -313,7 +313,7 @@ def _stream_folders(spark, name: str) -> tuple[str, str]:
 
 def _run_keyed(spark, stream, name, keys):
     table, checkpoint = _stream_folders(spark, name)
-    stream_tables.start_keyed(stream, table, checkpoint).awaitTermination()
+    stream_tables.start_keyed(stream, table, checkpoint, keys=keys).awaitTermination()
     return stream_tables.read_current(spark, table, keys)
 
 
@@ -331,8 +331,8 @@ def feed_ingest(spark, tables_dir):
 def latest_feed_results(spark, tables_dir):
     table, checkpoint = _stream_folders(spark, "latest_feed_results")
     upserts = feed.latest_postings_stream(_feed_stream(spark, tables_dir))
-    stream_tables.start_keyed(upserts, table, checkpoint).awaitTermination()
-    return feed.latest_from_changes(spark.read.parquet(table))
+    stream_tables.start_keyed(upserts, table, checkpoint, keys=feed.IDENTITY).awaitTermination()
+    return feed.latest_from_changes(stream_tables.read_changes(spark, table))
 
 
 def stream_category_means(spark, tables_dir):
@@ -381,8 +381,9 @@ def stream_event_leaderboard(spark, tables_dir):
 def upsert_current_users(spark, tables_dir):
     records = stream_users.read_user_records(spark, f"{tables_dir.rstrip('/')}/user_records*.parquet")
     table, checkpoint = _stream_folders(spark, "upsert_current_users")
-    stream_tables.start_keyed(stream_users.current_users_stream(records), table, checkpoint).awaitTermination()
-    return stream_users.current_users(spark.read.parquet(table))
+    stream = stream_users.current_users_stream(records)
+    stream_tables.start_keyed(stream, table, checkpoint, keys=["user_id"]).awaitTermination()
+    return stream_users.current_users(stream_tables.read_changes(spark, table))
 
 
 # Feed audit and athlete profile ------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,37 @@ def test_user_upsert_independent_of_arrival_order(spark, scratch_dir):
         results.append(_rows(stream_users.current_users(spark.read.parquet(changes))))
     assert results[0] == results[1]
     assert len(results[0]) == records.filter(F.col("user_id").isNotNull()).select("user_id").distinct().count()
+
+
+def test_compacted_changes_table_reads_snapshot_and_newer_batches(spark, scratch_dir, capsys):
+    source = spark.read.parquet(os.path.join(data_root(), "sf0.001", "result_feed.parquet"))
+    landing = os.path.join(scratch_dir, "landing")
+    _split_into_files(source, landing, 7, "posting_id")
+    expected = _rows(feed.latest_from_changes(feed.newest_posting(source.filter(F.col("athlete_id").isNotNull()))))
+
+    changes = os.path.join(scratch_dir, "changes")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    # Batches 0-4, a restart, then batches 5 and 6: snapshots after batches 1, 3 and 5.
+    for pattern in ("batch-00[0-4]", "batch-*"):
+        stream = feed.read_feed(spark, os.path.join(landing, pattern, "*.parquet"), max_files_per_trigger=1)
+        stream_tables.start_keyed(
+            feed.latest_postings_stream(stream), changes, checkpoint, keys=feed.IDENTITY, compact_every=2
+        ).awaitTermination()
+
+    assert sorted(r["upto"] for r in spark.read.parquet(os.path.join(changes, "_manifest")).collect()) == [1, 3, 5]
+    assert stream_tables.latest_snapshot(spark, changes)[0] == 5
+    full_history = spark.read.parquet(changes)
+    assert full_history.select("batch_id").distinct().count() == 7
+
+    compacted = stream_tables.read_changes(spark, changes)
+    assert _rows(feed.latest_from_changes(compacted)) == expected
+    assert _rows(feed.latest_from_changes(full_history)) == expected
+    # The batches the snapshot covers are pruned from the scan, not read and filtered.
+    capsys.readouterr()
+    compacted.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(batch_id#\d+ > 5\)", capsys.readouterr().out)
+    # Reading as of an earlier batch uses the older snapshot.
+    as_of_two = stream_tables.read_changes(spark, changes, upto=2)
+    assert _rows(feed.latest_from_changes(as_of_two)) == _rows(
+        feed.latest_from_changes(full_history.filter(F.col("batch_id") <= 2))
+    )
