@@ -4,7 +4,8 @@ Every enrichment in the race analysis is a many-to-one join of the rows to an
 aggregate of themselves. ``attach`` makes that join safe at scale:
 
 1. The lookup is written as a table into the shared checkpoint folder, so it
-   is computed once, survives executor loss and has a cheap, exact row count.
+   is computed once and survives executor loss; its exact row count is
+   observed while it is written, so sizing it costs no second pass.
 2. Only a lookup whose counted size is within ``pacekit.broadcast.maxRows`` is
    broadcast; the big side then streams through a hash join with no shuffle.
    A larger lookup is joined with an ordinary shuffle join, where adaptive
@@ -14,9 +15,10 @@ aggregate of themselves. ``attach`` makes that join safe at scale:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pacekit.settings import broadcast_max_rows, fresh_location
@@ -32,6 +34,17 @@ def materialize(df: DataFrame, name: str = "lookup") -> DataFrame:
     return stage(df, name)
 
 
+def materialize_counted(df: DataFrame, name: str = "lookup") -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also returning the row count.
+
+    The count is an observed metric of the write itself (one job, one pass),
+    gathered in the write's own stage, so retried tasks are counted once.
+    """
+    observation = Observation(f"{name}_rows_{uuid.uuid4().hex[:12]}")
+    written = stage(df.observe(observation, F.count(F.lit(1)).alias("rows")), name)
+    return written, observation.get["rows"]
+
+
 def sized_for_broadcast(
     lookup: DataFrame, max_rows: int | None = None, materialized: bool = False
 ) -> tuple[DataFrame, bool]:
@@ -40,10 +53,10 @@ def sized_for_broadcast(
     Pass ``materialized=True`` for a lookup that was already checkpointed.
     """
     bound = broadcast_max_rows(lookup.sparkSession) if max_rows is None else max_rows
-    if not materialized:
-        lookup = materialize(lookup)
-    small = lookup.limit(bound + 1).count() <= bound
-    return lookup, small
+    if materialized:
+        return lookup, lookup.limit(bound + 1).count() <= bound
+    lookup, rows = materialize_counted(lookup)
+    return lookup, rows <= bound
 
 
 def attach(

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekit.operators.lookup import attach, materialize, sized_for_broadcast
+from pacekit.operators.lookup import attach, materialize_counted, sized_for_broadcast
 from pacekit.settings import hot_group_rows
 
 
@@ -50,8 +50,8 @@ def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The groups of ``keys`` holding more rows than the hot-group bound, or None."""
     bound = hot_group_rows(df.sparkSession)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = materialize(sizes.filter(F.col("__n") > bound).select(*keys), "hot_groups")
-    return None if hot.limit(1).count() == 0 else hot
+    hot, rows = materialize_counted(sizes.filter(F.col("__n") > bound).select(*keys), "hot_groups")
+    return None if rows == 0 else hot
 
 
 def split_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
