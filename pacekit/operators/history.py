@@ -23,27 +23,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pacekit.operators.lookup import attach
+from pacekit.operators.subrange import with_sub_range
 
 DEFAULT_SPLIT = 4096
 _SUB = "__sub"
 
 
-def _with_sub_range(df: DataFrame, tiebreak: str, split: int) -> DataFrame:
-    """Add ``__sub``: which of ``split`` equal ranges of the tie-break a row falls in."""
-    numeric = isinstance(df.schema[tiebreak].dataType, (T.IntegralType, T.FractionalType))
-    if split <= 1 or not numeric:
-        return df.withColumn(_SUB, F.lit(0))
-    lo, hi = df.agg(F.min(tiebreak), F.max(tiebreak)).first()
-    if lo is None or hi == lo:
-        return df.withColumn(_SUB, F.lit(0))
-    width = (float(hi) - float(lo)) / split
-    sub = F.floor((F.col(tiebreak).cast("double") - F.lit(float(lo))) / F.lit(width))
-    return df.withColumn(_SUB, F.least(sub, F.lit(split - 1)).cast("int"))
-
-
 def _bucket_summary(df: DataFrame, entity: list[str], period: str, tiebreak: str,
                     last: str | None, counted: str | None, averaged=None) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -92,7 +79,7 @@ def history(
     need_rows = running_count is not None or previous is not None or change is not None
     if lookup_only and need_rows:
         raise ValueError("lookup_only supports the running mean alone")
-    rows = _with_sub_range(df, tiebreak, split if need_rows else 1)
+    rows = with_sub_range(df, tiebreak, split if need_rows else 1, _SUB)
     averaged = None
     if running_mean:
         averaged = F.col(value) if mean_value is None else mean_value

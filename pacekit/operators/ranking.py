@@ -10,9 +10,10 @@ is small and broadcast.
   by group, and for top-k filters Spark limits each group before the shuffle.
 * Rows of hot groups are ranked from value counts. The rank of a row only
   depends on how many rows of its group hold a greater value, so rows are
-  counted per (group, value) with map-side partial aggregation. The window then
-  runs over the *distinct values* of each group, which are bounded by the value
-  domain, not by the group's row count. The rank is attached back by (group,
+  counted per (group, value) with map-side partial aggregation. The distinct
+  values are then cut into sub-ranges: a window over per-sub-range counts and a
+  window inside each sub-range give the rows ahead of every value, so no task
+  orders all values of a hot group. The rank is attached back by (group,
   value), NULL-safely.
 
 Both paths equal ``rank()`` / ``percent_rank()`` over the rows exactly; NULL
@@ -27,23 +28,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekit.operators.lookup import attach, materialize_counted, sized_for_broadcast
+from pacekit.operators.subrange import with_sub_range
 from pacekit.settings import hot_group_rows
 
+DEFAULT_SPLIT = 4096
+_VB = "__value_range"
 
-def rank_lookup(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+
+def _ordered_counts(df: DataFrame, keys: Sequence[str], value: str, descending: bool, split: int) -> DataFrame:
+    """Per (keys, value): rows of the group ordered strictly before it (``__before``) and group rows (``__n``).
+
+    Values are counted first, then cut into sub-ranges of ``value``. A window
+    over per-sub-range counts (at most ``split`` + 2 rows per group) gives the
+    rows before each sub-range; a window inside each sub-range gives the rest.
+    So no task orders all distinct values of a hot group, whatever the values'
+    precision, and the counts are exact for any split.
+    """
+    keys = list(keys)
+    counts = with_sub_range(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__rows")), value, split, _VB)
+    if descending:
+        by_value, by_range = F.col(value).desc_nulls_last(), F.col(_VB).desc_nulls_last()
+    else:
+        by_value, by_range = F.col(value).asc_nulls_first(), F.col(_VB).asc_nulls_first()
+    earlier = Window.unboundedPreceding, -1
+    ranges = counts.groupBy(*keys, _VB).agg(F.sum("__rows").alias("__range_rows")).select(
+        *keys,
+        _VB,
+        F.coalesce(F.sum("__range_rows").over(Window.partitionBy(*keys).orderBy(by_range).rowsBetween(*earlier)),
+                   F.lit(0)).alias("__before_range"),
+        F.sum("__range_rows").over(Window.partitionBy(*keys)).alias("__n"),
+    )
+    inside = Window.partitionBy(*keys, _VB).orderBy(by_value).rowsBetween(*earlier)
+    counts = counts.withColumn("__before_inside", F.coalesce(F.sum("__rows").over(inside), F.lit(0)))
+    joined = attach(counts, ranges, [*keys, _VB], null_safe=True)
+    return joined.select(*keys, value, (F.col("__before_range") + F.col("__before_inside")).alias("__before"), "__n")
+
+
+def rank_lookup(df: DataFrame, keys: Sequence[str], value: str, out: str, split: int = DEFAULT_SPLIT) -> DataFrame:
     """One row per (keys, value): 1 + rows of the group with a greater value.
 
     NULL values rank after every non-NULL value, tied with each other; a group
     whose values are all NULL ranks every row 1.
     """
-    keys = list(keys)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__rows"))
-    above = Window.partitionBy(*keys).orderBy(F.col(value).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return counts.select(
-        *keys, value, (F.coalesce(F.sum("__rows").over(above), F.lit(0)) + 1).cast("int").alias(out)
-    )
+    before = _ordered_counts(df, keys, value, True, split)
+    return before.select(*keys, value, (F.col("__before") + 1).cast("int").alias(out))
 
 
 def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -96,21 +124,18 @@ def rank_within(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank
     return _ranked(df, keys, out, F.rank().over(w), lambda busy: rank_lookup(busy, keys, value, out))
 
 
-def percent_rank_lookup(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+def percent_rank_lookup(
+    df: DataFrame, keys: Sequence[str], value: str, out: str, split: int = DEFAULT_SPLIT
+) -> DataFrame:
     """One row per (keys, value): (r - 1) / (n - 1), ascending with NULLs first.
 
     r = 1 + rows of the group with a smaller value (NULL smaller than any number),
     n = rows of the group; a single-row group gets 0.
     """
-    keys = list(keys)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__rows"))
-    ordered = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first())
-    below = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    smaller = F.coalesce(F.sum("__rows").over(below), F.lit(0))
-    n = F.sum("__rows").over(whole)
-    pct = F.when(n > 1, smaller / (n - 1)).otherwise(F.lit(0.0))
-    return counts.select(*keys, value, pct.cast("double").alias(out))
+    before = _ordered_counts(df, keys, value, False, split)
+    n = F.col("__n")
+    pct = F.when(n > 1, F.col("__before") / (n - 1)).otherwise(F.lit(0.0))
+    return before.select(*keys, value, pct.cast("double").alias(out))
 
 
 def percent_rank_within(df: DataFrame, keys: Sequence[str], value: str, out: str = "percent_rank") -> DataFrame:

@@ -133,3 +133,36 @@ def test_hot_and_ordinary_groups_rank_alike(spark):
             assert _by_id(top_k_with_ties(df, ["g"], "v", 2, "r"), "id", "r") == expected_top
         finally:
             spark.conf.unset("pacekit.hotGroupRows")
+
+
+def test_rank_lookups_match_windows_for_any_value_split(spark):
+    from pyspark.sql import Window
+
+    from pacekit.operators.ranking import percent_rank_lookup, rank_lookup
+
+    inf, nan = float("inf"), float("nan")
+    # Made-up values for the test: ties, NULLs, a NULL group, NaN, infinities and negatives.
+    values = {
+        "a": [5.0, 5.0, 1.25, None, None, -3.0, 7.5, 7.5, 7.5, 0.0, 2.0],
+        "b": [nan, inf, -inf, 1.0, 1.0, None, nan, 3.5],
+        None: [2.0, None, 2.0, 9.0],
+        "c": [4.0],
+        "d": [None, None],
+    }
+    rows = [(g, v) for g, vs in values.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, v double")
+    desc = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    asc = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
+    expected = {
+        (g, repr(v)): (r, p)
+        for g, v, r, p in df.select("g", "v", F.rank().over(desc), F.percent_rank().over(asc)).distinct().collect()
+    }
+    for split in (1, 2, 3, 4096):
+        ranks = rank_lookup(df, ["g"], "v", "r", split=split)
+        pcts = percent_rank_lookup(df, ["g"], "v", "p", split=split)
+        cond = F.col("g").eqNullSafe(F.col("g2")) & F.col("v").eqNullSafe(F.col("v2"))
+        joined = ranks.join(pcts.withColumnsRenamed({"g": "g2", "v": "v2"}), cond).select("g", "v", "r", "p")
+        got = {(g, repr(v)): (r, p) for g, v, r, p in joined.collect()}
+        assert got.keys() == expected.keys()
+        for key, (r, p) in got.items():
+            assert r == expected[key][0] and abs(p - expected[key][1]) < 1e-12
