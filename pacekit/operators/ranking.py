@@ -35,28 +35,43 @@ DEFAULT_SPLIT = 4096
 _VB = "__value_range"
 
 
-def _ordered_counts(df: DataFrame, keys: Sequence[str], value: str, descending: bool, split: int) -> DataFrame:
+def _ordered_counts(
+    df: DataFrame, keys: Sequence[str], value: str, descending: bool, split: int, split_above: int | None
+) -> DataFrame:
     """Per (keys, value): rows of the group ordered strictly before it (``__before``) and group rows (``__n``).
 
-    Values are counted first, then cut into sub-ranges of ``value``. A window
-    over per-sub-range counts (at most ``split`` + 2 rows per group) gives the
-    rows before each sub-range; a window inside each sub-range gives the rest.
-    So no task orders all distinct values of a hot group, whatever the values'
-    precision, and the counts are exact for any split.
+    Values are counted once and the counts written to the checkpoint folder,
+    so the input is read once. When there are at most ``split_above`` counted
+    (group, value) pairs (default: the hot-group bound), no group can be hot and
+    one window over each group's distinct values does the job. Above it the
+    values are cut into sub-ranges of ``value``: a window over per-sub-range
+    counts (at most ``split`` + 2 rows per group) gives the rows before each
+    sub-range, and a window inside each sub-range gives the rest. So no task
+    orders all distinct values of a hot group, and the counts are exact for any
+    split.
     """
     keys = list(keys)
-    counts = with_sub_range(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__rows")), value, split, _VB)
+    bound = hot_group_rows(df.sparkSession) if split_above is None else split_above
+    counts, pairs = materialize_counted(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__rows")), "value_counts")
+    if pairs <= bound:
+        split = 1
     if descending:
         by_value, by_range = F.col(value).desc_nulls_last(), F.col(_VB).desc_nulls_last()
     else:
         by_value, by_range = F.col(value).asc_nulls_first(), F.col(_VB).asc_nulls_first()
     earlier = Window.unboundedPreceding, -1
+    group = Window.partitionBy(*keys)
+    if split <= 1:
+        before = F.coalesce(F.sum("__rows").over(group.orderBy(by_value).rowsBetween(*earlier)), F.lit(0))
+        return counts.select(*keys, value, before.alias("__before"), F.sum("__rows").over(group).alias("__n"))
+    counts = with_sub_range(counts, value, split, _VB)
     ranges = counts.groupBy(*keys, _VB).agg(F.sum("__rows").alias("__range_rows")).select(
         *keys,
         _VB,
-        F.coalesce(F.sum("__range_rows").over(Window.partitionBy(*keys).orderBy(by_range).rowsBetween(*earlier)),
-                   F.lit(0)).alias("__before_range"),
-        F.sum("__range_rows").over(Window.partitionBy(*keys)).alias("__n"),
+        F.coalesce(F.sum("__range_rows").over(group.orderBy(by_range).rowsBetween(*earlier)), F.lit(0)).alias(
+            "__before_range"
+        ),
+        F.sum("__range_rows").over(group).alias("__n"),
     )
     inside = Window.partitionBy(*keys, _VB).orderBy(by_value).rowsBetween(*earlier)
     counts = counts.withColumn("__before_inside", F.coalesce(F.sum("__rows").over(inside), F.lit(0)))
@@ -64,13 +79,16 @@ def _ordered_counts(df: DataFrame, keys: Sequence[str], value: str, descending:
     return joined.select(*keys, value, (F.col("__before_range") + F.col("__before_inside")).alias("__before"), "__n")
 
 
-def rank_lookup(df: DataFrame, keys: Sequence[str], value: str, out: str, split: int = DEFAULT_SPLIT) -> DataFrame:
+def rank_lookup(
+    df: DataFrame, keys: Sequence[str], value: str, out: str, split: int = DEFAULT_SPLIT,
+    split_above: int | None = None,
+) -> DataFrame:
     """One row per (keys, value): 1 + rows of the group with a greater value.
 
     NULL values rank after every non-NULL value, tied with each other; a group
     whose values are all NULL ranks every row 1.
     """
-    before = _ordered_counts(df, keys, value, True, split)
+    before = _ordered_counts(df, keys, value, True, split, split_above)
     return before.select(*keys, value, (F.col("__before") + 1).cast("int").alias(out))
 
 
@@ -125,14 +143,15 @@ def rank_within(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank
 
 
 def percent_rank_lookup(
-    df: DataFrame, keys: Sequence[str], value: str, out: str, split: int = DEFAULT_SPLIT
+    df: DataFrame, keys: Sequence[str], value: str, out: str, split: int = DEFAULT_SPLIT,
+    split_above: int | None = None,
 ) -> DataFrame:
     """One row per (keys, value): (r - 1) / (n - 1), ascending with NULLs first.
 
     r = 1 + rows of the group with a smaller value (NULL smaller than any number),
     n = rows of the group; a single-row group gets 0.
     """
-    before = _ordered_counts(df, keys, value, False, split)
+    before = _ordered_counts(df, keys, value, False, split, split_above)
     n = F.col("__n")
     pct = F.when(n > 1, F.col("__before") / (n - 1)).otherwise(F.lit(0.0))
     return before.select(*keys, value, pct.cast("double").alias(out))

@@ -157,9 +157,14 @@ def test_rank_lookups_match_windows_for_any_value_split(spark):
         (g, repr(v)): (r, p)
         for g, v, r, p in df.select("g", "v", F.rank().over(desc), F.percent_rank().over(asc)).distinct().collect()
     }
-    for split in (1, 2, 3, 4096):
-        ranks = rank_lookup(df, ["g"], "v", "r", split=split)
-        pcts = percent_rank_lookup(df, ["g"], "v", "p", split=split)
+    # split_above=0 takes the sub-range path even for this small input; the default takes one window.
+    for split in (1, 2, 3, 4096, None):
+        if split is None:
+            ranks = rank_lookup(df, ["g"], "v", "r")
+            pcts = percent_rank_lookup(df, ["g"], "v", "p")
+        else:
+            ranks = rank_lookup(df, ["g"], "v", "r", split=split, split_above=0)
+            pcts = percent_rank_lookup(df, ["g"], "v", "p", split=split, split_above=0)
         cond = F.col("g").eqNullSafe(F.col("g2")) & F.col("v").eqNullSafe(F.col("v2"))
         joined = ranks.join(pcts.withColumnsRenamed({"g": "g2", "v": "v2"}), cond).select("g", "v", "r", "p")
         got = {(g, repr(v)): (r, p) for g, v, r, p in joined.collect()}
