@@ -375,7 +375,7 @@ def stream_event_leaderboard(spark, tables_dir):
         .start()
     )
     query.awaitTermination()
-    return feed.current_leaderboard(spark.read.parquet(f"{root}/board"))
+    return feed.current_leaderboard(stream_tables.read_changes(spark, f"{root}/board"))
 
 
 def upsert_current_users(spark, tables_dir):

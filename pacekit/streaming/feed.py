@@ -24,6 +24,7 @@ from pacekit.operators.lookup import attach
 from pacekit.operators.ranking import top_k_with_ties
 from pacekit.plans import sql_parts
 from pacekit.schema import ATHLETE, CATEGORY, EDITION, RAW_RESULT_SCHEMA, RESULT_COLUMNS, SPEED
+from pacekit.streaming import tables as stream_tables
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("posting_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
@@ -128,19 +129,23 @@ def leaderboard(latest: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def leaderboard_updater(changes_path: str, board_path: str, k: int = 3):
+def leaderboard_updater(changes_path: str, board_path: str, k: int = 3,
+                        compact_every: int | None = stream_tables.DEFAULT_COMPACT_EVERY):
     """foreachBatch function: record the batch's upserts, then re-rank touched editions.
 
     Only editions that received a posting in this batch are re-ranked, from the
     current latest postings of those editions; their new top k replaces the old
     one in the board's changes table. The upserts are partitioned by event year,
     and a batch reads back only the years it touched (a handful of values), so
-    the work per batch follows the batch, not the whole table.
+    the work per batch follows the batch, not the whole table. Every
+    ``compact_every`` batches both tables get a snapshot (the newest posting per
+    identity, partitioned by year; the newest board of every edition), and reads
+    then start from the snapshot instead of the whole history.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+        batch.withColumn(stream_tables.BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
             "event_year"
         ).parquet(changes_path)
         touched = batch.select(*EDITION).distinct()
@@ -148,7 +153,7 @@ def leaderboard_updater(changes_path: str, board_path: str, k: int = 3):
         in_years = F.col("event_year").isin([y for y in years if y is not None])
         if None in years:
             in_years = in_years | F.col("event_year").isNull()
-        changes = spark.read.parquet(changes_path).filter(in_years)
+        changes = stream_tables.read_changes(spark, changes_path).filter(in_years)
         current = latest_from_changes(
             attach(changes, touched.withColumn("__t", F.lit(True)), EDITION, null_safe=True).drop("__t")
         )
@@ -160,18 +165,30 @@ def leaderboard_updater(changes_path: str, board_path: str, k: int = 3):
             F.lit(None).cast("string").alias(ATHLETE), F.lit(None).cast("float").alias(SPEED),
             F.lit(None).cast("int").alias("rank_in_event"),
         )
-        board.unionByName(marker).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+        board.unionByName(marker).withColumn(stream_tables.BATCH, F.lit(batch_id).cast("long")).write.mode(
             "append"
         ).parquet(board_path)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            stream_tables.compact(spark, changes_path, IDENTITY, batch_id, partition_by=["event_year"])
+            newest = newest_boards(stream_tables.read_changes(spark, board_path, batch_id))
+            stream_tables.write_snapshot(spark, board_path, newest, batch_id)
 
     return update
 
 
+def newest_boards(board_changes: DataFrame) -> DataFrame:
+    """The rows (markers included) of each edition's newest board, each once.
+
+    A batch replayed after a failure appends its rows again; equal rows are
+    such copies, so they are dropped.
+    """
+    newest = board_changes.groupBy(*EDITION).agg(F.max(stream_tables.BATCH).alias(stream_tables.BATCH))
+    return attach(board_changes, newest, [*EDITION, stream_tables.BATCH], null_safe=True).distinct()
+
+
 def current_leaderboard(board_changes: DataFrame) -> DataFrame:
     """The rows of each edition's newest board."""
-    newest = board_changes.groupBy(*EDITION).agg(F.max("batch_id").alias("batch_id"))
-    rows = attach(board_changes, newest, [*EDITION, "batch_id"], null_safe=True)
-    return rows.filter(F.col("posting_id").isNotNull()).select(
+    return newest_boards(board_changes).filter(F.col("posting_id").isNotNull()).select(
         "posting_id", "event_name", "event_year", ATHLETE, SPEED, "rank_in_event"
     )
 

@@ -90,15 +90,23 @@ def read_changes(spark: SparkSession, path: str, upto: int | None = None) -> Dat
     return base.unionByName(changes.filter(F.col(BATCH) > done))
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> str:
-    """Write the newest row per key up to batch ``upto`` as a snapshot, then record it."""
+def write_snapshot(spark: SparkSession, path: str, rows: DataFrame, upto: int, partition_by: Sequence[str] = ()) -> str:
+    """Write ``rows`` as the snapshot of ``path`` up to batch ``upto``, then record it in the manifest."""
     folder = f"{path}/{SNAPSHOTS}/{upto}-{uuid.uuid4().hex}"
-    newest_rows(read_changes(spark, path, upto), keys).write.mode("errorifexists").parquet(folder)
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
     record = spark.createDataFrame([(upto, folder)], "upto long, folder string")
     record.coalesce(1).write.mode("append").parquet(f"{path}/{MANIFEST}")
     return folder
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str], upto: int, partition_by: Sequence[str] = ()) -> str:
+    """Write the newest row per key up to batch ``upto`` as a snapshot, then record it."""
+    return write_snapshot(spark, path, newest_rows(read_changes(spark, path, upto), keys), upto, partition_by)
+
+
 def start_keyed(
     stream: DataFrame,
     changes_path: str,

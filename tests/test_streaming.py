@@ -109,3 +109,31 @@ def test_compacted_changes_table_reads_snapshot_and_newer_batches(spark, scratch
     assert _rows(feed.latest_from_changes(as_of_two)) == _rows(
         feed.latest_from_changes(full_history.filter(F.col("batch_id") <= 2))
     )
+
+
+def test_leaderboard_with_compaction_and_a_replayed_batch(spark, scratch_dir):
+    source = spark.read.parquet(os.path.join(data_root(), "sf0.001", "result_feed.parquet"))
+    landing = os.path.join(scratch_dir, "landing")
+    _split_into_files(source, landing, 4, "posting_id")
+    expected = _rows(feed.leaderboard(feed.latest_from_changes(
+        feed.newest_posting(source.filter(F.col("athlete_id").isNotNull()))
+    )))
+
+    latest, board = os.path.join(scratch_dir, "latest"), os.path.join(scratch_dir, "board")
+    stream = feed.read_feed(spark, os.path.join(landing, "batch-*", "*.parquet"), max_files_per_trigger=1)
+    update = feed.leaderboard_updater(latest, board, compact_every=2)
+    (
+        feed.latest_postings_stream(stream).writeStream.outputMode("update")
+        .option("checkpointLocation", os.path.join(scratch_dir, "checkpoint"))
+        .foreachBatch(update).trigger(availableNow=True).start().awaitTermination()
+    )
+    assert stream_tables.latest_snapshot(spark, latest)[0] == 3
+    assert stream_tables.latest_snapshot(spark, board)[0] == 3
+    assert _rows(feed.current_leaderboard(stream_tables.read_changes(spark, board))) == expected
+
+    # Replay the last batch (3), as after a failure before its commit: rows are appended
+    # again and compaction runs again, and the leaderboard stays the same.
+    last = spark.read.parquet(latest).filter(F.col("batch_id") == 3).drop("batch_id")
+    update(last, 3)
+    assert _rows(feed.current_leaderboard(stream_tables.read_changes(spark, board))) == expected
+    assert _rows(feed.current_leaderboard(spark.read.parquet(board))) == expected
