@@ -314,7 +314,7 @@ def _stream_folders(spark, name: str) -> tuple[str, str]:
 def _run_keyed(spark, stream, name, keys):
     table, checkpoint = _stream_folders(spark, name)
     stream_tables.start_keyed(stream, table, checkpoint, keys=keys).awaitTermination()
-    return stream_tables.read_current(spark, table, keys)
+    return stream_tables.read_current(spark, table, keys, schema=stream.schema)
 
 
 def _run_append(spark, stream, name, schema):
@@ -332,7 +332,7 @@ def latest_feed_results(spark, tables_dir):
     table, checkpoint = _stream_folders(spark, "latest_feed_results")
     upserts = feed.latest_postings_stream(_feed_stream(spark, tables_dir))
     stream_tables.start_keyed(upserts, table, checkpoint, keys=feed.IDENTITY).awaitTermination()
-    return feed.latest_from_changes(stream_tables.read_changes(spark, table))
+    return feed.latest_from_changes(stream_tables.read_changes(spark, table, schema=upserts.schema))
 
 
 def stream_category_means(spark, tables_dir):
@@ -375,7 +375,7 @@ def stream_event_leaderboard(spark, tables_dir):
         .start()
     )
     query.awaitTermination()
-    return feed.current_leaderboard(stream_tables.read_changes(spark, f"{root}/board"))
+    return feed.current_leaderboard(stream_tables.read_changes(spark, f"{root}/board", schema=feed.BOARD_SCHEMA))
 
 
 def upsert_current_users(spark, tables_dir):
@@ -383,7 +383,7 @@ def upsert_current_users(spark, tables_dir):
     table, checkpoint = _stream_folders(spark, "upsert_current_users")
     stream = stream_users.current_users_stream(records)
     stream_tables.start_keyed(stream, table, checkpoint, keys=["user_id"]).awaitTermination()
-    return stream_users.current_users(stream_tables.read_changes(spark, table))
+    return stream_users.current_users(stream_tables.read_changes(spark, table, schema=stream.schema))
 
 
 # Feed audit and athlete profile ------------------------------------------------

@@ -31,6 +31,12 @@ FEED_SCHEMA = T.StructType(
      *RAW_RESULT_SCHEMA.fields]
 )
 FEED_COLUMNS = ["posting_id", "received_at", *RESULT_COLUMNS]
+# Rows of the leaderboard's board table (before the batch id is added).
+BOARD_SCHEMA = T.StructType(
+    [T.StructField("posting_id", T.LongType()), T.StructField("event_name", T.StringType()),
+     T.StructField("event_year", T.IntegerType()), T.StructField(ATHLETE, T.StringType()),
+     T.StructField(SPEED, T.FloatType()), T.StructField("rank_in_event", T.IntegerType())]
+)
 IDENTITY = ["event_name", "event_year", ATHLETE]
 
 

@@ -29,6 +29,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
@@ -73,13 +74,23 @@ def latest_snapshot(spark: SparkSession, path: str, upto: int | None = None) ->
     return None if row is None else (row["upto"], row["folder"])
 
 
-def read_changes(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+def read_changes(
+    spark: SparkSession, path: str, upto: int | None = None, schema: T.StructType | None = None
+) -> DataFrame:
     """Rows that determine the current table: the newest snapshot plus the batches after it.
 
     Any reader that keeps the newest version per key gives the same result on
-    these rows as on the full change history.
+    these rows as on the full change history. ``schema`` (the stream's rows,
+    without ``batch_id``) lets a table that no batch has written yet, as on a
+    first run over an empty landing folder, read as empty.
     """
-    changes = spark.read.parquet(path).withColumn(BATCH, F.col(BATCH).cast("long"))
+    try:
+        changes = spark.read.parquet(path)
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("long"))
+    changes = changes.withColumn(BATCH, F.col(BATCH).cast("long"))
     if upto is not None:
         changes = changes.filter(F.col(BATCH) <= upto)
     snapshot = latest_snapshot(spark, path, upto)
@@ -141,5 +152,7 @@ def current_version(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest_rows(changes, keys).drop(BATCH)
 
 
-def read_current(spark: SparkSession, changes_path: str, keys: Sequence[str]) -> DataFrame:
-    return current_version(read_changes(spark, changes_path), keys)
+def read_current(
+    spark: SparkSession, changes_path: str, keys: Sequence[str], schema: T.StructType | None = None
+) -> DataFrame:
+    return current_version(read_changes(spark, changes_path, schema=schema), keys)

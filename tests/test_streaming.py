@@ -137,3 +137,17 @@ def test_leaderboard_with_compaction_and_a_replayed_batch(spark, scratch_dir):
     update(last, 3)
     assert _rows(feed.current_leaderboard(stream_tables.read_changes(spark, board))) == expected
     assert _rows(feed.current_leaderboard(spark.read.parquet(board))) == expected
+
+
+def test_keyed_stream_jobs_on_a_first_run_without_files(spark, scratch_dir):
+    from pacekit import jobs
+
+    empty = os.path.join(scratch_dir, "no_tables")
+    os.makedirs(empty)
+    full = os.path.join(data_root(), "sf0.001")
+    for name in ("latest_feed_results", "stream_category_means", "stream_hourly_postings",
+                 "stream_athlete_bests", "stream_event_leaderboard", "upsert_current_users"):
+        job = getattr(jobs, name)
+        got = job(spark, empty)
+        assert got.count() == 0, name
+        assert got.dtypes == job(spark, full).dtypes, name
