@@ -46,8 +46,8 @@ class TokenIds(WordTable):
 
         self.model = Tokenizer.from_str(definition).model
 
-    def word(self, symbols: list[str]) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize("".join(symbols))]).tobytes()
+    def word(self, symbols: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of one text; a special string in it is one id."""

@@ -55,9 +55,8 @@ class TokenCounts(WordTable):
         self.ranks = {tuple(pair): i for i, pair in enumerate(self.spec["model"]["merges"])}
         self.word_end = self.spec["model"]["end_of_word_suffix"]
 
-    def word(self, symbols: list[str]) -> int:
-        symbols[-1] += self.word_end
-        return len(symbols) - merges(symbols, self.ranks)
+    def word(self, symbols: str) -> int:
+        return len(symbols) - merges([*symbols[:-1], symbols[-1] + self.word_end], self.ranks)
 
     def count(self, text: str) -> int:
         """Tokens of one text; a special string in it is one token."""

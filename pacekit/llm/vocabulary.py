@@ -14,7 +14,7 @@ import unicodedata
 import regex
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
 # White space as the vocabulary's own pattern engine sees it; Python adds U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0  -     　"
 ODD_SPACE = regex.compile("[\x1c-\x1f]")
@@ -48,9 +48,8 @@ class WordTable(dict):
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")")
         self.spaces = regex.compile(f"[{SPACE}]+")
         self.symbols = byte_symbols()
-        self.words: dict = {}
 
-    def word(self, symbols: list[str]):
+    def word(self, symbols: str):
         """Value of one word, given the symbols of its bytes."""
         raise NotImplementedError
 
@@ -59,12 +58,20 @@ class WordTable(dict):
         raise NotImplementedError
 
     def __missing__(self, run: str):
-        values = []
-        for word in self.pieces.findall(run):
-            if (value := self.words.get(word)) is None:
-                value = self.words[word] = self.word([self.symbols[b] for b in word.encode()])
-            values.append(value)
-        self[run] = value = self.total(values)
+        if run.isalpha():
+            words = [run]
+        elif run[-1:] in ".,;:!?" and run[:-1].isalpha():
+            words = [run[:-1], run[-1:]]
+        else:
+            words = self.pieces.findall(run)
+        if len(words) > 1:
+            value = self.total(map(self.__getitem__, words))
+        elif words:
+            plain = run.isascii() and run.isprintable()
+            value = self.word(run if plain else "".join([self.symbols[b] for b in words[0].encode()]))
+        else:
+            value = self.total(())
+        self[run] = value
         return value
 
     def plain(self, text: str):
@@ -77,9 +84,8 @@ class WordTable(dict):
 
     def parts(self, text: str) -> list[str]:
         """The text cut at special strings, which are the parts at odd positions."""
-        if len(self) > REMEMBERED or len(self.words) > REMEMBERED:
+        if len(self) > REMEMBERED:
             self.clear()
-            self.words.clear()
         return self.special.split(text) if "<|" in text else [text]
 
 
