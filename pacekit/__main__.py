@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m pacekit JOB TABLES_DIR [--out PATH] [--show N]
+    python -m pacekit JOB TABLES_DIR [--out PATH] [--show N] [--target FOLDER]
 
 The job reads its input tables from TABLES_DIR. With ``--out`` the full result
 is written as Parquet to PATH (which must not exist yet); otherwise the first N
-rows are printed. The Spark session comes from the environment
+rows are printed. Jobs that load new data keep their table and progress in the
+``--target`` folder, so that the next run with it goes on from there. The Spark session comes from the environment
 (``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``), so the same command runs
 locally or against a cluster master.
 """
@@ -35,10 +36,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out", help="write the full result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--target", help="folder in which a loading job keeps its table and progress between runs")
     args = parser.parse_args(argv)
+    if args.target and "target" not in inspect.signature(known[args.job]).parameters:
+        parser.error(f"{args.job} keeps nothing between runs, so it takes no --target")
 
     spark = SparkSession.builder.appName(f"pacekit-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.tables_dir)
+    result = known[args.job](spark, args.tables_dir, **({"target": args.target} if args.target else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

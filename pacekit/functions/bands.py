@@ -16,18 +16,13 @@ NEEDS_IMPROVEMENT = "Needs Improvement"
 
 
 def performance_band(diff, inner: float = 1.0, outer: float = 2.0) -> Column:
-    """Label a speed difference d from the category mean.
+    """Label a speed difference from the category mean.
 
-    d > outer: Exceptional; inner <= d <= outer: Above Average;
-    -inner <= d < inner: Average; -outer <= d < -inner: Below Average;
-    d < -outer or NULL: Needs Improvement. The first matching band wins, so the
-    shared bounds belong to the faster band.
+    The bands start at falling thresholds: more than ``outer``, then at least
+    ``inner``, -``inner`` and -``outer``. Lower or missing differences get the last label.
     """
     d = as_col(diff)
-    return (
-        F.when(d > outer, EXCEPTIONAL)
-        .when(d.between(inner, outer), ABOVE_AVERAGE)
-        .when(d.between(-inner, inner), AVERAGE)
-        .when(d.between(-outer, -inner), BELOW_AVERAGE)
-        .otherwise(NEEDS_IMPROVEMENT)
-    )
+    band = F.when(d > outer, EXCEPTIONAL)
+    for least, label in ((inner, ABOVE_AVERAGE), (-inner, AVERAGE), (-outer, BELOW_AVERAGE)):
+        band = band.when(d >= least, label)
+    return band.otherwise(NEEDS_IMPROVEMENT)

@@ -273,13 +273,14 @@ def _lines(spark, tables_dir):
     return read_table(spark, tables_dir, "result_lines")
 
 
-def _loaded_tables(spark, name: str) -> LoadedTables:
-    root = fresh_location(spark, "tables", name)
+def _loaded_tables(spark, name: str, target: str | None = None) -> LoadedTables:
+    root = target.rstrip("/") if target else fresh_location(spark, "tables", name)
     return LoadedTables(rows=f"{root}/rows", refused=f"{root}/refused", manifest=f"{root}/manifest")
 
 
-def ingest_result_files(spark, tables_dir):
-    rows, _ = ingest.load_and_read(_lines(spark, tables_dir), _loaded_tables(spark, "ingest_result_files"))
+def ingest_result_files(spark, tables_dir, target=None):
+    """Load landed files; with a ``target`` folder, add only those that no earlier run loaded there."""
+    rows, _ = ingest.load_and_read(_lines(spark, tables_dir), _loaded_tables(spark, "ingest_result_files", target))
     return rows
 
 
@@ -300,14 +301,16 @@ def read_results_inferred(spark, tables_dir):
 
 # Streaming jobs --------------------------------------------------------------
 # Each runs its stream over the files present (an available-now trigger) into
-# fresh output and checkpoint folders and returns the resulting table.
+# output and checkpoint folders and returns the resulting table. The folders are
+# fresh ones; a job that takes a ``target`` folder keeps both there, and a later run
+# with the same target goes on where the last one stopped.
 
 def _feed_stream(spark, tables_dir):
     return feed.read_feed(spark, f"{tables_dir.rstrip('/')}/result_feed*.parquet")
 
 
-def _stream_folders(spark, name: str) -> tuple[str, str]:
-    root = fresh_location(spark, "streams", name)
+def _stream_folders(spark, name: str, target: str | None = None) -> tuple[str, str]:
+    root = target.rstrip("/") if target else fresh_location(spark, "streams", name)
     return f"{root}/table", f"{root}/checkpoint"
 
 
@@ -317,15 +320,15 @@ def _run_keyed(spark, stream, name, keys):
     return stream_tables.read_current(spark, table, keys, schema=stream.schema)
 
 
-def _run_append(spark, stream, name, schema):
-    table, checkpoint = _stream_folders(spark, name)
+def _run_append(spark, stream, name, schema, target=None):
+    table, checkpoint = _stream_folders(spark, name, target)
     stream_tables.start_append(stream, table, checkpoint).awaitTermination()
     return spark.read.schema(schema).parquet(table)
 
 
-def feed_ingest(spark, tables_dir):
+def feed_ingest(spark, tables_dir, target=None):
     postings = feed.distinct_postings(_feed_stream(spark, tables_dir))
-    return _run_append(spark, postings, "feed_ingest", feed.FEED_SCHEMA)
+    return _run_append(spark, postings, "feed_ingest", feed.FEED_SCHEMA, target)
 
 
 def latest_feed_results(spark, tables_dir):
@@ -378,9 +381,9 @@ def stream_event_leaderboard(spark, tables_dir):
     return feed.current_leaderboard(stream_tables.read_changes(spark, f"{root}/board", schema=feed.BOARD_SCHEMA))
 
 
-def upsert_current_users(spark, tables_dir):
+def upsert_current_users(spark, tables_dir, target=None):
     records = stream_users.read_user_records(spark, f"{tables_dir.rstrip('/')}/user_records*.parquet")
-    table, checkpoint = _stream_folders(spark, "upsert_current_users")
+    table, checkpoint = _stream_folders(spark, "upsert_current_users", target)
     stream = stream_users.current_users_stream(records)
     stream_tables.start_keyed(stream, table, checkpoint, keys=["user_id"]).awaitTermination()
     return stream_users.current_users(stream_tables.read_changes(spark, table, schema=stream.schema))

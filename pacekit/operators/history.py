@@ -1,46 +1,23 @@
 """Per-entity histories: running counts, previous values and running means.
 
 Each entity's rows are ordered by a period (a year, NULL first) and a unique
-tie-break. One window over all rows of an entity would put a hot entity - say
-the group of results without an athlete id, or one athlete holding a third of
-all rows - into one task. Instead the rows are cut into *buckets*:
-(entity, period, sub-range of the tie-break), where sub-ranges split the
-tie-break's value range into ``split`` equal parts. Buckets follow each other in
-the row order, so
-
-* a per-bucket summary (map-side partially aggregated) and a window over the
-  buckets of an entity (at most periods x ``split`` rows, however many rows
-  the entity has) carry counts and last values across buckets, and a RANGE
-  frame over the period gives the running mean per period;
-* a row window partitioned by bucket handles the order inside a bucket.
-
-The two are attached NULL-safely, so NULL entities and NULL periods are groups
-of their own. The results equal the plain window definitions exactly, for any
-``split``.
+tie-break. Ordinary entities take one window, so one shuffle. Entities with more
+rows than ``pacekit.hotGroupRows`` - say the group of results without an athlete
+id - would put too many rows into one task. Their rows are range-partitioned by
+entity, period and tie-break into ranges of about equal row count. A window orders
+each range by itself, and a summary of the ranges carries counts and last values
+from one to the next. Both ways give equal results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekit.operators.lookup import attach
-from pacekit.operators.subrange import with_sub_range
-
-DEFAULT_SPLIT = 4096
-_SUB = "__sub"
+from pacekit.operators.lookup import attach, stage
+from pacekit.operators.ranking import hot_groups, split_hot
 
-
-def _bucket_summary(df: DataFrame, entity: list[str], period: str, tiebreak: str,
-                    last: str | None, counted: str | None, averaged=None) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    if counted is not None:
-        aggs.append(F.count(counted).alias("__counted"))
-    if last is not None:
-        aggs.append(F.max(F.struct(F.col(tiebreak).alias("t"), F.col(last).alias("v"))).alias("__last"))
-    if averaged is not None:
-        aggs += [F.sum(averaged.cast("double")).alias("__sum"), F.count(averaged).alias("__cnt")]
-    return df.groupBy(*entity, period, _SUB).agg(*aggs)
+_RANGE = "__range"
 
 
 def history(
@@ -54,76 +31,79 @@ def history(
     previous: str | None = None,
     change: str | None = None,
     running_mean: str | None = None,
-    lookup_only: bool = False,
-    mean_value=None,
-    split: int = DEFAULT_SPLIT,
+    mean_value: Column | None = None,
 ) -> DataFrame:
     """Add history columns to every row of ``df``.
 
-    Rows of one ``entity`` (a column, or a list of columns matched NULL-safely)
-    are ordered by ``period`` ascending with NULL first,
-    then by the unique ``tiebreak`` ascending.
+    Rows of one ``entity`` (a column, or a list of columns; NULL is an entity of
+    its own) are ordered by ``period`` ascending with NULL first, then by the
+    unique ``tiebreak`` ascending.
 
     * ``running_count``: rows so far (this one included) whose ``counted`` is non-NULL.
     * ``previous``: ``value`` of the row just before (NULL on the first row).
     * ``change``: ``value`` - ``previous``.
     * ``running_mean``: mean of non-NULL ``value`` over rows whose period is at
       most this row's; rows of one period share it, and a NULL period sees only
-      NULL-period rows. ``mean_value`` (a Column) replaces ``value`` here, e.g.
-      to average only some rows by masking the others with NULL.
-
-    With ``lookup_only`` (running mean alone) the per-(entity, period) lookup
-    is returned instead of being attached.
+      NULL-period rows. ``mean_value`` replaces ``value`` here, e.g. to average
+      only some rows by masking the others with NULL.
     """
     entity = [entity] if isinstance(entity, str) else list(entity)
-    need_rows = running_count is not None or previous is not None or change is not None
-    if lookup_only and need_rows:
-        raise ValueError("lookup_only supports the running mean alone")
-    rows = with_sub_range(df, tiebreak, split if need_rows else 1, _SUB)
-    averaged = None
-    if running_mean:
-        averaged = F.col(value) if mean_value is None else mean_value
-    summary = _bucket_summary(rows, entity, period, tiebreak, value if (previous or change) else None,
-                              counted if running_count else None, averaged)
-
-    by_bucket = Window.partitionBy(*entity).orderBy(F.col(period).asc_nulls_first(), F.col(_SUB).asc())
-    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    by_period = Window.partitionBy(*entity).orderBy(F.col(period).asc_nulls_first()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cols = [*entity, period, _SUB]
-    if running_count:
-        cols.append(F.coalesce(F.sum("__counted").over(before), F.lit(0)).alias("__counted_before"))
-    if previous or change:
-        cols.append(F.lag(F.col("__last.v")).over(by_bucket).alias("__prev_bucket_last"))
-    if running_mean:
-        cum_cnt = F.sum("__cnt").over(by_period)
-        cols.append(F.when(cum_cnt > 0, F.sum("__sum").over(by_period) / cum_cnt).alias(running_mean))
-    buckets = summary.select(*cols)
-    if lookup_only:
-        return buckets.select(*entity, period, running_mean)
-
-    out = rows
-    if need_rows:
-        inside = Window.partitionBy(*entity, period, _SUB).orderBy(F.col(tiebreak).asc())
+    averaged = F.col(value) if mean_value is None and value else mean_value
+    before = previous or ("__previous" if change else None)
+    order = [F.col(period).asc_nulls_first(), F.col(tiebreak).asc()]
+
+    def finished(rows: DataFrame) -> DataFrame:
+        if change:
+            rows = rows.withColumn(change, F.col(value) - F.col(before))
+        return rows.drop("__previous")
+
+    def plain(rows: DataFrame) -> DataFrame:
+        by_row = Window.partitionBy(*entity).orderBy(*order)
+        new = {}
+        if running_count:
+            new[running_count] = F.count(counted).over(by_row.rowsBetween(Window.unboundedPreceding, 0))
+        if before:
+            new[before] = F.lag(value).over(by_row)
+        if running_mean:
+            by_period = Window.partitionBy(*entity).orderBy(order[0])
+            new[running_mean] = F.avg(averaged).over(by_period.rangeBetween(Window.unboundedPreceding, 0))
+        return finished(rows.withColumns(new))
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = stage(rows.repartitionByRange(ranges, *[F.col(e) for e in entity], *order)
+                     .withColumn(_RANGE, F.spark_partition_id()), "history_ranges")
+        if running_mean:
+            sums = rows.groupBy(*entity, period).agg(F.sum(averaged.cast("double")).alias("s"), F.count(averaged).alias("n"))
+            so_far = Window.partitionBy(*entity).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, 0)
+            n = F.sum("n").over(so_far)
+            means = sums.select(*entity, period, F.when(n > 0, F.sum("s").over(so_far) / n).alias(running_mean))
+            rows = attach(rows, means, [*entity, period], null_safe=True)
+        if not (running_count or before):
+            return rows.drop(_RANGE)
+        position = F.struct(F.col(period), F.col(tiebreak))
+        parts = rows.groupBy(*entity, _RANGE).agg(
+            F.count(counted if counted else F.lit(None)).alias("n"),
+            F.max(F.struct(position.alias("at"), F.col(value or tiebreak).alias("v"))).alias("last"))
+        by_range = Window.partitionBy(*entity).orderBy(_RANGE)
+        parts = parts.select(
+            *entity, _RANGE, F.lag("last.v").over(by_range).alias("__last_before"),
+            F.coalesce(F.sum("n").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__n_before"))
+        inside = Window.partitionBy(*entity, _RANGE).orderBy(*order)
+        new = {}
+        if running_count:
+            new["__n"] = F.count(counted).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+        if before:
+            new |= {"__first": F.row_number().over(inside) == 1, "__lag": F.lag(value).over(inside)}
+        rows = attach(rows.withColumns(new), parts, [*entity, _RANGE], null_safe=True)
         if running_count:
-            out = out.withColumn(
-                "__counted_within",
-                F.count(counted).over(inside.rowsBetween(Window.unboundedPreceding, 0)),
-            )
-        if previous or change:
-            out = out.withColumns(
-                {"__first": F.row_number().over(inside) == 1, "__lag": F.lag(value).over(inside)}
-            )
-    out = attach(out, buckets, [*entity, period, _SUB], how="inner", null_safe=True)
-    new = {}
-    if running_count:
-        new[running_count] = (F.col("__counted_before") + F.col("__counted_within")).cast("long")
-    if previous or change:
-        prev = F.when(F.col("__first"), F.col("__prev_bucket_last")).otherwise(F.col("__lag"))
-        new[previous or "__previous"] = prev
-    out = out.withColumns(new) if new else out
-    if change:
-        out = out.withColumn(change, F.col(value) - F.col(previous or "__previous"))
-    return out.drop(_SUB, "__counted_before", "__counted_within", "__prev_bucket_last",
-                    "__first", "__lag", "__previous")
+            rows = rows.withColumn(running_count, F.col("__n_before") + F.col("__n"))
+        if before:
+            rows = rows.withColumn(before, F.when(F.col("__first"), F.col("__last_before")).otherwise(F.col("__lag")))
+        return finished(rows.drop(_RANGE, "__n", "__first", "__lag", "__last_before", "__n_before"))
+
+    hot = hot_groups(df, entity)
+    if hot is None:
+        return plain(df)
+    ordinary, busy = split_hot(df, entity, hot)
+    return plain(ordinary).unionByName(in_ranges(busy))

@@ -68,11 +68,7 @@ FROM t JOIN m USING (athlete_age_category, athlete_gender)
 
 # Reference SQL (DuckDB): performance band of every result with a category.
 PERFORMANCE_BANDS_SQL = f"""
-SELECT *, CASE WHEN speed_diff_from_avg > 2 THEN 'Exceptional'
-               WHEN speed_diff_from_avg BETWEEN 1 AND 2 THEN 'Above Average'
-               WHEN speed_diff_from_avg BETWEEN -1 AND 1 THEN 'Average'
-               WHEN speed_diff_from_avg BETWEEN -2 AND -1 THEN 'Below Average'
-               ELSE 'Needs Improvement' END AS performance_category
+SELECT *, {sql_parts.band("speed_diff_from_avg")} AS performance_category
 FROM ({SPEED_DIFF_FROM_CATEGORY_SQL})
 """
 

@@ -16,7 +16,8 @@ from pacekit.schema import ATHLETE, CATEGORY, EDITION, RESULT_COLUMNS, SPEED
 
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5% error
 # bound lies five standard errors out.
-DISTINCT_RSD = 0.01
+# A sketch of 2**14 registers errs by about 0.6% (one standard deviation).
+SKETCH_BITS = 14
 # Rank accuracy of the quantile summary: errors stay within n / 10000 positions.
 QUANTILE_ACCURACY = 10000
 
@@ -45,14 +46,19 @@ def sampled_results(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> D
     return bernoulli_sample(raw.select("result_id", *RESULT_COLUMNS), fraction, seed)
 
 
+def _distinct(column: str):
+    """Estimated number of distinct non-NULL values, exact to the unit in small groups."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS)))
+
+
 def approx_distinct_athletes_by_country(raw: DataFrame) -> DataFrame:
     return raw.groupBy("athlete_country").agg(
-        F.approx_count_distinct(ATHLETE, DISTINCT_RSD).alias("num_athletes")
+        _distinct(ATHLETE).alias("num_athletes")
     )
 
 
 def approx_distinct_athletes_per_event(raw: DataFrame) -> DataFrame:
-    return raw.groupBy("event_name").agg(F.approx_count_distinct(ATHLETE, DISTINCT_RSD).alias("athletes"))
+    return raw.groupBy("event_name").agg(_distinct(ATHLETE).alias("athletes"))
 
 
 def approx_speed_quantiles_by_category(raw: DataFrame) -> DataFrame:

@@ -54,14 +54,20 @@ def year_column(year) -> str:
     return "y_null" if year is None else f"y{year}"
 
 
-def pivot_mean(typed: DataFrame, entity: str, period: str, value: str, periods: Sequence) -> DataFrame:
-    """Mean of ``value`` per entity, one column per listed period.
+def periods_of(df: DataFrame, period: str) -> list:
+    """The distinct periods of ``df`` in order, NULL first; for periods that are few, such as years."""
+    found = [r[0] for r in df.select(period).distinct().collect()]
+    return sorted(found, key=lambda p: (p is not None, p or 0))
 
-    Periods are given, so the schema does not depend on the data and Spark does
-    not run an extra job to discover them. Rows of other periods feed no column,
-    but their entity still gets a row (of NULLs).
+
+def pivot_mean(typed: DataFrame, entity: str, period: str, value: str, periods: Sequence | None = None) -> DataFrame:
+    """Mean of ``value`` per entity, one column per period.
+
+    With ``periods`` given, the schema does not depend on the data: rows of other
+    periods feed no column, but their entity still gets a row (of NULLs). Without,
+    every period found in the data gets a column.
     """
-    periods = list(periods)
+    periods = periods_of(typed, period) if periods is None else list(periods)
     wide = typed.groupBy(entity).pivot(period, periods).agg(F.avg(value))
     names = ["null" if p is None else str(p) for p in periods]
     return wide.select(entity, *[F.col(n).alias(year_column(p)) for n, p in zip(names, periods)])

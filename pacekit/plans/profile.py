@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from pacekit.functions import iso_date_year, performance_band
 from pacekit.operators.history import history
-from pacekit.operators.lookup import attach
+from pacekit.operators.lookup import attach, stage
 from pacekit.operators.ranking import percent_rank_lookup, top_k_with_ties
-from pacekit.plans.history import DEFAULT_YEARS, pivot_mean, year_column
+from pacekit.plans.history import DEFAULT_YEARS, periods_of, pivot_mean, year_column
 from pacekit.plans import sql_parts
 from pacekit.plans.results import TYPED_RESULTS_SQL, category_means, edition_ranks, typed_results
 from pacekit.schema import ATHLETE, CATEGORY, EDITION, SPEED
@@ -55,21 +55,22 @@ def _not_null(*cols):
 
 def athlete_profile(
     raw: DataFrame,
-    years: Sequence[int] = DEFAULT_YEARS,
+    years: Sequence[int] | None = None,
     year_from_dates: bool = False,
     report_only: bool = False,
 ) -> DataFrame:
     """The full profile (or only its eight report columns with ``report_only``).
 
+    The yearly means have one column for each of ``years``, by default for every
+    year found in the data.
     ``year_from_dates`` takes the event year from ISO date text first (other
     date texts then give a NULL year); by default the stored year is kept.
 
-    Every lookup is computed from the typed rows of its step (never from rows
-    that already carry other lookups), so each is one narrow scan and one
-    aggregation. The rows themselves are scanned once more, ordered once for
-    the history, and enriched by size-checked joins.
+    The text is parsed once, into a written table. Every lookup is one narrow
+    scan of it and one aggregation; the rows are ordered once for the history
+    and enriched by size-checked joins.
     """
-    typed = typed_results(raw)
+    typed = stage(typed_results(raw), "typed_results")
     if year_from_dates:
         typed = typed.withColumn("event_year", iso_date_year("event_dates")).withColumn(
             "athlete_age_at_event", (F.col("event_year") - F.col("athlete_birth_year")).cast("int")
@@ -109,6 +110,7 @@ def athlete_profile(
         F.sort_array(F.collect_list("event_name")).alias("top_events"),
     )
     distances = rows4.groupBy(ATHLETE).agg(F.count_distinct("event_distance").alias("num_different_distances"))
+    years = periods_of(typed, "event_year") if years is None else years
     wide = pivot_mean(rows4, ATHLETE, "event_year", SPEED, years)
     countries = rows2.groupBy("athlete_country").agg(
         F.count_distinct(ATHLETE).alias("num_athletes"),
@@ -179,11 +181,7 @@ SELECT s4.athlete_id, s4.athlete_country, s4.athlete_age_category, s4.athlete_ge
        s4.speed_diff_from_avg, p.top_3_finishes, p.top_events, s4.cumulative_events, s4.prev_speed,
        s4.athlete_avg_speed - s4.prev_speed AS speed_improvement,
        c.num_athletes, c.country_avg_speed, c.country_speed_stddev,
-       CASE WHEN s4.speed_diff_from_avg > 2 THEN 'Exceptional'
-            WHEN s4.speed_diff_from_avg BETWEEN 1 AND 2 THEN 'Above Average'
-            WHEN s4.speed_diff_from_avg BETWEEN -1 AND 1 THEN 'Average'
-            WHEN s4.speed_diff_from_avg BETWEEN -2 AND -1 THEN 'Below Average'
-            ELSE 'Needs Improvement' END AS performance_category,
+       {sql_parts.band("s4.speed_diff_from_avg")} AS performance_category,
        s4.speed_ema, d.num_different_distances, s4.speed_percentile, {_YEAR_COLS}
 FROM s4 LEFT JOIN p ON s4.athlete_id = p.athlete_id
 JOIN c ON s4.athlete_country = c.athlete_country

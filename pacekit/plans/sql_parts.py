@@ -28,3 +28,10 @@ EDITION_RANK = (
     "CAST(rank() OVER (PARTITION BY event_name, event_year "
     "ORDER BY athlete_avg_speed DESC NULLS LAST) AS INTEGER)"
 )
+
+
+def band(diff: str) -> str:
+    """Performance band of a difference from the category mean."""
+    starts = {">= 1": "Above Average", ">= -1": "Average", ">= -2": "Below Average"}
+    cases = "".join(f" WHEN {diff} {start} THEN '{label}'" for start, label in starts.items())
+    return f"CASE WHEN {diff} > 2 THEN 'Exceptional'{cases} ELSE 'Needs Improvement' END"

@@ -40,9 +40,8 @@ def latest_user_records(users: DataFrame) -> DataFrame:
 def user_recency_numbers(users: DataFrame) -> DataFrame:
     """Number each user's records 1, 2, ... from newest to oldest.
 
-    The numbering is a running count in newest-first order. It runs through the
-    two-level history operator, so a user with very many versions (or the group
-    of NULL user ids) is split by date instead of being sorted in one task.
+    The numbering is a running count in newest-first order, by the history
+    operator, which splits users with very many versions (or the NULL user ids).
     """
     days = F.datediff(F.col("created_date"), F.lit("1970-01-01").cast("date"))
     keyed = users.select(

@@ -39,7 +39,9 @@ def committed_files(spark: SparkSession, tables: LoadedTables) -> DataFrame | No
     """The manifest of committed files, or None before the first commit."""
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(tables.manifest)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

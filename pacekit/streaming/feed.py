@@ -95,7 +95,7 @@ def hourly_postings_stream(postings: DataFrame) -> DataFrame:
 
 
 def daily_country_postings_stream(postings: DataFrame) -> DataFrame:
-    day = F.to_date(F.col("received_at"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))  # in UTC
     return postings.groupBy(day.alias("day"), "athlete_country").agg(F.count(F.lit(1)).alias("postings"))
 
 
@@ -266,7 +266,7 @@ def feed_corrections(feed_table: DataFrame) -> DataFrame:
     event_year, athlete_id; NULL names and years match) postings are ordered by
     received_at, then posting_id; each posting with a successor gets one row.
     Every posting is paired with the one before it through the history
-    operator, which never orders a whole identity in one task.
+    operator, which splits identities with very many postings.
     """
     postings = feed_table.dropDuplicates(["posting_id"]).filter(F.col(ATHLETE).isNotNull()).select(
         *IDENTITY, "posting_id", "received_at",

@@ -8,6 +8,7 @@ import pytest
 
 from pacekit import jobs
 from pacekit.plans import categories, explore, history, ingest, podiums, profile, quality, results, summaries, users
+from pacekit.sources.tables import read_table
 from pacekit.streaming import feed
 from pacekit.streaming import users as stream_users
 from tests.compare import assert_same_rows, duck
@@ -75,7 +76,8 @@ CASES = {
     "stream_event_leaderboard": (jobs.stream_event_leaderboard, feed.STREAM_EVENT_LEADERBOARD_SQL),
     "upsert_current_users": (jobs.upsert_current_users, stream_users.UPSERT_CURRENT_USERS_SQL),
     "feed_corrections": (jobs.feed_corrections, feed.FEED_CORRECTIONS_SQL),
-    "athlete_profile": (jobs.athlete_profile, profile.ATHLETE_PROFILE_SQL),
+    "athlete_profile": (lambda spark, path: profile.athlete_profile(
+        read_table(spark, path, "race_results"), history.DEFAULT_YEARS), profile.ATHLETE_PROFILE_SQL),
     "athlete_profile_report": (jobs.athlete_profile_report, profile.ATHLETE_PROFILE_REPORT_SQL),
     "age_graded_speed": (jobs.age_graded_speed, summaries.AGE_GRADED_SPEED_SQL),
 }
@@ -99,6 +101,7 @@ def test_job_matches_reference_sql(spark, folder, name):
 HOT_PATH_CASES = [
     "ranked_results", "event_ranks", "event_podiums", "podium_summary", "most_podiums",
     "country_podium_counts", "speed_percentile", "athlete_profile_report", "ranked_results_from_files",
+    "athlete_history", "feed_corrections", "user_recency_numbers",
 ]
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from pacekit.functions import (
     age_at_event,
@@ -61,4 +60,3 @@ def test_functions_stay_in_jvm(spark):
     df = _one_column(spark, ["8.5"], "string").select(speed_from_text("v"), distance_km("v"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
-    assert F is not None

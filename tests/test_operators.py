@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -95,15 +96,28 @@ def test_attach_broadcast_equals_shuffle(spark):
     assert "BroadcastHashJoin" in plan
 
 
-def test_history_independent_of_split(spark):
-    rows = [(i, f"a{i % 3}" if i % 7 else None, 2000 + (i * 13) % 5 if i % 11 else None,
-             float((i * 29) % 17) if i % 4 else None, "n" if i % 6 else None) for i in range(300)]
-    df = spark.createDataFrame(rows, "id long, who string, year int, v float, name string")
-    outs = []
-    for split in (1, 3, 4096):
+def _history_rows(spark, case):
+    if case == "mixed":
+        rows = [(i, f"a{i % 3}" if i % 7 else None, 2000 + (i * 13) % 5 if i % 11 else None,
+                 float((i * 29) % 17) if i % 4 else None, "n" if i % 6 else None) for i in range(300)]
+    elif case == "one hot athlete with a far-off id":
+        rows = [(i if i else 10**15, "a" if i % 10 else "b", 2000 + i % 4, float(i % 9), "n") for i in range(300)]
+    else:
+        rows = [(i, "a", i * 7 % 1000, float(i % 9), "n") for i in range(300)]
+    return spark.createDataFrame(rows, "id long, who string, year int, v float, name string")
+
+
+@pytest.mark.parametrize("hot_rows", ["1000000", "90", "5"])
+@pytest.mark.parametrize("case", ["mixed", "one hot athlete with a far-off id", "a period on every row"])
+def test_history_of_hot_and_ordinary_groups(spark, case, hot_rows):
+    df = _history_rows(spark, case)
+    spark.conf.set("pacekit.hotGroupRows", hot_rows)
+    try:
         out = history(df, "who", "year", "id", value="v", counted="name", running_count="n",
-                      previous="prev", change="delta", running_mean="mean", split=split)
-        outs.append(_by_id(out, "id", "n", "prev", "delta", "mean"))
+                      previous="prev", change="delta", running_mean="mean")
+        got = _by_id(out, "id", "n", "prev", "delta", "mean")
+    finally:
+        spark.conf.unset("pacekit.hotGroupRows")
     w = Window.partitionBy("who").orderBy(F.col("year").asc_nulls_first(), "id")
     plain = df.select(
         "id",
@@ -113,7 +127,7 @@ def test_history_independent_of_split(spark):
         F.avg("v").over(Window.partitionBy("who").orderBy(F.col("year").asc_nulls_first())).alias("mean"),
     )
     expected = _by_id(plain, "id", "n", "prev", "delta", "mean")
-    assert outs[0] == expected and outs[1] == expected and outs[2] == expected
+    assert got == expected
 
 
 def test_hot_and_ordinary_groups_rank_alike(spark):

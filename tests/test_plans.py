@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
-from pacekit.plans import history, podiums, profile, results, summaries
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from pacekit.plans import ability, explore, history, podiums, prediction, profile, results, summaries
 from pacekit.schema import RAW_RESULT_SCHEMA
+from pacekit.sources.tables import read_table
+from pacekit.streaming import feed
+from tests.conftest import data_root
 
 DEFAULTS = {
     "event_year": 2019, "event_dates": "2019-06-15", "event_name": "Test Run (GER)", "event_distance": "50km",
@@ -83,3 +91,43 @@ def test_pivot_with_null_period(spark):
     wide = history.pivot_mean(typed, "athlete_id", "event_year", "athlete_avg_speed", [None, 2019, 2020])
     assert wide.columns == ["athlete_id", "y_null", "y2019", "y2020"]
     assert tuple(wide.collect()[0]) == ("1", 7.0, 9.0, None)
+
+
+def test_ability_fit_that_does_not_settle_is_an_error(spark):
+    raw = read_table(spark, os.path.join(data_root(), "sf0.001"), "race_results")
+    with pytest.raises(RuntimeError, match="still move"):
+        ability.fit_ability(raw, max_rounds=1)
+
+
+def test_profile_has_a_column_for_every_year_in_the_data(spark):
+    raw = read_table(spark, os.path.join(data_root(), "sf0.001"), "race_results").withColumn(
+        "event_year", F.when(F.col("event_year") == 2024, 2031).otherwise(F.col("event_year")))
+    columns = profile.athlete_profile(raw).columns
+    assert "y2031" in columns and "y2024" not in columns
+
+
+def test_days_are_utc_in_any_session_time_zone(spark):
+    rows = spark.sql("SELECT timestamp_seconds(1704067199 + n) AS received_at, 'GER' AS athlete_country FROM range(2) t(n)")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        days = {str(r["day"]) for r in feed.daily_country_postings_stream(rows).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == {"2023-12-31", "2024-01-01"}
+
+
+def test_estimates_are_close_in_thousands_of_small_groups(spark):
+    raw = spark.range(50_000).select(F.concat(F.lit("Race "), F.floor(F.col("id") / 10)).alias("event_name"),
+                                     F.concat(F.lit("GE"), F.floor(F.col("id") / 10)).alias("athlete_country"),
+                                     F.col("id").cast("string").alias("athlete_id"))
+    assert explore.approx_distinct_athletes_per_event(raw).where("athletes <> 10").count() == 0
+    assert explore.approx_distinct_athletes_by_country(raw).where("num_athletes <> 10").count() == 0
+
+
+def test_equal_results_are_on_one_side_of_the_split(spark):
+    raw = read_table(spark, os.path.join(data_root(), "sf0.001"), "race_results")
+    twice = raw.union(raw.withColumn("result_id", F.col("result_id") + 10**9))
+    sides = prediction.features(twice).groupBy(F.pmod("result_id", F.lit(10**9)).alias("id")).agg(
+        F.count_distinct("held_out").alias("sides"), F.count(F.lit(1)).alias("rows"))
+    assert sides.where("sides <> 1 OR rows <> 2").count() == 0
