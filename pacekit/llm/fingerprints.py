@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pacekit.llm.shingles import PLACE, mix, word_hashes
+from pacekit.llm.texts import text_runs
 
 RUN = 3
 PLACES = 128
@@ -91,7 +92,7 @@ def fingerprint(text: ColumnOrName) -> Column:
     @F.pandas_udf(T.StringType())
     def of(column: pd.Series) -> pd.Series:
         texts = column.fillna("").tolist()
-        return pd.Series([x for i in range(0, len(texts), 500) for x in fingerprints(texts[i : i + 500])], dtype=object)
+        return pd.Series([x for a, b in text_runs(texts) for x in fingerprints(texts[a:b])], dtype=object)
 
     return of(text)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekit.llm.shingles import word_hashes
-from pacekit.llm.texts import map_texts
+from pacekit.llm.texts import map_texts, text_runs
 from pacekit.sources.tables import read_table
 
 #: The bound on the labelled documents that a model is fitted to; those with the smallest hash of their key are used.
@@ -173,7 +173,8 @@ def fit_quality(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
         return lines
 
-    found = map_texts(rows, "key", "text", "features array<float>, length array<float>", start).orderBy("key").toPandas()
+    found = map_texts(rows, "key", "text", "features array<float>, length array<float>", start).toPandas()
+    found = found.iloc[sorted(range(len(found)), key=lambda i: found["key"].iloc[i]["key"])]
     if found.empty:
         raise ValueError("no labelled documents to learn from")
     length = [np.array(x) for x in found["length"]]
@@ -196,7 +197,9 @@ def good_documents(df: DataFrame, model: LineModel, text: str = "text", least: f
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(texts.fillna("").tolist()), dtype=float)
+        whole = texts.fillna("").tolist()
+        parts = [model.scores(whole[start:end]) for start, end in text_runs(whole)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
     return df.where(score(F.col(text)) >= least)
 

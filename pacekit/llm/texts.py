@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_CHARS = 4_000_000
+# Small enough that the arrays made for a run of texts are reused by the next one.
+MAX_CHARS = 1_000_000
 
 
 def text_columns(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -17,17 +18,23 @@ def text_columns(df: DataFrame, key: str, text: str) -> DataFrame:
     return df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
 
-def slices(batch: pa.RecordBatch, max_chars: int = MAX_CHARS) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Cut a batch into runs of rows of about ``max_chars`` characters; a text is never cut."""
-    texts = batch.column("text").to_pylist()
+def text_runs(texts: list[str], max_chars: int = MAX_CHARS) -> Iterator[tuple[int, int]]:
+    """Cut a list of texts into runs (start, end) of about ``max_chars`` characters; a text is never cut."""
     start = size = 0
     for i, text in enumerate(texts):
         if size and size + len(text) > max_chars:
-            yield batch.column("key").slice(start, i - start), texts[start:i]
+            yield start, i
             start, size = i, 0
         size += len(text)
     if start < len(texts):
-        yield batch.column("key").slice(start), texts[start:]
+        yield start, len(texts)
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Keys and texts of a batch, in runs of bounded size."""
+    texts = batch.column("text").to_pylist()
+    for start, end in text_runs(texts):
+        yield batch.column("key").slice(start, end - start), texts[start:end]
 
 
 def map_texts(df: DataFrame, key: str, text: str, columns: str,
