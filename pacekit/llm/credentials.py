@@ -43,7 +43,7 @@ SENSITIVE = {
     "auth key": 1.0, "signing key": 1.0, "encryption key": 1.0, "connection string": 0.8,
 }
 #: Words in literals that stand for a value instead of being one.
-PLACEHOLDER = re.compile(r"example|change.?me|placeholder|your[_-]|xxx|\*\*\*|<.*>|\$\{|\{\{|^(true|false|null|none|nil)$", re.I)
+PLACEHOLDER = re.compile(r"example|change.?me|placeholder|your[_-]|xxx|\*\*\*|<.*>|^\[.*\]$|\$\{|\{\{|^(true|false|null|none|nil)$", re.I)
 THRESHOLD = 0.5
 
 

@@ -32,7 +32,7 @@ CAPACITY = 4096
 END_OF_TEXT = 2
 SQUARE = 4096
 TRIES = 8
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 2_000_000
 
 
 class TokenIds(WordTable):
