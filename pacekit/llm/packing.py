@@ -33,6 +33,7 @@ END_OF_TEXT = 2
 SQUARE = 4096
 TRIES = 8
 BLOCK_TOKENS = 2_000_000
+PIECES_AT_ONCE = 2000
 
 
 class TokenIds(WordTable):
@@ -123,8 +124,8 @@ def pack(df: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text"
     def packed(keys: list[pa.Array], ids: list[bytes], first: int) -> Iterator[pa.RecordBatch]:
         key_column = pa.concat_arrays(keys)
         pieces = assign([len(x) // 4 for x in ids], capacity)
-        for i in range(0, len(pieces), 10_000):
-            doc, start, length, sequence, offset = (list(x) for x in zip(*pieces[i : i + 10_000]))
+        for i in range(0, len(pieces), PIECES_AT_ONCE):
+            doc, start, length, sequence, offset = (list(x) for x in zip(*pieces[i : i + PIECES_AT_ONCE]))
             cut = [ids[d][4 * a : 4 * (a + n)] for d, a, n in zip(doc, start, length)]
             yield pa.RecordBatch.from_arrays([
                 key_column.take(pa.array(doc)), pa.array(start), pa.array(length),

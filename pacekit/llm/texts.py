@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,23 +19,28 @@ def text_columns(df: DataFrame, key: str, text: str) -> DataFrame:
     return df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
 
-def text_runs(texts: list[str], max_chars: int = MAX_CHARS) -> Iterator[tuple[int, int]]:
-    """Cut a list of texts into runs (start, end) of about ``max_chars`` characters; a text is never cut."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > max_chars:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+def _runs(lengths: Iterable[int]) -> Iterator[tuple[int, int]]:
+    start = end = size = 0
+    for length in lengths:
+        if size and size + length > MAX_CHARS:
+            yield start, end
+            start, size = end, 0
+        size += length
+        end += 1
+    if start < end:
+        yield start, end
+
+
+def text_runs(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Cut a list of texts into runs (start, end) of about MAX_CHARS characters; a text is never cut."""
+    return _runs(map(len, texts))
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
     """Keys and texts of a batch, in runs of bounded size."""
-    texts = batch.column("text").to_pylist()
-    for start, end in text_runs(texts):
-        yield batch.column("key").slice(start, end - start), texts[start:end]
+    keys, texts = batch.column("key"), batch.column("text")
+    for start, end in _runs(pc.utf8_length(texts).to_pylist()):
+        yield keys.slice(start, end - start), texts.slice(start, end - start).to_pylist()
 
 
 def map_texts(df: DataFrame, key: str, text: str, columns: str,

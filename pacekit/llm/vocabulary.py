@@ -14,7 +14,7 @@ import unicodedata
 import regex
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 # White space as the vocabulary's own pattern engine sees it; Python adds U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0  -     　"
 ODD_SPACE = regex.compile("[\x1c-\x1f]")
