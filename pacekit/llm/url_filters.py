@@ -21,13 +21,18 @@ from pacekit.settings import broadcast_max_rows
 ADDRESS = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#\s]+)(?::\d*)?([^?#\s]*)"
 
 
-def rules_for(url: Column) -> Column:
-    """All rules that an address can fall under: its domains, and its host with each leading part of its path."""
+def rules_for(url: Column, labels: int, parts: int) -> Column:
+    """Rules that an address can fall under: its domains, and its host with each leading part of its path.
+
+    ``labels`` and ``parts`` are the most that any rule has of each, so an address
+    of any length gives no more candidates than could match.
+    """
     host = F.lower(F.regexp_extract(url, ADDRESS, 1))
-    labels, parts = F.split(host, r"\."), F.split(F.regexp_extract(url, ADDRESS, 2), "/")
-    domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    paths = F.transform(F.slice(parts, 2, F.size(parts)), lambda _, i: F.concat(
-        host, F.lit("/"), F.array_join(F.slice(parts, F.lit(2), i), "/"), F.when(i > 0, "/").otherwise("")))
+    names, path = F.split(host, r"\."), F.split(F.regexp_extract(url, ADDRESS, 2), "/")
+    last = F.slice(names, -F.least(F.size(names), F.lit(labels)), labels)
+    domains = F.transform(last, lambda _, i: F.array_join(F.slice(last, i + 1, F.size(last)), "."))
+    paths = F.transform(F.slice(path, 2, parts), lambda _, i: F.concat(
+        host, F.lit("/"), F.array_join(F.slice(path, F.lit(2), i), "/"), F.when(i > 0, "/").otherwise("")))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths))).otherwise(F.array().cast("array<string>"))
 
 
@@ -48,11 +53,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
     """Add ``verdict`` (``block``, ``allow`` or null), ``rule`` and ``listed_since`` to every capture.
 
     Repeated captures are judged once and kept. A capture without a readable
-    address or a time has no verdict. ``captures`` must not have these three columns.
+    address or a time has no verdict. Columns of these names that ``captures``
+    already has are replaced.
     """
+    captures = captures.drop(*{"verdict", "rule", "listed_since"} - {url, fetched_at})
     valid, number = materialize_counted(intervals(entries), "intervals")
     asked = captures.select(F.col(url).alias("url"), F.col(fetched_at).alias("at")).distinct()
-    asked = asked.select("url", "at", F.explode(rules_for(F.col("url"))).alias("rule"))
+    labels, parts = valid.agg(F.max(F.size(F.split("rule", r"\."))), F.max(F.size(F.split("rule", "/")))).first()
+    asked = asked.select("url", "at", F.explode(rules_for(F.col("url"), labels or 1, parts or 1)).alias("rule"))
     small = number <= broadcast_max_rows(captures.sparkSession)
     active = asked.join(F.broadcast(valid) if small else valid, "rule").where(
         (F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
