@@ -24,10 +24,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekit.operators.lookup import attach, materialize_counted, sized_for_broadcast
+from pacekit.operators.lookup import attach, materialize_counted, sized_for_broadcast, stage
 from pacekit.operators.subrange import with_sub_range
 from pacekit.settings import hot_group_rows
 
@@ -172,3 +172,21 @@ def top_k_with_ties(df: DataFrame, keys: Sequence[str], value: str, k: int = 3,
     """
     w = Window.partitionBy(*keys).orderBy(F.col(value).desc_nulls_last())
     return _ranked(df, keys, out, F.rank().over(w), lambda busy: rank_lookup(busy, keys, value, out), k=k)
+
+
+def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "position") -> DataFrame:
+    """Add ``out`` = 1, 2, 3 ... within ``keys`` (NULL is a group) by ``order``, which must leave no ties.
+
+    For few and large groups. The rows are sorted by key and order into ranges,
+    each numbered by itself; counts per group and range say where a range starts.
+    So no task orders more than one range, however large a group is.
+    """
+    keys = list(keys)
+    ranged = stage(df.repartitionByRange(*keys, *order).withColumn("__range", F.spark_partition_id()), "ranges")
+    earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(*keys, "__range").agg(F.count(F.lit(1)).alias("__n")).select(
+        *keys, "__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    inside = F.row_number().over(Window.partitionBy(*keys, "__range").orderBy(*order))
+    placed = attach(ranged.withColumn("__inside", inside), starts, [*keys, "__range"], null_safe=True)
+    return placed.withColumn(out, (F.col("__before") + F.col("__inside")).cast("int")).drop(
+        "__range", "__inside", "__before")

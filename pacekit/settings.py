@@ -7,6 +7,7 @@ Jobs never change the caller's session tuning. They only read:
   fresh temporary folder is used so that tests and notebooks work out of the box.
 * ``pacekit.broadcast.maxRows`` - the largest lookup table (in rows) that an
   attach may broadcast. Larger lookups are joined with a shuffle instead.
+* ``pacekit.broadcast.maxBytes`` - the same bound on the lookup's contents in bytes.
 * ``pacekit.hotGroupRows`` - groups with more rows than this are *hot*: ranks
   within them are computed from value counts instead of a window over their
   rows, so no task has to sort a hot group.
@@ -21,6 +22,8 @@ from pyspark.sql import SparkSession
 
 BROADCAST_MAX_ROWS_KEY = "pacekit.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES_KEY = "pacekit.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 HOT_GROUP_ROWS_KEY = "pacekit.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 1_000_000
 
@@ -52,5 +55,9 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_KEY, str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_MAX_BYTES_KEY, str(DEFAULT_BROADCAST_MAX_BYTES)))
+
+
 def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS_KEY, str(DEFAULT_HOT_GROUP_ROWS)))
