@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacekit.plans import (
     ability,
+    ability_ranking,
     categories,
+    changes,
+    cleaning,
+    events,
     explore,
     history,
     ingest,
@@ -27,6 +31,7 @@ from pacekit.plans import (
 )
 from pacekit.settings import fresh_location
 from pacekit.streaming import feed
+from pacekit.streaming import standings as stream_standings
 from pacekit.streaming import tables as stream_tables
 from pacekit.streaming import users as stream_users
 from pacekit.sources.loader import LoadedTables
@@ -83,6 +88,35 @@ def country_podium_counts(spark, tables_dir):
     return podiums.country_podium_counts(_results(spark, tables_dir))
 
 
+def standardized_results(spark, tables_dir):
+    return _written(spark, cleaning.standardized_results(_results(spark, tables_dir)), "standardized_results")
+
+
+def recovered_speeds(spark, tables_dir):
+    return cleaning.recovered_speeds(_results(spark, tables_dir))
+
+
+def merge_result_changes(spark, tables_dir):
+    merged = changes.merge_result_changes(
+        _results(spark, tables_dir), read_table(spark, tables_dir, "result_feed"),
+        read_table(spark, tables_dir, "result_withdrawals"))
+    return _written(spark, merged, "merged_results")
+
+
+# Events ----------------------------------------------------------------------
+
+def related_events(spark, tables_dir):
+    return events.related_events(_results(spark, tables_dir))
+
+
+def course_record_history(spark, tables_dir):
+    return events.course_record_history(_results(spark, tables_dir))
+
+
+def event_year_matrix(spark, tables_dir):
+    return events.event_year_matrix(_results(spark, tables_dir))
+
+
 # Categories ------------------------------------------------------------------
 
 def category_mean_speed(spark, tables_dir):
@@ -163,6 +197,10 @@ def athlete_country_changes(spark, tables_dir):
     return summaries.athlete_country_changes(_results(spark, tables_dir))
 
 
+def athlete_retention(spark, tables_dir):
+    return summaries.athlete_retention(_results(spark, tables_dir))
+
+
 # Histories and pivots ----------------------------------------------------------
 
 def cumulative_events(spark, tables_dir):
@@ -381,6 +419,17 @@ def stream_event_leaderboard(spark, tables_dir):
     return feed.current_leaderboard(stream_tables.read_changes(spark, f"{root}/board", schema=feed.BOARD_SCHEMA))
 
 
+def official_standings(spark, tables_dir, target=None):
+    """Current standings; the withdrawn results, with their reasons, are written as a table of their own."""
+    withdrawals = stream_standings.read_withdrawals(spark, f"{tables_dir.rstrip('/')}/result_withdrawals*.parquet")
+    table, checkpoint = _stream_folders(spark, "official_standings", target)
+    stream = stream_standings.result_states(_feed_stream(spark, tables_dir), withdrawals)
+    stream_tables.start_keyed(stream, table, checkpoint, keys=feed.IDENTITY).awaitTermination()
+    states = stream_tables.read_current(spark, table, feed.IDENTITY, schema=stream.schema)
+    _written(spark, stream_standings.withdrawn_results(states), "withdrawn_results")
+    return stream_standings.standings(states)
+
+
 def upsert_current_users(spark, tables_dir, target=None):
     records = stream_users.read_user_records(spark, f"{tables_dir.rstrip('/')}/user_records*.parquet")
     table, checkpoint = _stream_folders(spark, "upsert_current_users", target)
@@ -409,6 +458,10 @@ def adjusted_athlete_ability(spark, tables_dir):
     return ability.adjusted_athlete_ability(_results(spark, tables_dir))
 
 
+def athlete_ability_ranking(spark, tables_dir):
+    return ability_ranking.athlete_ability_ranking(_results(spark, tables_dir))
+
+
 def speed_prediction_model(spark, tables_dir):
     return prediction.speed_prediction_model(_results(spark, tables_dir))
 

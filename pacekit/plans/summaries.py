@@ -7,10 +7,10 @@ the shuffle, and distinct counts are planned as a two-level aggregation keyed by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekit.functions import age_at_event, distance_km, speed_from_text
+from pacekit.functions import age_at_event, distance_km
 from pacekit.operators.lookup import attach
 from pacekit.plans.results import with_speed
 from pacekit.schema import ATHLETE, EDITION, SPEED
@@ -198,8 +198,19 @@ def athlete_country_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def speed_text(raw: DataFrame) -> DataFrame:
-    return raw.withColumn(SPEED, speed_from_text(SPEED))
+def athlete_retention(raw: DataFrame) -> DataFrame:
+    """Per starting year and years since: how many athletes of that start raced, and their share.
+
+    An athlete counts once a year, so even a hot athlete has only as many rows as there are years.
+    """
+    active = raw.select(ATHLETE, "event_year").dropna().distinct()
+    first = F.min("event_year").over(Window.partitionBy(ATHLETE))
+    years = active.select(first.alias("first_year"), (F.col("event_year") - first).alias("years_since"))
+    counts = years.groupBy("first_year", "years_since").agg(F.count(F.lit(1)).alias("active_athletes"))
+    started = F.max(F.when(F.col("years_since") == 0, F.col("active_athletes"))).over(Window.partitionBy("first_year"))
+    return counts.withColumn("cohort_size", started).select(
+        "first_year", "years_since", "cohort_size", "active_athletes",
+        (F.col("active_athletes") / F.col("cohort_size")).alias("retention"))
 
 
 _T = f"({sql_parts.SPEED_RESULTS})"
@@ -321,3 +332,14 @@ SELECT athlete_id, count(DISTINCT athlete_country) AS countries,
 FROM race_results WHERE athlete_id IS NOT NULL AND athlete_country IS NOT NULL
 GROUP BY athlete_id HAVING count(DISTINCT athlete_country) >= 2
 """
+
+# Reference SQL (DuckDB): athletes of each starting year who race again later.
+ATHLETE_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT athlete_id, event_year FROM race_results
+           WHERE athlete_id IS NOT NULL AND event_year IS NOT NULL),
+f AS (SELECT athlete_id, min(event_year) AS first_year FROM a GROUP BY ALL),
+c AS (SELECT first_year, count(*) AS cohort_size FROM f GROUP BY ALL)
+SELECT first_year, event_year - first_year AS years_since, cohort_size, count(*) AS active_athletes,
+       count(*) / cohort_size AS retention
+FROM a JOIN f USING (athlete_id) JOIN c USING (first_year) GROUP BY first_year, event_year, cohort_size
+"""

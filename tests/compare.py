@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["race_results", "result_lines", "result_feed", "user_records", "people"]
+TABLES = ["race_results", "result_lines", "result_feed", "result_withdrawals", "user_records", "people"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,9 +7,11 @@ import os
 import pytest
 
 from pacekit import jobs
-from pacekit.plans import categories, explore, history, ingest, podiums, profile, quality, results, summaries, users
+from pacekit.plans import (
+    categories, changes, cleaning, events, explore, history, ingest, podiums, profile, quality, results, summaries, users,
+)
 from pacekit.sources.tables import read_table
-from pacekit.streaming import feed
+from pacekit.streaming import feed, standings
 from pacekit.streaming import users as stream_users
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
@@ -80,6 +82,13 @@ CASES = {
         read_table(spark, path, "race_results"), history.DEFAULT_YEARS), profile.ATHLETE_PROFILE_SQL),
     "athlete_profile_report": (jobs.athlete_profile_report, profile.ATHLETE_PROFILE_REPORT_SQL),
     "age_graded_speed": (jobs.age_graded_speed, summaries.AGE_GRADED_SPEED_SQL),
+    "merge_result_changes": (jobs.merge_result_changes, changes.MERGE_RESULT_CHANGES_SQL),
+    "official_standings": (jobs.official_standings, standings.OFFICIAL_STANDINGS_SQL),
+    "standardized_results": (jobs.standardized_results, cleaning.STANDARDIZED_RESULTS_SQL),
+    "recovered_speeds": (jobs.recovered_speeds, cleaning.RECOVERED_SPEEDS_SQL),
+    "related_events": (jobs.related_events, events.RELATED_EVENTS_SQL),
+    "athlete_retention": (jobs.athlete_retention, summaries.ATHLETE_RETENTION_SQL),
+    "course_record_history": (jobs.course_record_history, events.COURSE_RECORD_HISTORY_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
