@@ -313,7 +313,7 @@ def _lines(spark, tables_dir):
 
 def _loaded_tables(spark, name: str, target: str | None = None) -> LoadedTables:
     root = target.rstrip("/") if target else fresh_location(spark, "tables", name)
-    return LoadedTables(rows=f"{root}/rows", refused=f"{root}/refused", manifest=f"{root}/manifest")
+    return LoadedTables(lines=f"{root}/lines", manifest=f"{root}/manifest")
 
 
 def ingest_result_files(spark, tables_dir, target=None):

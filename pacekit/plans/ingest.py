@@ -7,20 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pacekit.plans import sql_parts
 from pacekit.plans.results import ranked_results
 from pacekit.schema import CSV_HEADER, RESULT_COLUMNS
-from pacekit.sources.landed import parse_result_lines, valid_data_text
+from pacekit.sources.landed import valid_data_text
 from pacekit.sources.loader import LoadedTables, load_result_files, read_loaded_rows, read_refused_lines
 
 
-def ingest(lines: DataFrame) -> DataFrame:
-    """Typed rows of the valid data lines of accepted files (no tables written)."""
-    return parse_result_lines(lines)[0]
-
-
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Refused lines with reason 'header' (rejected file) or 'fields' (malformed line)."""
-    return parse_result_lines(lines)[1]
-
-
 def load_and_read(lines: DataFrame, tables: LoadedTables) -> tuple[DataFrame, DataFrame]:
     """Load new files into the tables, then return all committed rows and refused lines."""
     load_result_files(lines, tables)

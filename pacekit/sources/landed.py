@@ -71,15 +71,23 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def stripped_lines(lines: DataFrame) -> DataFrame:
+    return lines.select("file_name", "line_no", stripped_line(F.col("line")).alias("text"))
+
+
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Lines with their stripped ``text`` and a ``kind``.
 
+    A caller that has already written the ``file_headers`` passes them, with
+    whether they are ``small`` enough for a broadcast.
+
     kind is one of ``data`` (a valid data line of an accepted file), ``header``
     (any non-empty line of a rejected file), ``fields`` (a malformed data line
     of an accepted file), ``accepted_header`` or ``empty``.
     """
-    texts = lines.select("file_name", "line_no", stripped_line(F.col("line")).alias("text"))
-    with_header = attach(texts, file_headers(texts), ["file_name"])
+    texts = stripped_lines(lines)
+    with_header = attach(texts, file_headers(texts) if headers is None else headers, ["file_name"],
+                         materialized=headers is not None, small=small)
     kind = (
         F.when(F.col("text") == "", F.lit("empty"))
         .when(~F.col("accepted"), F.lit(HEADER))
@@ -98,10 +106,17 @@ def _field_value(raw: Column) -> Column:
     return F.when(unquoted != "", unquoted)
 
 
-def split_fields(data: DataFrame) -> DataFrame:
-    """Split valid data lines into the 13 typed result columns."""
-    fields = F.regexp_extract_all(F.col("text"), F.lit(CSV_FIELD_AND_SEPARATOR), 1)
-    parts = data.select("file_name", "line_no", fields.alias("__f"))
+def parsed_lines(classified: DataFrame) -> DataFrame:
+    """Valid data lines split into the 13 typed columns, and refused lines whole, in one table.
+
+    A refused line has a ``reason``, its text as ``line`` and no result; for a valid
+    one it is the other way round.
+    """
+    valid = F.col("kind") == "data"
+    fields = F.when(valid, F.regexp_extract_all(F.col("text"), F.lit(CSV_FIELD_AND_SEPARATOR), 1))
+    parts = classified.where(F.col("kind").isin("data", HEADER, FIELDS)).select(
+        "file_name", "line_no", fields.alias("__f"), F.when(~valid, F.col("kind")).alias("reason"),
+        F.when(~valid, F.col("text")).alias("line"))
     cols = []
     for i, name in enumerate(RESULT_COLUMNS):
         value = _field_value(F.col("__f")[i])
@@ -110,17 +125,14 @@ def split_fields(data: DataFrame) -> DataFrame:
         elif name in DOUBLE_COLUMNS:
             value = value.try_cast("double")
         cols.append(value.alias(name))
-    return parts.select("file_name", "line_no", *cols)
+    return parts.select("file_name", "line_no", *cols, "line", "reason")
 
 
 def parse_result_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed rows of valid data lines, and the refused lines with their reason."""
-    classified = classify_lines(lines)
-    rows = split_fields(classified.filter(F.col("kind") == "data"))
-    refused = classified.filter(F.col("kind").isin(HEADER, FIELDS)).select(
-        "file_name", "line_no", F.col("kind").alias("reason"), F.col("text").alias("line")
-    )
-    return rows, refused
+    parsed = parsed_lines(classify_lines(lines))
+    return (parsed.where("reason IS NULL").select(*ROW_SCHEMA.names),
+            parsed.where("reason IS NOT NULL").select(*REFUSED_SCHEMA.names))
 
 
 def valid_data_text(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Incremental, restartable loading of landed CSV result files into tables.
 
-Each run loads only files that no earlier run committed. A run writes its rows
-and refused lines into folders tagged with a fresh batch id, then commits by
-appending ``(file_name, batch)`` rows to a manifest. Readers only see rows whose
-(file, batch) pair is in the manifest, so a run that dies half way leaves
-nothing visible, and running again over the same files adds no rows.
+Each run loads only files that no earlier run committed. A run reads the lines
+twice: once for the files' headers, and once to write its rows and refused lines,
+tagged with a fresh batch id. It then commits by appending ``(file_name, batch)``
+rows to a manifest. Readers only see rows whose (file, batch) pair is in the
+manifest, so a run that dies half way leaves nothing visible, and running again
+over the same files adds no rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pacekit.operators.lookup import sized_for_broadcast
-from pacekit.sources.landed import REFUSED_SCHEMA, ROW_SCHEMA, file_headers, parse_result_lines, stripped_line
+from pacekit.sources.landed import (
+    REFUSED_SCHEMA, ROW_SCHEMA, classify_lines, file_headers, parsed_lines, stripped_lines,
+)
 
 MANIFEST_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("accepted", T.BooleanType()),
@@ -28,10 +31,9 @@ MANIFEST_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class LoadedTables:
-    """Locations of the three tables that make up the loaded results."""
+    """Locations of the parsed lines, partitioned by batch and reason of refusal, and of the manifest."""
 
-    rows: str
-    refused: str
+    lines: str
     manifest: str
 
 
@@ -52,30 +54,32 @@ def load_result_files(lines: DataFrame, tables: LoadedTables) -> str | None:
     if done is not None:
         names, small = sized_for_broadcast(done.select("file_name").distinct())
         lines = lines.join(F.broadcast(names) if small else names, "file_name", "left_anti")
-    batch = uuid.uuid4().hex
-    rows, refused = parse_result_lines(lines)
-    files = file_headers(lines.select("file_name", "line_no", stripped_line(F.col("line")).alias("text")))
-    files = files.select("file_name", "accepted", F.lit(batch).alias("batch"))
-    if files.limit(1).count() == 0:
+    headers, small = sized_for_broadcast(file_headers(stripped_lines(lines)))
+    if headers.isEmpty():
         return None
-    rows.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(tables.rows)
-    refused.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(tables.refused)
+    batch = uuid.uuid4().hex
+    parsed = parsed_lines(classify_lines(lines, headers, small))
+    parsed.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch", "reason").parquet(tables.lines)
+    files = headers.select("file_name", "accepted", F.lit(batch).alias("batch"))
     files.write.mode("append").parquet(tables.manifest)
     return batch
 
 
-def _committed(spark: SparkSession, path: str, schema: T.StructType, tables: LoadedTables) -> DataFrame:
+def _committed(spark: SparkSession, tables: LoadedTables) -> DataFrame:
+    """All committed lines; a filter on ``reason`` then reads only the partitions it needs."""
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(tables.manifest).select("file_name", "batch")
     names, small = sized_for_broadcast(manifest)
-    data = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.StringType())])).parquet(path)
-    return data.join(F.broadcast(names) if small else names, ["file_name", "batch"], "left_semi").drop("batch")
+    schema = T.StructType([*ROW_SCHEMA.fields, REFUSED_SCHEMA["line"], T.StructField("batch", T.StringType()),
+                           REFUSED_SCHEMA["reason"]])
+    data = spark.read.schema(schema).parquet(tables.lines)
+    return data.join(F.broadcast(names) if small else names, ["file_name", "batch"], "left_semi")
 
 
 def read_loaded_rows(spark: SparkSession, tables: LoadedTables) -> DataFrame:
     """Committed typed rows: file_name, line_no and the 13 result columns."""
-    return _committed(spark, tables.rows, ROW_SCHEMA, tables)
+    return _committed(spark, tables).where("reason IS NULL").select(*ROW_SCHEMA.names)
 
 
 def read_refused_lines(spark: SparkSession, tables: LoadedTables) -> DataFrame:
     """Committed refused lines: file_name, line_no, reason, line."""
-    return _committed(spark, tables.refused, REFUSED_SCHEMA, tables)
+    return _committed(spark, tables).where("reason IS NOT NULL").select(*REFUSED_SCHEMA.names)

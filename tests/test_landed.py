@@ -62,7 +62,7 @@ def test_every_line_accounted_once(spark):
 
 
 def test_rerun_adds_nothing_and_partial_batches_stay_invisible(spark, scratch_dir):
-    tables = LoadedTables(*(os.path.join(scratch_dir, t) for t in ("rows", "refused", "manifest")))
+    tables = LoadedTables(*(os.path.join(scratch_dir, t) for t in ("lines", "manifest")))
     lines = _lines(spark, FILES)
     assert load_result_files(lines, tables) is not None
     first = sorted(map(tuple, read_loaded_rows(spark, tables).collect()))
@@ -70,8 +70,9 @@ def test_rerun_adds_nothing_and_partial_batches_stay_invisible(spark, scratch_di
     assert sorted(map(tuple, read_loaded_rows(spark, tables).collect())) == first
     # A batch whose rows were written but never committed (a crash before the
     # manifest write) stays invisible.
-    orphan = read_loaded_rows(spark, tables).limit(1).withColumn("batch", F.lit("never-committed"))
-    orphan.write.mode("append").partitionBy("batch").parquet(tables.rows)
+    orphan = read_loaded_rows(spark, tables).limit(1).withColumns(
+        {"line": F.lit(None).cast("string"), "batch": F.lit("never-committed"), "reason": F.lit(None).cast("string")})
+    orphan.write.mode("append").partitionBy("batch", "reason").parquet(tables.lines)
     assert sorted(map(tuple, read_loaded_rows(spark, tables).collect())) == first
     # New files are loaded on the next run.
     more = _lines(spark, {"e.csv": [CSV_HEADER, GOOD]})
