@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from pacekit.functions import speed_from_text
 from pacekit.operators.history import history
-from pacekit.operators.lookup import attach
+from pacekit.operators.lookup import attach, stage
 from pacekit.operators.ranking import top_k_with_ties
 from pacekit.plans import sql_parts
 from pacekit.schema import ATHLETE, CATEGORY, EDITION, RAW_RESULT_SCHEMA, RESULT_COLUMNS, SPEED
@@ -154,7 +154,9 @@ def leaderboard_updater(changes_path: str, board_path: str, k: int = 3,
         batch.withColumn(stream_tables.BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
             "event_year"
         ).parquet(changes_path)
-        touched = batch.select(*EDITION).distinct()
+        # Read the written rows back, so that the stream's aggregation runs once.
+        written = stream_tables.read_changes(spark, changes_path).where(F.col(stream_tables.BATCH) == batch_id)
+        touched = stage(written.select(*EDITION).distinct(), "touched_editions")
         years = [r[0] for r in touched.select("event_year").distinct().collect()]
         in_years = F.col("event_year").isin([y for y in years if y is not None])
         if None in years:
