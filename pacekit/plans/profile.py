@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from pacekit.functions import iso_date_year, performance_band
 from pacekit.operators.history import history
 from pacekit.operators.lookup import attach, stage
-from pacekit.operators.ranking import percent_rank_lookup, top_k_with_ties
+from pacekit.operators.ranking import percent_rank_lookup
 from pacekit.plans.history import DEFAULT_YEARS, periods_of, pivot_mean, year_column
 from pacekit.plans import sql_parts
 from pacekit.plans.results import TYPED_RESULTS_SQL, category_means, edition_ranks, typed_results
-from pacekit.schema import ATHLETE, CATEGORY, EDITION, SPEED
+from pacekit.schema import ATHLETE, CATEGORY, SPEED
 
 REPORT_COLUMNS = [
     "athlete_id",
@@ -66,15 +66,16 @@ def athlete_profile(
     ``year_from_dates`` takes the event year from ISO date text first (other
     date texts then give a NULL year); by default the stored year is kept.
 
-    The text is parsed once, into a written table. Every lookup is one narrow
-    scan of it and one aggregation; the rows are ordered once for the history
-    and enriched by size-checked joins.
+    The text is parsed and the editions are ranked once, into a written table.
+    Every lookup is one narrow scan of it and one aggregation; the rows are
+    ordered once for the history and enriched by size-checked joins.
     """
-    typed = stage(typed_results(raw), "typed_results")
+    typed = typed_results(raw)
     if year_from_dates:
         typed = typed.withColumn("event_year", iso_date_year("event_dates")).withColumn(
             "athlete_age_at_event", (F.col("event_year") - F.col("athlete_birth_year")).cast("int")
         )
+    typed = stage(edition_ranks(typed), "ranked_results")
     rows2 = typed.filter(_not_null(*CATEGORY))
     rows3 = rows2.filter(F.col("athlete_country").isNotNull())
     rows4 = rows3.filter(F.col(ATHLETE).isNotNull())
@@ -85,8 +86,7 @@ def athlete_profile(
     # History over step 2 rows; the running mean only averages step 3 rows
     # (the others are masked), so one per-(athlete, year) lookup serves both.
     has_country = F.col("athlete_country").isNotNull()
-    ranked2 = edition_ranks(typed).filter(_not_null(*CATEGORY))
-    out = history(ranked2, ATHLETE, "event_year", "result_id", value=SPEED, counted="event_name",
+    out = history(rows2, ATHLETE, "event_year", "result_id", value=SPEED, counted="event_name",
                   running_count="cumulative_events", previous="prev_speed", change="speed_improvement",
                   running_mean=None if report_only else "speed_ema",
                   mean_value=F.when(has_country, F.col(SPEED)))
@@ -102,9 +102,7 @@ def athlete_profile(
     # Per-athlete lookups: podiums over step 2 rows (only podium rows are
     # aggregated); distance labels and yearly means over step 4 rows, which for
     # an athlete with an id are exactly its step 3 rows.
-    podium_rows = top_k_with_ties(typed, EDITION, SPEED, 3, "rank_in_event").filter(
-        _not_null(*CATEGORY, ATHLETE)
-    )
+    podium_rows = rows2.filter((F.col("rank_in_event") <= 3) & F.col(ATHLETE).isNotNull())
     podiums = podium_rows.groupBy(ATHLETE).agg(
         F.count(F.lit(1)).alias("top_3_finishes"),
         F.sort_array(F.collect_list("event_name")).alias("top_events"),
