@@ -28,7 +28,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
 STATEMENT = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_][\w.-]{0,200})["']?\s{0,8}(?::=|=>|=(?!=)|:(?![:/]))[ \t]{0,8}
+    r"""(?<![\w.$-])["']?[.$-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?\s*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+
         (?P<values>(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"',;(){}\[\]+]+)
                    (?:[ \t]*\+[ \t]*(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"',;(){}\[\]+]+))*)""",
     re.VERBOSE,
