@@ -29,11 +29,14 @@ KINDS = ("assign", "access", "hex", "literal")
 
 STATEMENT = re.compile(
     r"""(?<![\w.$-])["']?[.$-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?\s*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+
-        (?P<values>(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"',;(){}\[\]+]+)
-                   (?:[ \t]*\+[ \t]*(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"',;(){}\[\]+]+))*)""",
+        (?P<values>(?:(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\$\{[\w.-]+\}|[^\s"',;(){}\[\]+]+)
+                   (?:[ \t]*\+[ \t]*(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\$\{[\w.-]+\}|[^\s"',;(){}\[\]+]+))*)?)""",
     re.VERBOSE,
 )
-VALUE = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]+]+)""")
+VALUE = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|(\$\{[\w.-]+\}|[^\s"',;(){}\[\]+]+)""")
+#: What a name can be written with where its value is used: ``$name``, ``${name}``, ``@name``, ``$this->name``.
+REFERENCE = re.compile(r"(?:[$@]\w+->|[$@]?\{?)([A-Za-z_][\w.-]*)\}?")
+CALL = re.compile(r"[A-Za-z_.]+\(")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
 #: How sensitive a name is that holds these words; a pair counts when both are in it.
@@ -65,30 +68,37 @@ def randomness(literal: str) -> float:
 
 
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
-    """Start, end and score of the literals that reach a sensitive name."""
+    """Start, end and score of the literals that reach a sensitive name.
+
+    An unquoted value is a reference where the text assigns a name like it, and a literal otherwise.
+    """
+    statements = list(STATEMENT.finditer(text))
+    names = {m["name"] for m in statements}
     literals: list[tuple[int, int, str]] = []
     held: dict[str, set[int]] = {}  # name: the literals it was given directly
     sources: dict[str, set[str]] = {}  # name: the names it was assigned from
-    for m in STATEMENT.finditer(text):
+    for m in statements:
         name = m["name"]
-        for v in VALUE.finditer(text, m.start("values"), m.end("values")):
+        for v in VALUE.finditer(text, *m.span("values")):
             group = v.lastindex
             value = v[group]
-            if group == 3 and re.fullmatch(r"[A-Za-z_][\w.]*", value) and not any(c.isdigit() for c in value):
-                sources.setdefault(name, set()).add(value)
-            elif value:
+            if group == 3 and (used := REFERENCE.fullmatch(value)) and used[1] in names:
+                sources.setdefault(name, set()).add(used[1])
+            elif value and not (group == 3 and CALL.fullmatch(text, v.start(), v.end() + 1)):
                 held.setdefault(name, set()).add(len(literals))
                 literals.append((*v.span(group), value))
     scores: dict[int, float] = {}
-    for name in {*held, *sources}:
-        if (weight := sensitivity(name)) > 0:
-            seen, waiting = {name}, [name]
-            while waiting:
-                for i in held.get(current := waiting.pop(), ()):
-                    scores[i] = max(scores.get(i, 0.0), weight)
-                new = sources.get(current, set()) - seen
-                seen |= new
-                waiting += new
+    seen: set[str] = set()
+    # From the most sensitive name on, so what a name reaches first has its final score.
+    for weight, name in sorted(((sensitivity(n), n) for n in names), reverse=True):
+        waiting = [name] if weight > 0 and name not in seen else []
+        seen.update(waiting)
+        while waiting:
+            for i in held.get(current := waiting.pop(), ()):
+                scores.setdefault(i, weight)
+            new = sources.get(current, set()) - seen
+            seen |= new
+            waiting += new
     scored = ((*literals[i][:2], weight * randomness(literals[i][2])) for i, weight in scores.items())
     return sorted(x for x in scored if x[2] >= THRESHOLD)
 
