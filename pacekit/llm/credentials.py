@@ -41,10 +41,12 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
 #: How sensitive a name is that holds these words; a pair counts when both are in it.
 SENSITIVE = {
-    "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
+    "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "pass phrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
     "credential": 0.9, "credentials": 0.9, "private key": 1.0, "api key": 1.0, "access key": 1.0, "secret key": 1.0,
     "auth key": 1.0, "signing key": 1.0, "encryption key": 1.0, "connection string": 0.8,
 }
+#: Names of secrets that may consist of many words.
+PHRASE = re.compile(r"pass[_.-]?phrase", re.I)
 #: Words in literals that stand for a value instead of being one.
 PLACEHOLDER = re.compile(r"example|change.?me|placeholder|your[_-]|xxx|\*\*\*|<.*>|^\[.*\]$|\$\{|\{\{|^(true|false|null|none|nil)$", re.I)
 THRESHOLD = 0.5
@@ -57,9 +59,9 @@ def sensitivity(name: str) -> float:
     return max((SENSITIVE.get(w, 0.0) for w in words + pairs), default=0.0)
 
 
-def randomness(literal: str) -> float:
-    """How much a literal looks like a generated or chosen credential, 0 to 1."""
-    if len(literal) < 6 or PLACEHOLDER.search(literal) or literal.count(" ") > 2:
+def randomness(literal: str, phrase: bool = False) -> float:
+    """How much a literal looks like a generated or chosen credential, 0 to 1; only a ``phrase`` has many words."""
+    if len(literal) < 6 or PLACEHOLDER.search(literal) or (literal.count(" ") > 2 and not phrase):
         return 0.0
     n = len(literal)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
@@ -87,19 +89,19 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
             elif value and not (group == 3 and CALL.fullmatch(text, v.start(), v.end() + 1)):
                 held.setdefault(name, set()).add(len(literals))
                 literals.append((*v.span(group), value))
-    scores: dict[int, float] = {}
+    reached: dict[int, tuple[float, bool]] = {}  # literal: sensitivity of its name, and whether that is a passphrase
     seen: set[str] = set()
-    # From the most sensitive name on, so what a name reaches first has its final score.
-    for weight, name in sorted(((sensitivity(n), n) for n in names), reverse=True):
+    # From the most sensitive name on, passphrases first, so what a name reaches first has its final score.
+    for weight, phrase, name in sorted(((sensitivity(n), bool(PHRASE.search(n)), n) for n in names), reverse=True):
         waiting = [name] if weight > 0 and name not in seen else []
         seen.update(waiting)
         while waiting:
             for i in held.get(current := waiting.pop(), ()):
-                scores.setdefault(i, weight)
+                reached.setdefault(i, (weight, phrase))
             new = sources.get(current, set()) - seen
             seen |= new
             waiting += new
-    scored = ((*literals[i][:2], weight * randomness(literals[i][2])) for i, weight in scores.items())
+    scored = ((*literals[i][:2], weight * randomness(literals[i][2], phrase)) for i, (weight, phrase) in reached.items())
     return sorted(x for x in scored if x[2] >= THRESHOLD)
 
 
