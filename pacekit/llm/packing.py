@@ -3,8 +3,8 @@
 The cost of a document of n tokens is estimated as ``n + n * n / SQUARE``: the
 linear layers plus attention inside the document. Each task packs its documents
 in blocks of bounded size. Inside a block, documents go in descending length to
-the lowest-cost sequence that still has room for them. Where none of the cheapest
-few has, the document is cut at the roomiest one.
+the lowest-cost sequence that still has room for them. Only where none has, the
+document is cut at the roomiest one.
 
 The sequences of a block have exactly as much room as the block has tokens: full
 ones of ``capacity`` tokens, then one for each power of two in the remainder.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -31,7 +32,6 @@ from pacekit.sources.tables import read_table
 CAPACITY = 4096
 END_OF_TEXT = 2
 SQUARE = 4096
-TRIES = 8
 BLOCK_TOKENS = 2_000_000
 PIECES_AT_ONCE = 2000
 
@@ -67,34 +67,64 @@ def rooms(total: int, capacity: int) -> list[int]:
     return [capacity] * full + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
+class OpenSequences:
+    """Sequences by the room they have left, as a tree that knows the cheapest one of every range of rooms."""
+
+    NONE = (float("inf"), -1, 0)
+
+    def __init__(self, capacity: int):
+        self.first = 1 << capacity.bit_length()  # where the leaves start, one per room
+        self.cheapest = [self.NONE] * (2 * self.first)
+        self.by_room: dict[int, list[tuple[float, int, int]]] = defaultdict(list)
+
+    def _update(self, room: int) -> None:
+        held, best, at = self.by_room[room], self.cheapest, self.first + room
+        best[at] = held[0] if held else self.NONE
+        while at > 1:
+            at >>= 1
+            best[at] = min(best[2 * at], best[2 * at + 1])
+
+    def add(self, cost: float, sequence: int, room: int) -> None:
+        heapq.heappush(self.by_room[room], (cost, sequence, room))
+        self._update(room)
+
+    def take(self, n: int) -> tuple[float, int, int]:
+        """Remove the cheapest sequence with room for ``n`` tokens, or else the roomiest: (cost, sequence, room)."""
+        best, found = self.cheapest, self.NONE
+        if n < self.first:
+            at = self.first + n
+            found = best[at]
+            while at > 1:
+                if at % 2 == 0:
+                    found = min(found, best[at + 1])
+                at >>= 1
+        if found is self.NONE:
+            at = 1
+            while at < self.first:
+                at = 2 * at + (best[2 * at + 1] is not self.NONE)
+            found = best[at]
+        heapq.heappop(self.by_room[found[2]])
+        self._update(found[2])
+        return found
+
+
 def assign(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
     """Place documents: (document, start, length, sequence, offset) per piece, in sequence order."""
-    room = rooms(sum(lengths), capacity)
-    size = list(room)
-    heap = [(0.0, -r, s) for s, r in enumerate(room)]
-    heapq.heapify(heap)
+    size = rooms(sum(lengths), capacity)
+    sequences = OpenSequences(capacity)
+    for s, room in enumerate(size):
+        sequences.add(0.0, s, room)
     pieces = []
     waiting = [(-n, i, 0) for i, n in enumerate(lengths) if n]
     heapq.heapify(waiting)
     while waiting:
         n, doc, start = heapq.heappop(waiting)
         n = -n
-        tried = []
-        while heap and len(tried) < TRIES:
-            tried.append(heapq.heappop(heap))
-            if room[tried[-1][2]] >= n:
-                break
-        fits = room[tried[-1][2]] >= n
-        chosen = tried[-1] if fits else max(tried, key=lambda x: (room[x[2]], -x[2]))
-        total, _, s = chosen
-        for other in tried:
-            if other is not chosen:
-                heapq.heappush(heap, other)
-        take = min(n, room[s])
-        pieces.append((doc, start, take, s, size[s] - room[s]))
-        room[s] -= take
-        if room[s]:
-            heapq.heappush(heap, (total + cost(take), -room[s], s))
+        total, s, room = sequences.take(n)
+        take = min(n, room)
+        pieces.append((doc, start, take, s, size[s] - room))
+        if take < room:
+            sequences.add(total + cost(take), s, room - take)
         if take < n:
             heapq.heappush(waiting, (take - n, doc, start + take))
     return sorted(pieces, key=lambda p: (p[3], p[4]))
