@@ -8,11 +8,14 @@ subtracting its vector, without the rest of the text.
 A vector has two parts. Four 64-bit numbers depend on the whole paragraph and tell
 different multisets apart. 128 16-bit numbers count the paragraph's runs of three
 words, each with a random place and sign; texts that share paragraphs or parts
-of them have similar counts.
+of them have similar counts. A paragraph of one or two words is one run. In scripts
+written without blanks between words, such as Chinese, Japanese and Thai, every
+character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode, b64encode
 from hashlib import blake2b
 
@@ -27,6 +30,8 @@ from pacekit.llm.texts import text_runs
 
 RUN = 3
 PLACES = 128
+#: Thai to Burmese, Khmer, and the Chinese, Japanese and Yi characters.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 ColumnOrName = Column | str
 
 
@@ -37,7 +42,7 @@ def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts = np.cumsum([0, *map(len, split[:-1])])
     hashes = b"".join(blake2b(line.encode("utf-8", "surrogatepass"), digest_size=32).digest() for line in lines)
     whole = np.add.reduceat(np.frombuffer(hashes, "<u8").reshape(-1, 4), starts, dtype=np.uint64)
-    words, at = word_hashes(lines)
+    words, at = word_hashes([x if x.isascii() else UNSPACED.sub(r" \g<0> ", x) for x in lines])
     n = max(0, len(words) - RUN + 1)
     runs = np.zeros(n, np.uint64)
     for i in range(RUN):
@@ -45,8 +50,14 @@ def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     runs = mix(runs)
     sizes = np.diff(at)
     inside = np.arange(n) + RUN <= np.repeat(at[1:], sizes)[:n]
-    text_of = np.repeat(np.repeat(np.arange(len(texts)), [len(p) for p in split]), sizes)[:n][inside]
-    runs = runs[inside]
+    text_of_line = np.repeat(np.arange(len(texts)), [len(p) for p in split])
+    short = np.flatnonzero((sizes > 0) & (sizes < RUN))
+    few = np.zeros(len(short), np.uint64)
+    for i in range(RUN - 1):
+        has = sizes[short] > i
+        few[has] += words[at[short[has]] + i] * PLACE[RUN + i]
+    text_of = np.concatenate([np.repeat(text_of_line, sizes)[:n][inside], text_of_line[short]])
+    runs = np.concatenate([runs[inside], mix(few)])
     sign = 1.0 - 2.0 * (runs >> np.uint64(63)).astype(float)
     place = (runs & np.uint64(PLACES - 1)).astype(np.int64)
     counts = np.bincount(text_of * PLACES + place, sign, len(texts) * PLACES)
