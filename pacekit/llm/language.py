@@ -45,8 +45,12 @@ class ByteNetwork:
             self.weights[f"own_{side}"] = draw.normal(0, 0.3, (STATES, 3 * STATES)).astype(np.float32)
             self.weights[f"out_{side}"] = draw.normal(0, 0.3, (STATES, len(languages))).astype(np.float32)
 
-    def states(self, windows: np.ndarray, side: str, keep: list | None = None) -> np.ndarray:
-        """States after each position of ``windows`` (position, window); ``keep`` gathers the gates for training."""
+    def states(self, windows: np.ndarray, side: str, keep: list | None = None,
+               filled: np.ndarray | None = None) -> np.ndarray:
+        """States after each position of ``windows`` (position, window); ``keep`` gathers the gates for training.
+
+        Where only the first ``filled`` positions of a window are text, states after the others are zero.
+        """
         of_byte, own = self.weights[f"in_{side}"], self.weights[f"own_{side}"]
         n, h = STATES, np.zeros((windows.shape[1], STATES), np.float32)
         out = np.empty((*windows.shape, n), np.float32)
@@ -61,12 +65,14 @@ class ByteNetwork:
             if keep is not None:
                 keep.append((t, h, gates, new, past[:, 2 * n :]))
             h = new + gates[:, :n] * (h - new)
+            if filled is not None:
+                h *= (t < filled)[:, None]
             out[t] = h
         return out
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """Probability of each language at each position of ``windows``."""
-        return self._likely(self.states(windows, "f"), self.states(windows, "b"))
+    def probabilities(self, windows: np.ndarray, filled: np.ndarray | None = None) -> np.ndarray:
+        """Probability of each language at each position of ``windows``, of which the first ``filled`` are text."""
+        return self._likely(self.states(windows, "f"), self.states(windows, "b", filled=filled))
 
     def _likely(self, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
         scores = forward @ self.weights["out_f"] + backward @ self.weights["out_b"] + self.weights["bias"]
@@ -112,7 +118,7 @@ class ByteNetwork:
         filled[ends - 1] = sizes - (counts - 1) * WINDOW
         sums = np.empty((len(windows), len(self.languages)))
         for i in range(0, len(windows), BLOCK):
-            likely = self.probabilities(np.ascontiguousarray(windows[i : i + BLOCK].T))
+            likely = self.probabilities(np.ascontiguousarray(windows[i : i + BLOCK].T), filled[i : i + BLOCK])
             likely *= (np.arange(WINDOW)[:, None] < filled[i : i + BLOCK])[:, :, None]
             sums[i : i + BLOCK] = likely.sum(0)
         return np.add.reduceat(sums, ends - counts) / sizes[:, None]
