@@ -15,9 +15,9 @@ from pacekit.operators.lookup import attach, stage
 from pacekit.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; rows without an id stay."""
-    marked = attach(docs, dropped.select("doc_id", F.lit(True).alias("__dropped")).distinct(), ["doc_id"], how="left")
+def _without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in ``dropped``; rows without one stay."""
+    marked = attach(docs, dropped.select(key, F.lit(True).alias("__dropped")).distinct(), [key], how="left")
     return marked.where("__dropped IS NULL").drop("__dropped")
 
 
@@ -27,9 +27,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any where none has an id.
+
+    Rows are told apart by a number of their own, in the order of their ids, as ids may be repeated or missing.
+    """
+    rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    ordered = rows.select("__row", "doc_id").orderBy(F.col("doc_id").isNull(), "doc_id", "__row")
+    places = stage(ordered.select("__row", F.monotonically_increasing_id().alias("__place")), "places")
+    placed = attach(rows, places, ["__row"]).drop("__row")
+    groups = near_duplicates.near_duplicate_groups(placed, key="__place")
+    return _without(placed, groups.where("__place <> component_id"), "__place").drop("__place")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
