@@ -6,6 +6,8 @@ import numpy as np
 
 #: A-Z become a-z, and tab to carriage return become a space.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
+#: Only tab to carriage return become a space.
+SPACES = bytes(32 if 9 <= b <= 13 else b for b in range(256))
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _random = np.random.default_rng(20240501)
 BYTE = _random.integers(1, 2**64, 256, dtype=np.uint64)
@@ -33,10 +35,13 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words start among them (one more: the end)."""
+def word_hashes(texts: list[str], fold: bytes = FOLD) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words start among them (one more: the end).
+
+    ``fold`` maps every byte to the one it counts as; words are what lies between spaces.
+    """
     parts = [t.encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b" ".join([b"", *parts, b""]).translate(FOLD), np.uint8)
+    data = np.frombuffer(b" ".join([b"", *parts, b""]).translate(fold), np.uint8)
     letter = data != 32
     edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
