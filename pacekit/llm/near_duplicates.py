@@ -3,26 +3,18 @@
 Signatures are circulant MinHash: one permutation spreads a text's shingles over
 the 32-bit numbers, and a second one, shifted circularly by 0, 1, 2 ..., gives
 every coordinate of the signature as the smallest value it sees. Texts that
-agree in all coordinates of a band meet in that band's bucket. Pairs that meet
-are confirmed on their full shingle sets.
-
-Large groups don't give all their pairs. Equal sets are one representative. In
-each bucket, the representatives are first compared with one leader; the links
-found form groups. Where a bucket still holds several groups, an exact filter on
-rare shingles finds every pair that could link them.
+agree in all coordinates of a band meet in that band's bucket;
+`linking` confirms the pairs that meet and forms the groups.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacekit.llm.components import components
+from pacekit.llm.linking import similar_groups
 from pacekit.llm.shingles import mix, shingle_sets
-from pacekit.llm.texts import map_texts
-from pacekit.operators.lookup import stage
 from pacekit.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -71,57 +63,11 @@ def band_keys(minima: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def lists(rows: list[np.ndarray]) -> pa.Array:
-    """Arrays of 64-bit numbers as one Arrow column of lists."""
-    values = np.concatenate(rows).astype(np.uint64, copy=False).view(np.int64) if rows else np.empty(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(values))
-
-
-def _sign(texts: list[str]) -> list:
+def _mark(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     sets = shingle_sets(texts, SHINGLE_WORDS)
     full = [s for s in sets if len(s)]
     keys = iter(band_keys(signatures(full)).view(np.uint64)) if full else iter(())
-    digest = np.array([[s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)] for s in sets], np.uint64).view(np.int64)
-    return [np.array([len(s) for s in sets]), digest[:, 0], digest[:, 1],
-            lists([next(keys) if len(s) else np.empty(0, np.uint64) for s in sets])]
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``u``, ``v`` whose shingle sets are similar enough."""
-    with_v = pairs.join(sets.select(F.col("key").alias("v"), F.col("shingles").alias("b")), "v")
-    both = with_v.join(sets.select(F.col("key").alias("u"), F.col("shingles").alias("a")), "u")
-    common = F.size(F.array_intersect("a", "b"))
-    return both.where(100 * common >= MIN_PERCENT * (F.size("a") + F.size("b") - common)).select("u", "v")
-
-
-def _left_to_compare(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs that may be similar, from buckets whose members are still in different groups.
-
-    Order all shingles from rare to frequent. If two sets of a and b shingles
-    share at least s, their rarest common one is among the first a - s + 1 of the
-    one and the first b - s + 1 of the other. Most texts of a large group differ
-    by shingles of their own, which come first, so few pairs meet. The pairs of a
-    shingle's main group are not looked at.
-    """
-    parts = members.join(groups, "key", "left").select(
-        "band", "key", F.coalesce("component", "key").alias("part"))
-    several = parts.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
-    members = parts.join(several.select("band"), "band").select("key", "part").distinct()
-    each = members.join(sets, "key").select("key", "part", F.size("shingles").alias("n"),
-                                            F.explode("shingles").alias("shingle"))
-    seen = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("part").alias("main"),
-                                       F.max("part").alias("last")).where("texts > 1")
-    own = Window.partitionBy("key")
-    rank = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("texts", "shingle"))
-    first = each.join(seen, "shingle").withColumn("rank", rank).where(
-        (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100) + 1) & (F.col("main") < F.col("last")))
-    first = stage(first.select("shingle", "key", "part", "n", "rank", "main"), "rare_shingles")
-    u, v = (first.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "part", "n", "rank", "main")])
-            for side in "uv")
-    shared = F.ceil((F.col("n_u") + F.col("n_v")) * MIN_PERCENT / (100 + MIN_PERCENT))
-    near = (F.col("rank_u") <= F.col("n_u") - shared + 1) & (F.col("rank_v") <= F.col("n_v") - shared + 1)
-    met = u.where("part_u <> main_u").join(v, "shingle").where(near & (F.col("part_u") != F.col("part_v")))
-    return met.select(F.least("key_u", "key_v").alias("u"), F.greatest("key_u", "key_v").alias("v")).distinct()
+    return sets, [next(keys) if len(s) else np.empty(0, np.uint64) for s in sets]
 
 
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -133,32 +79,7 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     among them, are linked with nothing. Rows with a null key are in no group and
     get a null ``component_id``; rows that share a key are one document.
     """
-    signed = stage(map_texts(df, key, text, "n_shingles long, set_a long, set_b long, bands array<long>",
-                             lambda: _sign).withColumnRenamed(key, "key"), "signatures")
-    full = signed.where("n_shingles > 0 AND key IS NOT NULL")
-    alike = full.groupBy("set_a", "set_b").agg(F.min(F.struct("key", "bands")).alias("first"))
-    alike = stage(alike.select("set_a", "set_b", "first.*"), "representatives")
-
-    banded = alike.select("key", F.explode("bands").alias("band")).repartition("band")
-    shared = banded.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")
-    members = stage(banded.join(shared.select("band", "leader"), "band"), "buckets")
-
-    met = members.select("key").distinct()
-    texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(met, "key", "left_semi")
-    sets = stage(map_texts(texts, "key", "text", "shingles array<long>",
-                           lambda: lambda part: [lists(shingle_sets(part, SHINGLE_WORDS))]), "shingles")
-    sets = sets.dropDuplicates(["key"])
-
-    leads = members.where("key <> leader").select(F.col("leader").alias("u"), F.col("key").alias("v"))
-    links = stage(_confirmed(leads.distinct(), sets), "links")
-    left = _left_to_compare(members, links.groupBy(F.col("v").alias("key")).agg(F.min("u").alias("component")), sets)
-    groups = components(links.union(_confirmed(left, sets))).withColumnRenamed("node", "key")
-
-    named = alike.join(groups, "key", "left").select(
-        "set_a", "set_b", F.coalesce("component", "key").alias("component"))
-    own = F.when(F.col("key").isNotNull(), F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component")), F.col("key")))
-    return signed.select("key", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left").select(
-        F.col("key").alias(key), "n_shingles", own.alias("component_id"))
+    return similar_groups(df, key, text, SHINGLE_WORDS, MIN_PERCENT, _mark)
 
 
 def document_groups(spark, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 #: A-Z become a-z, and tab to carriage return become a space.
@@ -52,12 +54,14 @@ def word_hashes(texts: list[str], fold: bytes = FOLD) -> tuple[np.ndarray, np.nd
     return words, np.searchsorted(starts, text_starts)
 
 
-def shingle_sets(texts: list[str], size: int = 5) -> list[np.ndarray]:
+def shingle_sets(texts: list[str], size: int = 5,
+                 weigh: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> list[np.ndarray]:
     """Distinct hashes, in ascending order, of each text's runs of ``size`` words.
 
     A text with fewer words has its whole sequence as one shingle; a text
     without words has none. Words are runs of other characters than ASCII white
-    space, with A-Z lower-cased.
+    space, with A-Z lower-cased. ``weigh`` may turn the hashes of all runs, given
+    those of all words, into others.
     """
     words, at = word_hashes(texts)
     n = max(0, len(words) - size + 1)
@@ -65,6 +69,8 @@ def shingle_sets(texts: list[str], size: int = 5) -> list[np.ndarray]:
     for i in range(size):
         runs += words[i : i + n] * PLACE[i]
     runs = mix(runs)
+    if weigh:
+        runs = weigh(words, runs)
     sets = []
     for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
         if end - start >= size:
