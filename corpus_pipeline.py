@@ -15,7 +15,7 @@ from pacekit.operators.lookup import attach, stage
 from pacekit.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+def _without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """``docs`` without the rows whose ``key`` is in ``dropped``; rows without one stay."""
     marked = attach(docs, dropped.select(key, F.lit(True).alias("__dropped")).distinct(), [key], how="left")
     return marked.where("__dropped IS NULL").drop("__dropped")
@@ -29,20 +29,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest id, or any where none has an id.
 
-    Rows are told apart by a number of their own, in the order of their ids, as ids may be repeated or missing.
+    Rows are told apart by a number of their own, as ids may be repeated or missing.
     """
     rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    ordered = rows.select("__row", "doc_id").orderBy(F.col("doc_id").isNull(), "doc_id", "__row")
-    places = stage(ordered.select("__row", F.monotonically_increasing_id().alias("__place")), "places")
-    placed = attach(rows, places, ["__row"]).drop("__row")
-    groups = near_duplicates.near_duplicate_groups(placed, key="__place")
-    return _without(placed, groups.where("__place <> component_id"), "__place").drop("__place")
+    groups = near_duplicates.near_duplicate_groups(rows, key="__row")
+    placed = stage(groups.join(rows.select("__row", "doc_id"), "__row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row"))["__row"].alias("first")
+    several = placed.groupBy("component_id").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
+    return _without(rows, placed.join(several, "component_id").where("__row <> first"), "__row").drop("__row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats the benchmark."""
-    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, found.where(decontamination.is_contaminated()))
+    """Drop documents of which a twentieth or more repeats the benchmark.
+
+    Rows are judged by their own text, which its digest stands for, as ids may be repeated or missing.
+    """
+    texts = docs.withColumn("__digest", F.md5("text"))
+    found = decontamination.find_contamination(texts, read_table(spark, tables_dir, "benchmark"), key="__digest")
+    return _without(texts, found.where(decontamination.is_contaminated()), "__digest").drop("__digest")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
