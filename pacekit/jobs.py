@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pacekit.plans import (
     ability,
     ability_ranking,
+    careers,
     categories,
     changes,
     cleaning,
+    event_names,
     events,
     explore,
+    form,
     history,
     ingest,
     podiums,
@@ -438,6 +441,24 @@ def upsert_current_users(spark, tables_dir, target=None):
     return stream_users.current_users(stream_tables.read_changes(spark, table, schema=stream.schema))
 
 
+# Form, careers and event names ------------------------------------------------
+
+def exponential_mean_speed(spark, tables_dir):
+    return form.exponential_mean_speed(_results(spark, tables_dir))
+
+
+def unified_event_names(spark, tables_dir):
+    return event_names.unified_event_names(_results(spark, tables_dir))
+
+
+def career_survival(spark, tables_dir):
+    return careers.career_survival(_results(spark, tables_dir))
+
+
+def participation_subtotals(spark, tables_dir):
+    return careers.participation_subtotals(_results(spark, tables_dir))
+
+
 # Feed audit and athlete profile ------------------------------------------------
 
 def feed_corrections(spark, tables_dir):

@@ -8,7 +8,8 @@ import pytest
 
 from pacekit import jobs
 from pacekit.plans import (
-    categories, changes, cleaning, events, explore, history, ingest, podiums, profile, quality, results, summaries, users,
+    careers, categories, changes, cleaning, event_names, events, explore, form, history, ingest, podiums,
+    profile, quality, results, summaries, users,
 )
 from pacekit.sources.tables import read_table
 from pacekit.streaming import feed, standings
@@ -89,6 +90,10 @@ CASES = {
     "related_events": (jobs.related_events, events.RELATED_EVENTS_SQL),
     "athlete_retention": (jobs.athlete_retention, summaries.ATHLETE_RETENTION_SQL),
     "course_record_history": (jobs.course_record_history, events.COURSE_RECORD_HISTORY_SQL),
+    "exponential_mean_speed": (jobs.exponential_mean_speed, form.EXPONENTIAL_MEAN_SPEED_SQL),
+    "unified_event_names": (jobs.unified_event_names, event_names.UNIFIED_EVENT_NAMES_SQL),
+    "career_survival": (jobs.career_survival, careers.CAREER_SURVIVAL_SQL),
+    "participation_subtotals": (jobs.participation_subtotals, careers.PARTICIPATION_SUBTOTALS_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
