@@ -8,8 +8,8 @@ full shingle sets, without giving all pairs of a large group:
 2. In each bucket, the representative that meets most others leads: of an original and
    its edited copies, that is the original, whatever the keys are. The others
    are compared with it, and the links found form groups.
-3. Where a bucket still holds several groups, an exact filter on rare shingles
-   finds every pair that could link them.
+3. Where a small bucket still holds several groups, their pairs are compared. In larger
+   ones, an exact filter on rare shingles finds every pair that could link them.
 """
 
 from __future__ import annotations
@@ -21,13 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekit.llm.components import components
+from pacekit.operators.components import components
 from pacekit.llm.shingles import mix, shingle_sets
 from pacekit.llm.texts import map_texts
 from pacekit.operators.lookup import attach, stage
 
 #: Pairs of one leader that are confirmed together.
 PART_PAIRS = 256
+#: Buckets with at most so many members give all their pairs.
+SMALL_BUCKET = 16
+#: A power of two.
+CELLS = 256
 
 
 def lists(rows: list[np.ndarray]) -> pa.Array:
@@ -41,20 +45,43 @@ def _columns(sets: list[np.ndarray], marks: list[np.ndarray]) -> list:
     return [np.array([len(s) for s in sets]), digest[:, 0], digest[:, 1], lists(marks)]
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``u``, ``v`` whose shingle sets are similar enough.
+def _sketch(ngrams: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes fall into each of CELLS cells."""
+    return np.minimum(np.bincount((ngrams & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 2**31 - 1)
+
+
+def _shingles(texts: list[str], words: int) -> list[pa.Array]:
+    sets = shingle_sets(texts, words)
+    cells = np.concatenate([_sketch(s) for s in sets]).astype(np.int32)
+    return [np.array([len(s) for s in sets]), lists(sets),
+            pa.ListArray.from_arrays(pa.array(np.arange(0, len(cells) + 1, CELLS), pa.int32()), pa.array(cells))]
+
+
+def _side_by_side(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs ``u``, ``v`` with the sizes ``n_u``, ``n_v`` of their sets and the column's values ``a``, ``b``.
 
     A ``u`` with many pairs is met in several parts, so that they don't all land in one task.
     """
     many = pairs.groupBy("u").agg(F.ceil(F.count(F.lit(1)) / PART_PAIRS).cast("int").alias("parts")).where("parts > 1")
-    parted = attach(pairs, many, ["u"], how="left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    parted = parted.withColumn("part", F.pmod(F.xxhash64("v"), "parts").cast("int"))
-    wanted = parted.select("u", "part").distinct()
-    a = wanted.join(sets.select(F.col("key").alias("u"), F.col("shingles").alias("a")), "u")
-    b = parted.select("u", "part", "v").join(sets.select(F.col("key").alias("v"), F.col("shingles").alias("b")), "v")
+    parted = attach(pairs, many, ["u"], how="left").withColumn(
+        "part", F.pmod(F.xxhash64("v"), F.coalesce("parts", F.lit(1))).cast("int")).select("u", "part", "v")
+    a, b = (attach(sets.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col(column).alias(c)),
+                   pairs.select(k).distinct(), [k]) for k, c in (("u", "a"), ("v", "b")))  # only sets in pairs are moved
+    return parted.join(b, "v").join(parted.select("u", "part").distinct().join(a, "u"), ["u", "part"])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``u``, ``v`` whose shingle sets are similar enough.
+
+    Two sets differ in at least as many shingles as the counts of their cells do. Most pairs
+    that are not similar fall by that, without their sets.
+    """
+    apart = F.aggregate(F.zip_with("a", "b", lambda x, y: F.abs(x - y).cast("long")), F.lit(0).cast("long"), lambda n, d: n + d)
+    near = _side_by_side(pairs, sets, "cells").where(
+        (100 + percent) * apart <= (100 - percent) * (F.col("n_u") + F.col("n_v"))).select("u", "v")
     common = F.size(F.array_intersect("a", "b"))
-    return b.join(a, ["u", "part"]).where(
-        100 * common >= percent * (F.size("a") + F.size("b") - common)).select("u", "v")
+    return _side_by_side(stage(near, "near"), sets, "shingles").where(
+        100 * common >= percent * (F.col("n_u") + F.col("n_v") - common)).select("u", "v")
 
 
 def _led(banded: DataFrame) -> DataFrame:
@@ -64,12 +91,25 @@ def _led(banded: DataFrame) -> DataFrame:
     met = members.groupBy("key").agg(F.sum("members").alias("met"))
     leaders = members.select("band", "key", "n").join(met, "key").groupBy("band").agg(
         F.min(F.struct((-F.col("met")).alias("met"), "key", "n")).alias("first"))
-    return members.select("band", "key", "n").join(
-        leaders.select("band", F.col("first.key").alias("leader"), F.col("first.n").alias("leader_n")), "band")
+    return members.join(leaders.select("band", F.col("first.key").alias("leader"), F.col("first.n").alias("leader_n")), "band")
 
 
 def _left_to_compare(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be similar, from buckets whose members are still in different groups.
+    """Pairs that may be similar, from buckets whose members are still in different groups."""
+    parts = members.join(groups, "key", "left").select(
+        "band", "members", "key", "n", F.coalesce("component", "key").alias("part"))
+    several = parts.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
+    parts = stage(parts.join(several.select("band"), "band"), "mixed")
+    small, large = (parts.where(F.expr(f"members {which} {SMALL_BUCKET}")) for which in ("<=", ">"))
+    v = small.select("band", F.col("key").alias("v"), F.col("n").alias("n_v"), F.col("part").alias("part_v"))
+    near = 100 * F.least("n", "n_v") >= percent * F.greatest("n", "n_v")
+    pairs = small.join(v, "band").where((F.col("key") < F.col("v")) & (F.col("part") != F.col("part_v")) & near)
+    pairs = pairs.select(F.col("key").alias("u"), "v")
+    return pairs.union(_rarely_shared(large.select("key", "part").distinct(), sets, percent)).distinct()
+
+
+def _rarely_shared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different parts that may be similar, found by their rare shingles.
 
     Order all shingles from rare to frequent. If two sets of a and b shingles
     share at least s, their rarest common one is among the first a - s + 1 of the
@@ -77,12 +117,7 @@ def _left_to_compare(members: DataFrame, groups: DataFrame, sets: DataFrame, per
     by shingles of their own, which come first, so few pairs meet. The pairs of a
     shingle's main group are not looked at.
     """
-    parts = members.join(groups, "key", "left").select(
-        "band", "key", F.coalesce("component", "key").alias("part"))
-    several = parts.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
-    members = parts.join(several.select("band"), "band").select("key", "part").distinct()
-    each = members.join(sets, "key").select("key", "part", F.size("shingles").alias("n"),
-                                            F.explode("shingles").alias("shingle"))
+    each = members.join(sets, "key").select("key", "part", "n", F.explode("shingles").alias("shingle"))
     seen = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("part").alias("main"),
                                        F.max("part").alias("last")).where("texts > 1")
     own = Window.partitionBy("key")
@@ -95,7 +130,7 @@ def _left_to_compare(members: DataFrame, groups: DataFrame, sets: DataFrame, per
     shared = F.ceil((F.col("n_u") + F.col("n_v")) * percent / (100 + percent))
     near = (F.col("rank_u") <= F.col("n_u") - shared + 1) & (F.col("rank_v") <= F.col("n_v") - shared + 1)
     met = u.where("part_u <> main_u").join(v, "shingle").where(near & (F.col("part_u") != F.col("part_v")))
-    return met.select(F.least("key_u", "key_v").alias("u"), F.greatest("key_u", "key_v").alias("v")).distinct()
+    return met.select(F.least("key_u", "key_v").alias("u"), F.greatest("key_u", "key_v").alias("v"))
 
 
 def similar_groups(df: DataFrame, key: str, text: str, words: int, percent: int,
@@ -113,10 +148,12 @@ def similar_groups(df: DataFrame, key: str, text: str, words: int, percent: int,
 
     members = stage(_led(alike.select("key", "n", F.explode("marks").alias("band")).repartition("band")), "members")
     met = members.select("key").distinct()
-    texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(met, "key", "left_semi")
-    sets = map_texts(texts, "key", "text", "shingles array<long>",
-                     lambda: lambda part: [lists(shingle_sets(part, words))])
-    sets = stage(sets.dropDuplicates(["key"]), "shingles")
+    texts = attach(df.select(F.col(key).alias("key"), F.col(text).alias("text")), met, ["key"])
+    sets = map_texts(texts, "key", "text", "n long, shingles array<long>, cells array<int>",
+                     lambda: lambda part: _shingles(part, words))
+    if not full.groupBy("key").count().where("count > 1").isEmpty():  # else the sets needn't be moved
+        sets = sets.dropDuplicates(["key"])
+    sets = stage(sets, "shingles")
 
     near = 100 * F.least("n", "leader_n") >= percent * F.greatest("n", "leader_n")
     leads = members.where((F.col("key") != F.col("leader")) & near).select(F.col("leader").alias("u"), F.col("key").alias("v"))

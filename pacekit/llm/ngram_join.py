@@ -28,14 +28,13 @@ from pyspark.sql import functions as F
 from pacekit.llm.linking import similar_groups
 from pacekit.llm.shingles import mix, shingle_sets, word_hashes
 from pacekit.llm.texts import slices, text_columns
-from pacekit.operators.lookup import stage
 from pacekit.sources.tables import read_table
 
 NGRAM_WORDS = 3
 MIN_PERCENT = 90
-#: A word is frequent if more than one word in this many is that word, so there are at most this many frequent ones.
-FREQUENT_ONE_IN = 1_000_000
-#: Words are counted by the first bits of their hashes.
+#: A word said more often than this, in all texts together, is frequent. So at most this many texts share an n-gram with a rare one.
+RARE_UP_TO = 16
+#: Words are counted by the first bits of their hashes, which bounds the table of frequent words.
 SLOT_BITS = 22
 FREQUENT = np.uint64(1 << 63)
 FEWEST_CLASSES = 32
@@ -46,7 +45,7 @@ def word_slots(words: np.ndarray) -> np.ndarray:
 
 
 def frequent_slots(df: DataFrame, text: str = "text") -> np.ndarray:
-    """The slots of all frequent words, counted over all texts; at most FREQUENT_ONE_IN numbers."""
+    """Which slots hold frequent words, counted over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
@@ -59,9 +58,12 @@ def frequent_slots(df: DataFrame, text: str = "text") -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(found[part])], ["slot", "n"])
 
     parts = text_columns(df, text, text).select(F.lit(0).alias("key"), "text").mapInArrow(count, "slot long, n long")
-    counts = stage(parts.groupBy("slot").agg(F.sum("n").alias("n")), "word_counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return np.array([r[0] for r in counts.where(F.col("n") * FREQUENT_ONE_IN > total).select("slot").collect()], np.int64)
+    counts = parts.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") > RARE_UP_TO)
+    bits = F.bit_or(F.expr("shiftleft(1, int(slot % 32))")).alias("bits")
+    words = np.zeros(1 << SLOT_BITS - 5, np.int32)
+    for word, value in counts.groupBy(F.expr("slot div 32").alias("word")).agg(bits).collect():
+        words[word] = value
+    return np.unpackbits(words.astype("<i4").view(np.uint8), bitorder="little").astype(bool)
 
 
 def ngram_sets(texts: list[str], frequent: np.ndarray, size: int = NGRAM_WORDS) -> list[np.ndarray]:
@@ -112,14 +114,10 @@ def ngram_groups(df: DataFrame, key: str = "doc_id", text: str = "text", size: i
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
-    slots = df.sparkSession.sparkContext.broadcast(frequent_slots(df, text))
-    held = []
+    frequent = df.sparkSession.sparkContext.broadcast(frequent_slots(df, text))
 
     def mark(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        if not held:
-            held.append(np.zeros(1 << SLOT_BITS, bool))
-            held[0][slots.value] = True
-        sets = ngram_sets(texts, held[0], size)
+        sets = ngram_sets(texts, frequent.value, size)
         return sets, [marks(s, percent) for s in sets]
 
     return similar_groups(df, key, text, size, percent, mark)
