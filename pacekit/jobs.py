@@ -28,12 +28,13 @@ from pacekit.plans import (
     prediction,
     profile,
     quality,
+    ratings,
     results,
     summaries,
     users,
 )
 from pacekit.settings import fresh_location
-from pacekit.streaming import feed
+from pacekit.streaming import bests, feed
 from pacekit.streaming import standings as stream_standings
 from pacekit.streaming import tables as stream_tables
 from pacekit.streaming import users as stream_users
@@ -459,6 +460,17 @@ def participation_subtotals(spark, tables_dir):
     return careers.participation_subtotals(_results(spark, tables_dir))
 
 
+def athlete_rating_history(spark, tables_dir):
+    return ratings.athlete_rating_history(_results(spark, tables_dir))
+
+
+def personal_best_alerts(spark, tables_dir, target=None):
+    """A later run with the same ``target`` reads only postings that are new, and returns all alerts."""
+    postings = _run_append(spark, feed.distinct_postings(_feed_stream(spark, tables_dir)), "alert_postings",
+                           feed.FEED_SCHEMA, target)
+    return bests.personal_best_alerts(postings, _results(spark, tables_dir))
+
+
 # Feed audit and athlete profile ------------------------------------------------
 
 def feed_corrections(spark, tables_dir):

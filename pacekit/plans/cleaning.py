@@ -20,7 +20,7 @@ ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 DOTTED_DATES = r"^(\d{2})\.(?:-(\d{2})\.)?(\d{2})\.(\d{4})$"
 
 # A distance (63.5km, 100mi) or a duration (24h, 6d) at the start of the label.
-LABEL = r"(?i)^(\d+(?:\.\d+)?)(km|mi|h|d)(?:[^a-z]|$)"
+LABEL = r"(?i)^(\d+(?:\.\d+)?)(km|mi|h|d)(?:\P{L}|$)"
 TIME = r"^(\d+):([0-5]\d):([0-5]\d) h$"
 KILOMETRES = r"^(\d+(?:\.\d+)?) km$"
 
@@ -113,8 +113,8 @@ SELECT min(result_id) AS result_id, event_year, start_date, end_date, {_OUT} FRO
 RECOVERED_SPEEDS_SQL = rf"""
 WITH t AS (
   SELECT result_id, {sql_parts.SPEED} AS reported_speed, athlete_performance AS p,
-         TRY_CAST(regexp_extract(lower(event_distance), '^(\d+(?:\.\d+)?)(km|mi|h|d)([^a-z]|$)', 1) AS DOUBLE) AS n,
-         regexp_extract(lower(event_distance), '^(\d+(?:\.\d+)?)(km|mi|h|d)([^a-z]|$)', 2) AS unit
+         TRY_CAST(regexp_extract(lower(event_distance), '^(\d+(?:\.\d+)?)(km|mi|h|d)([^\p{{L}}]|$)', 1) AS DOUBLE) AS n,
+         regexp_extract(lower(event_distance), '^(\d+(?:\.\d+)?)(km|mi|h|d)([^\p{{L}}]|$)', 2) AS unit
   FROM race_results),
 q AS (
   SELECT *,

@@ -48,7 +48,8 @@ def sampled_results(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> D
 
 def _distinct(column: str):
     """Estimated number of distinct non-NULL values, exact to the unit in small groups."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS)))
+    filled = F.concat(F.lit("="), column)  # sketches skip empty text
+    return F.hll_sketch_estimate(F.hll_sketch_agg(filled, F.lit(SKETCH_BITS)))
 
 
 def approx_distinct_athletes_by_country(raw: DataFrame) -> DataFrame:

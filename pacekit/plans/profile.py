@@ -29,7 +29,7 @@ from pacekit.functions import iso_date_year, performance_band
 from pacekit.operators.history import history
 from pacekit.operators.lookup import attach, stage
 from pacekit.operators.ranking import percent_rank_lookup
-from pacekit.plans.history import DEFAULT_YEARS, periods_of, pivot_mean, year_column
+from pacekit.plans.history import DEFAULT_YEARS, periods_of, year_column
 from pacekit.plans import sql_parts
 from pacekit.plans.results import TYPED_RESULTS_SQL, category_means, edition_ranks, typed_results
 from pacekit.schema import ATHLETE, CATEGORY, SPEED
@@ -99,26 +99,23 @@ def athlete_profile(
     if report_only:
         return out.select(*REPORT_COLUMNS)
 
-    # Per-athlete lookups: podiums over step 2 rows (only podium rows are
-    # aggregated); distance labels and yearly means over step 4 rows, which for
-    # an athlete with an id are exactly its step 3 rows.
-    podium_rows = rows2.filter((F.col("rank_in_event") <= 3) & F.col(ATHLETE).isNotNull())
-    podiums = podium_rows.groupBy(ATHLETE).agg(
-        F.count(F.lit(1)).alias("top_3_finishes"),
-        F.sort_array(F.collect_list("event_name")).alias("top_events"),
-    )
-    distances = rows4.groupBy(ATHLETE).agg(F.count_distinct("event_distance").alias("num_different_distances"))
+    # One lookup holds all that is known of an athlete: podiums over step 2 rows, distance labels and
+    # yearly means over step 4 rows, which for an athlete with an id are their rows with a country.
     years = periods_of(typed, "event_year") if years is None else years
-    wide = pivot_mean(rows4, ATHLETE, "event_year", SPEED, years)
+    podium, speed = F.col("rank_in_event") <= 3, F.col(SPEED).cast("double")
+    finishes = F.count(F.when(podium, 1))
+    athletes = rows2.where(F.col(ATHLETE).isNotNull()).groupBy(ATHLETE).agg(
+        F.when(finishes > 0, finishes).alias("top_3_finishes"),
+        F.when(finishes > 0, F.sort_array(F.collect_list(F.when(podium, F.col("event_name"))))).alias("top_events"),
+        F.size(F.collect_set(F.when(has_country, F.col("event_distance")))).cast("long").alias("num_different_distances"),
+        *[F.avg(F.when(has_country & (F.col("event_year") == y), speed)).alias(year_column(y)) for y in years])
     countries = rows2.groupBy("athlete_country").agg(
         F.count_distinct(ATHLETE).alias("num_athletes"),
         F.avg(SPEED).alias("country_avg_speed"),
         F.stddev_samp(SPEED).alias("country_speed_stddev"),
     )
-    out = attach(out, podiums, [ATHLETE], how="left")
     out = attach(out, countries, ["athlete_country"])
-    out = attach(out, distances, [ATHLETE])
-    out = attach(out, wide, [ATHLETE])
+    out = attach(out, athletes, [ATHLETE])
     leading = [ATHLETE, "athlete_country", *CATEGORY]
     inputs = [c for c in raw.columns if c not in leading]
     derived = [

@@ -12,7 +12,7 @@ from pacekit.plans import (
     profile, quality, results, summaries, users,
 )
 from pacekit.sources.tables import read_table
-from pacekit.streaming import feed, standings
+from pacekit.streaming import bests, feed, standings
 from pacekit.streaming import users as stream_users
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
@@ -92,6 +92,7 @@ CASES = {
     "course_record_history": (jobs.course_record_history, events.COURSE_RECORD_HISTORY_SQL),
     "exponential_mean_speed": (jobs.exponential_mean_speed, form.EXPONENTIAL_MEAN_SPEED_SQL),
     "unified_event_names": (jobs.unified_event_names, event_names.UNIFIED_EVENT_NAMES_SQL),
+    "personal_best_alerts": (jobs.personal_best_alerts, bests.PERSONAL_BEST_ALERTS_SQL),
     "career_survival": (jobs.career_survival, careers.CAREER_SURVIVAL_SQL),
     "participation_subtotals": (jobs.participation_subtotals, careers.PARTICIPATION_SUBTOTALS_SQL),
 }
