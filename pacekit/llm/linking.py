@@ -117,7 +117,7 @@ def _rarely_shared(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     by shingles of their own, which come first, so few pairs meet. The pairs of a
     shingle's main group are not looked at.
     """
-    each = members.join(sets, "key").select("key", "part", "n", F.explode("shingles").alias("shingle"))
+    each = attach(sets, members, ["key"]).select("key", "part", "n", F.explode("shingles").alias("shingle"))
     seen = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("part").alias("main"),
                                        F.max("part").alias("last")).where("texts > 1")
     own = Window.partitionBy("key")
