@@ -58,29 +58,27 @@ def _shingles(texts: list[str], words: int) -> list[pa.Array]:
 
 
 def _side_by_side(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """Pairs ``u``, ``v`` with the sizes ``n_u``, ``n_v`` of their sets and the column's values ``a``, ``b``.
-
-    A ``u`` with many pairs is met in several parts, so that they don't all land in one task.
-    """
-    many = pairs.groupBy("u").agg(F.ceil(F.count(F.lit(1)) / PART_PAIRS).cast("int").alias("parts")).where("parts > 1")
-    parted = attach(pairs, many, ["u"], how="left").withColumn(
-        "part", F.pmod(F.xxhash64("v"), F.coalesce("parts", F.lit(1))).cast("int")).select("u", "part", "v")
-    a, b = (attach(sets.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col(column).alias(c)),
-                   pairs.select(k).distinct(), [k]) for k, c in (("u", "a"), ("v", "b")))  # only sets in pairs are moved
-    return parted.join(b, "v").join(parted.select("u", "part").distinct().join(a, "u"), ["u", "part"])
+    """Pairs ``u``, ``part``, ``v`` with the sizes ``n_u``, ``n_v`` of their sets and the column's values ``a``, ``b``."""
+    a, b = (sets.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col(column).alias(c)) for k, c in (("u", "a"), ("v", "b")))
+    return pairs.join(b, "v").join(pairs.select("u", "part").distinct().join(a, "u"), ["u", "part"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``u``, ``v`` whose shingle sets are similar enough.
 
     Two sets differ in at least as many shingles as the counts of their cells do. Most pairs
-    that are not similar fall by that, without their sets.
+    that are not similar fall by that, without their sets. A ``u`` with many pairs is met in
+    several parts, so that they don't all land in one task.
     """
+    many = pairs.groupBy("u").agg(F.ceil(F.count(F.lit(1)) / PART_PAIRS).cast("int").alias("parts")).where("parts > 1")
+    parted = attach(pairs, many, ["u"], how="left").withColumn(
+        "part", F.pmod(F.xxhash64("v"), F.coalesce("parts", F.lit(1))).cast("int")).select("u", "part", "v")
     apart = F.aggregate(F.zip_with("a", "b", lambda x, y: F.abs(x - y).cast("long")), F.lit(0).cast("long"), lambda n, d: n + d)
-    near = _side_by_side(pairs, sets, "cells").where(
-        (100 + percent) * apart <= (100 - percent) * (F.col("n_u") + F.col("n_v"))).select("u", "v")
+    near = stage(_side_by_side(parted, sets, "cells").where(
+        (100 + percent) * apart <= (100 - percent) * (F.col("n_u") + F.col("n_v"))).select("u", "part", "v"), "near")
+    wanted = near.select(F.explode(F.array("u", "v")).alias("key")).distinct()
     common = F.size(F.array_intersect("a", "b"))
-    return _side_by_side(stage(near, "near"), sets, "shingles").where(
+    return _side_by_side(near, attach(sets, wanted, ["key"]), "shingles").where(
         100 * common >= percent * (F.col("n_u") + F.col("n_v") - common)).select("u", "v")
 
 
@@ -160,9 +158,9 @@ def similar_groups(df: DataFrame, key: str, text: str, words: int, percent: int,
     links = stage(_confirmed(stage(leads.distinct(), "leads"), sets, percent), "links")
     groups = components(links)
     left = stage(_left_to_compare(members, groups.withColumnRenamed("node", "key"), sets, percent), "left")
-    if not left.isEmpty():
-        known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        groups = components(known.union(_confirmed(left, sets, percent)))
+    more = None if left.isEmpty() else stage(_confirmed(left, sets, percent), "links")
+    if more and not more.isEmpty():
+        groups = components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
 
     named = alike.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "set_a", "set_b", F.coalesce("component", "key").alias("component"))
