@@ -59,6 +59,7 @@ def athlete_rating_history(raw: DataFrame) -> DataFrame:
         gain = F.coalesce(STEP * (F.col("share") - expected), F.lit(0.0))  # an athlete alone gains nothing
         rated = rows.join(totals, "event_name").groupBy(ATHLETE, "event_year", "editions", "next_year").agg(
             (F.first("rating") + F.sum(gain)).alias("rating"))
-        rated.write.mode("append").partitionBy("next_year").parquet(path)
+        # Few files for each coming year, however many tasks rated its athletes.
+        rated.hint("rebalance", "next_year").write.mode("append").partitionBy("next_year").parquet(path)
         known = spark.read.schema(schema).parquet(path)
     return known.drop("next_year")
