@@ -4,7 +4,7 @@ Three forms are always secrets: a value assigned to a password-like key, an
 access key id, and a long hexadecimal number. Beyond these, a lexer reads the
 assignments that source code and configuration files have in common (``name =
 "literal"``, ``name: literal``, ``"name": "literal"``, ``name := other_name``)
-into name and literal pairs. A literal is propagated through names that are
+into name and literal pairs. Parts of a literal that are joined by ``+`` are one. A literal is propagated through names that are
 assigned from each other, then scored by the most sensitive name it reaches.
 """
 
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +29,28 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
+#: A string literal, with its prefix if it has one, on one line or in triple quotes.
+QUOTED = r"""(?>(?P<prefix>[A-Za-z]{0,2})(?:\"{3}((?:[^\\]|\\[\s\S])*?)\"{3}|'{3}((?:[^\\]|\\[\s\S])*?)'{3}
+                |"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'))"""
+BARE = r"""(?P<bare>\$\{[\w.-]+\}|[^\s"',;(){}\[\]+]+)"""
+VALUE = re.compile(f"{QUOTED}|{BARE}", re.VERBOSE)
+
+
+def _uncaptured(pattern: str) -> str:
+    return re.sub(r"(?<!\\)\((?!\?[:>])(\?P<\w+>)?", "(?:", pattern)
+
+
+#: A name, its type where one is declared, and the values joined by ``+`` or listed in brackets. In brackets, a string
+#: that ``:`` or ``=>`` follows is a name itself.
 STATEMENT = re.compile(
-    r"""(?<![\w.$-])["']?[.$-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?\s*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+
-        (?P<values>(?:(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\$\{[\w.-]+\}|[^\s"',;(){}\[\]+]+)
-                   (?:[ \t]*\+[ \t]*(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\$\{[\w.-]+\}|[^\s"',;(){}\[\]+]+))*)?)""",
+    r"""(?<![\w.$-])["']?[.$-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?\]?
+        (?:(?:\s*+:[ \t]*+[A-Za-z_][\w.]*+(?:[\[<][^\[\]<>=\n]*+[\]>])?|[ \t]++string\b)(?=[ \t]*+=(?![=>])))?
+        \s*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+
+        (?P<values>(?:[(\[]\s*+STRING(?:\s*+[,+]?\s*+STRING)*+|ANY(?:[ \t]*+\+[ \t]*+ANY)*+)?)"""
+    .replace("STRING", rf"{_uncaptured(QUOTED)}(?!\s*+(?:=>|:))").replace("ANY", f"(?:{_uncaptured(QUOTED)}|{_uncaptured(BARE)})"),
     re.VERBOSE,
 )
-VALUE = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|(\$\{[\w.-]+\}|[^\s"',;(){}\[\]+]+)""")
+FIELD = re.compile(r"\{[^{}]*\}")
 #: What a name can be written with where its value is used: ``$name``, ``${name}``, ``@name``, ``$this->name``.
 REFERENCE = re.compile(r"(?:[$@]\w+->|[$@]?\{?)([A-Za-z_][\w.-]*)\}?")
 CALL = re.compile(r"[A-Za-z_.]+\(")
@@ -72,7 +89,7 @@ def randomness(literal: str, phrase: bool = False) -> float:
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """Start, end and score of the literals that reach a sensitive name.
 
-    An unquoted value is a reference where the text assigns a name like it, and a literal otherwise.
+    A literal in several parts reaches from the first to the last. An unquoted value is a reference where the text assigns a name like it, and a literal otherwise.
     """
     statements = list(STATEMENT.finditer(text))
     names = {m["name"] for m in statements}
@@ -80,15 +97,24 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     held: dict[str, set[int]] = {}  # name: the literals it was given directly
     sources: dict[str, set[str]] = {}  # name: the names it was assigned from
     for m in statements:
-        name = m["name"]
+        name, end = m["name"], None  # where the literal ended that the next value may continue
         for v in VALUE.finditer(text, *m.span("values")):
-            group = v.lastindex
-            value = v[group]
-            if group == 3 and (used := REFERENCE.fullmatch(value)) and used[1] in names:
+            value, bare = v[v.lastindex], v["bare"] is not None
+            if bare and (used := REFERENCE.fullmatch(value)) and used[1] in names:
                 sources.setdefault(name, set()).add(used[1])
-            elif value and not (group == 3 and CALL.fullmatch(text, v.start(), v.end() + 1)):
+                end = None
+            elif bare and CALL.fullmatch(text, v.start(), v.end() + 1):
+                end = None
+            else:
+                if "f" in (v["prefix"] or "").lower():
+                    value = FIELD.sub("", value)
+                start, stop = v.span(v.lastindex)
+                if end is not None and "," not in text[end : v.start()]:
+                    start, _, before = literals.pop()
+                    value = before + value
                 held.setdefault(name, set()).add(len(literals))
-                literals.append((*v.span(group), value))
+                literals.append((start, stop, value))
+                end = v.end()
     reached: dict[int, tuple[float, bool]] = {}  # literal: sensitivity of its name, and whether that is a passphrase
     seen: set[str] = set()
     # From the most sensitive name on, passphrases first, so what a name reaches first has its final score.
@@ -114,9 +140,9 @@ def find_spans(text: str) -> list[tuple[int, int, str, int, int]]:
         found += [(*m.span(), "access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(*m.span(), "hex", *m.span()) for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
-        known = [x[3:] for x in found]
-        found += [(a, b, "literal", a, b) for a, b, _ in assigned_literals(text)
-                  if not any(s < b and a < e for s, e in known)]
+        known = sorted(x[3:] for x in found)
+        starts, reach = [s for s, _ in known], [0, *accumulate((e for _, e in known), max)]
+        found += [(a, b, "literal", a, b) for a, b, _ in assigned_literals(text) if reach[bisect_right(starts, a)] < b]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
@@ -125,7 +151,7 @@ def scan_secrets(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
     Positions count code points from 0, ends are exclusive, and the value is the
     part to hide. Kinds: ``assign``, ``access``, ``hex`` and, where none of
-    these covers it, ``literal``. Null and empty texts have no secrets. Repeated
+    these covers it whole, ``literal``. Null and empty texts have no secrets. Repeated
     rows give repeated rows.
     """
     names = ("start", "end", "kind", "value_start", "value_end")
