@@ -135,18 +135,13 @@ def leaderboard(latest: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def leaderboard_updater(changes_path: str, board_path: str, k: int = 3,
-                        compact_every: int | None = stream_tables.DEFAULT_COMPACT_EVERY):
+def leaderboard_updater(changes_path: str, board_path: str, k: int = 3):
     """foreachBatch function: record the batch's upserts, then re-rank touched editions.
 
     Only editions that received a posting in this batch are re-ranked, from the
     current latest postings of those editions; their new top k replaces the old
     one in the board's changes table. The upserts are partitioned by event year,
-    and a batch reads back only the years it touched (a handful of values), so
-    the work per batch follows the batch, not the whole table. Every
-    ``compact_every`` batches both tables get a snapshot (the newest posting per
-    identity, partitioned by year; the newest board of every edition), and reads
-    then start from the snapshot instead of the whole history.
+    and a batch reads back only the years it touched (a handful of values).
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -176,10 +171,6 @@ def leaderboard_updater(changes_path: str, board_path: str, k: int = 3,
         board.unionByName(marker).withColumn(stream_tables.BATCH, F.lit(batch_id).cast("long")).write.mode(
             "append"
         ).parquet(board_path)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            stream_tables.compact(spark, changes_path, IDENTITY, batch_id, partition_by=["event_year"])
-            newest = newest_boards(stream_tables.read_changes(spark, board_path, batch_id))
-            stream_tables.write_snapshot(spark, board_path, newest, batch_id)
 
     return update
 

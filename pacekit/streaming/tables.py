@@ -1,29 +1,14 @@
 """Streaming sinks that keep a keyed table current, and their readers.
 
-Spark's file sink is exactly-once but append-only. Keyed results that change
-over time (a running mean, the latest posting of an athlete) are therefore kept
-as a *changes table*: every micro-batch appends the new values of the keys it
-touched, tagged with the batch id (one ``batch_id=N`` partition per batch). The
-current table is the newest version of every key. If a batch is replayed after
-a failure it appends identical rows again, which the reader absorbs, so the
-table is exact under restarts.
-
-A changes table grows with every batch. Every ``compact_every`` batches the
-sink also writes a *snapshot*: the newest row of every key up to that batch,
-in a new folder under ``_snapshots``, and then records it in the ``_manifest``
-table. Readers take the newest recorded snapshot plus the batch partitions
-after it, so partition pruning keeps their reads to the key count plus recent
-batches, however long the stream has run. Compaction runs inside the sink's
-own batch function, so it never races the writer. A snapshot whose batch is
-replayed is simply written again to another folder; only recorded snapshots
-are read. Folders under ``_`` are invisible to Spark's file listing, so a plain
-``spark.read.parquet`` of the table still returns the full change history.
-Old batch partitions are left in place for the storage's retention policy.
+Spark's file sink is exactly-once but append-only. Results that change over time
+(a running mean, the latest posting of an athlete) are therefore appended as
+*changes*: every micro-batch writes the new values of the keys it touched, with
+its batch id. The current table is the newest row of every key. A batch that is
+replayed after a failure appends identical rows again, which changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -33,126 +18,57 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
-SNAPSHOTS = "_snapshots"
-MANIFEST = "_manifest"
-DEFAULT_COMPACT_EVERY = 100
 
 
-def append_changes(path: str, keys: Sequence[str] | None = None, compact_every: int | None = None):
-    """A foreachBatch function appending each batch, tagged with its id, to ``path``.
-
-    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
-    writes a snapshot of the newest row per key (see :func:`compact`).
-    """
+def append_changes(path: str):
+    """A foreachBatch function appending each batch, with its id, to ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
-        if keys is not None and compact_every and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, path, keys, batch_id)
+        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
     return write
 
 
-def newest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row of the newest batch for every key, in the changes table's own columns."""
-    keys = list(keys)
-    values = [c for c in changes.columns if c != BATCH and c not in keys]
-    newest = F.max(F.struct(F.col(BATCH).cast("long").alias(BATCH), F.struct(*values).alias("v")))
-    out = changes.groupBy(*keys).agg(newest.alias("__n"))
-    return out.select(*keys, *[F.col(f"__n.v.{c}").alias(c) for c in values], F.col(f"__n.{BATCH}").alias(BATCH))
-
-
-def latest_snapshot(spark: SparkSession, path: str, upto: int | None = None) -> tuple[int, str] | None:
-    """(last batch, folder) of the newest recorded snapshot, or None before the first one."""
-    try:
-        manifest = spark.read.parquet(f"{path}/{MANIFEST}")
-    except AnalysisException:
-        return None
-    if upto is not None:
-        manifest = manifest.filter(F.col("upto") <= upto)
-    row = manifest.orderBy(F.col("upto").desc()).first()
-    return None if row is None else (row["upto"], row["folder"])
-
+def read_changes(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All changes written to ``path``.
 
-def read_changes(
-    spark: SparkSession, path: str, upto: int | None = None, schema: T.StructType | None = None
-) -> DataFrame:
-    """Rows that determine the current table: the newest snapshot plus the batches after it.
-
-    Any reader that keeps the newest version per key gives the same result on
-    these rows as on the full change history. ``schema`` (the stream's rows,
-    without ``batch_id``) lets a table that no batch has written yet, as on a
-    first run over an empty landing folder, read as empty.
+    ``schema`` (the stream's rows, without ``batch_id``) lets a table that no batch has
+    written yet, as on a first run over an empty landing folder, read as empty.
     """
     try:
-        changes = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("long"))
-    changes = changes.withColumn(BATCH, F.col(BATCH).cast("long"))
-    if upto is not None:
-        changes = changes.filter(F.col(BATCH) <= upto)
-    snapshot = latest_snapshot(spark, path, upto)
-    if snapshot is None:
-        return changes
-    done, folder = snapshot
-    base = spark.read.parquet(folder).select(*changes.columns)
-    return base.unionByName(changes.filter(F.col(BATCH) > done))
-
-
-def write_snapshot(spark: SparkSession, path: str, rows: DataFrame, upto: int, partition_by: Sequence[str] = ()) -> str:
-    """Write ``rows`` as the snapshot of ``path`` up to batch ``upto``, then record it in the manifest."""
-    folder = f"{path}/{SNAPSHOTS}/{upto}-{uuid.uuid4().hex}"
-    writer = rows.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    record = spark.createDataFrame([(upto, folder)], "upto long, folder string")
-    record.coalesce(1).write.mode("append").parquet(f"{path}/{MANIFEST}")
-    return folder
-
-
-def compact(spark: SparkSession, path: str, keys: Sequence[str], upto: int, partition_by: Sequence[str] = ()) -> str:
-    """Write the newest row per key up to batch ``upto`` as a snapshot, then record it."""
-    return write_snapshot(spark, path, newest_rows(read_changes(spark, path, upto), keys), upto, partition_by)
-
-
-def start_keyed(
-    stream: DataFrame,
-    changes_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    keys: Sequence[str] | None = None,
-    compact_every: int | None = DEFAULT_COMPACT_EVERY,
-) -> StreamingQuery:
-    """Run an aggregating stream in update mode into a changes table.
-
-    Pass the result's ``keys`` to have the table compacted every
-    ``compact_every`` batches.
-    """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_changes(changes_path, keys, compact_every))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def start_append(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run an append-only stream into a Parquet table with the exactly-once file sink."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table_path)
 
 
 def current_version(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest version of every key in a changes table (NULL keys are keys too)."""
-    return newest_rows(changes, keys).drop(BATCH)
+    """The newest row of every key in a table of changes (NULL keys are keys too)."""
+    keys = list(keys)
+    values = [c for c in changes.columns if c != BATCH and c not in keys]
+    newest = F.max(F.struct(BATCH, F.struct(*values).alias("row")))["row"].alias("newest")
+    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"newest.{c}") for c in values])
 
 
 def read_current(
     spark: SparkSession, changes_path: str, keys: Sequence[str], schema: T.StructType | None = None
 ) -> DataFrame:
-    return current_version(read_changes(spark, changes_path, schema=schema), keys)
+    return current_version(read_changes(spark, changes_path, schema), keys)
+
+
+def _start(writer, available_now: bool, *path: str) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(*path)
+
+
+def start_keyed(stream: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run an aggregating stream in update mode into a table of changes."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _start(writer.foreachBatch(append_changes(changes_path)), available_now)
+
+
+def start_append(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run an append-only stream into a Parquet table with the exactly-once file sink."""
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, table_path)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import functions as F
 
@@ -77,41 +76,25 @@ def test_user_upsert_independent_of_arrival_order(spark, scratch_dir):
     assert len(results[0]) == records.filter(F.col("user_id").isNotNull()).select("user_id").distinct().count()
 
 
-def test_compacted_changes_table_reads_snapshot_and_newer_batches(spark, scratch_dir, capsys):
+def test_changes_of_many_batches_survive_a_restart_and_a_replay(spark, scratch_dir):
     source = spark.read.parquet(os.path.join(data_root(), "sf0.001", "result_feed.parquet"))
     landing = os.path.join(scratch_dir, "landing")
     _split_into_files(source, landing, 7, "posting_id")
     expected = _rows(feed.latest_from_changes(feed.newest_posting(source.filter(F.col("athlete_id").isNotNull()))))
 
     changes = os.path.join(scratch_dir, "changes")
-    checkpoint = os.path.join(scratch_dir, "checkpoint")
-    # Batches 0-4, a restart, then batches 5 and 6: snapshots after batches 1, 3 and 5.
+    # Batches 0-4, a restart, then batches 5 and 6.
     for pattern in ("batch-00[0-4]", "batch-*"):
         stream = feed.read_feed(spark, os.path.join(landing, pattern, "*.parquet"), max_files_per_trigger=1)
-        stream_tables.start_keyed(
-            feed.latest_postings_stream(stream), changes, checkpoint, keys=feed.IDENTITY, compact_every=2
-        ).awaitTermination()
-
-    assert sorted(r["upto"] for r in spark.read.parquet(os.path.join(changes, "_manifest")).collect()) == [1, 3, 5]
-    assert stream_tables.latest_snapshot(spark, changes)[0] == 5
-    full_history = spark.read.parquet(changes)
-    assert full_history.select("batch_id").distinct().count() == 7
-
-    compacted = stream_tables.read_changes(spark, changes)
-    assert _rows(feed.latest_from_changes(compacted)) == expected
-    assert _rows(feed.latest_from_changes(full_history)) == expected
-    # The batches the snapshot covers are pruned from the scan, not read and filtered.
-    capsys.readouterr()
-    compacted.explain()
-    assert re.search(r"PartitionFilters: \[[^\]]*\(batch_id#\d+ > 5\)", capsys.readouterr().out)
-    # Reading as of an earlier batch uses the older snapshot.
-    as_of_two = stream_tables.read_changes(spark, changes, upto=2)
-    assert _rows(feed.latest_from_changes(as_of_two)) == _rows(
-        feed.latest_from_changes(full_history.filter(F.col("batch_id") <= 2))
-    )
+        stream_tables.start_keyed(feed.latest_postings_stream(stream), changes, os.path.join(scratch_dir, "ck")).awaitTermination()
+    written = stream_tables.read_changes(spark, changes)
+    assert written.select("batch_id").distinct().count() == 7
+    assert _rows(feed.latest_from_changes(written)) == expected
+    stream_tables.append_changes(changes)(written.where("batch_id = 6").drop("batch_id"), 6)
+    assert _rows(feed.latest_from_changes(stream_tables.read_changes(spark, changes))) == expected
 
 
-def test_leaderboard_with_compaction_and_a_replayed_batch(spark, scratch_dir):
+def test_leaderboard_with_a_replayed_batch(spark, scratch_dir):
     source = spark.read.parquet(os.path.join(data_root(), "sf0.001", "result_feed.parquet"))
     landing = os.path.join(scratch_dir, "landing")
     _split_into_files(source, landing, 4, "posting_id")
@@ -121,22 +104,19 @@ def test_leaderboard_with_compaction_and_a_replayed_batch(spark, scratch_dir):
 
     latest, board = os.path.join(scratch_dir, "latest"), os.path.join(scratch_dir, "board")
     stream = feed.read_feed(spark, os.path.join(landing, "batch-*", "*.parquet"), max_files_per_trigger=1)
-    update = feed.leaderboard_updater(latest, board, compact_every=2)
+    update = feed.leaderboard_updater(latest, board)
     (
         feed.latest_postings_stream(stream).writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(scratch_dir, "checkpoint"))
         .foreachBatch(update).trigger(availableNow=True).start().awaitTermination()
     )
-    assert stream_tables.latest_snapshot(spark, latest)[0] == 3
-    assert stream_tables.latest_snapshot(spark, board)[0] == 3
     assert _rows(feed.current_leaderboard(stream_tables.read_changes(spark, board))) == expected
 
     # Replay the last batch (3), as after a failure before its commit: rows are appended
-    # again and compaction runs again, and the leaderboard stays the same.
+    # again, and the leaderboard stays the same.
     last = spark.read.parquet(latest).filter(F.col("batch_id") == 3).drop("batch_id")
     update(last, 3)
     assert _rows(feed.current_leaderboard(stream_tables.read_changes(spark, board))) == expected
-    assert _rows(feed.current_leaderboard(spark.read.parquet(board))) == expected
 
 
 def test_keyed_stream_jobs_on_a_first_run_without_files(spark, scratch_dir):
