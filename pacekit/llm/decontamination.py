@@ -1,14 +1,15 @@
 """Find documents that contain passages of a benchmark, by winnowing.
 
 Every run of ``GRAM`` words is hashed, and of each ``SPAN - GRAM + 1`` neighbouring
-hashes the smallest is kept as a fingerprint. A passage of ``SPAN`` words has that
-many hashes, so a document and an item that share one also share a fingerprint.
-Documents and items are joined on fingerprints; each hit is then extended word by
-word, in both directions, to the whole passage that the two share.
-
-Items shorter than ``SPAN`` words count when they occur whole. Winnowing doesn't
-guarantee a common fingerprint for these, so for them documents also keep all
-hashes of runs of the length needed.
+hashes the smallest is kept as a fingerprint, with the windows of ``SPAN`` words it
+stands for. A window that a document and an item share has the same smallest hash in
+both, so joining on fingerprints misses none. The windows that a common fingerprint
+stands for are then compared whole; those found make up the shared passages.
+
+Items shorter than ``SPAN`` words count when they occur whole. A document has no
+fingerprint of their length, so for them it also keeps all hashes of runs of the
+length needed, and the item's smallest hash tells where it would start. All work
+follows the length of the texts, however often these repeat themselves.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekit.operators.lookup import attach, materialize_counted, stage
-from pacekit.settings import broadcast_max_rows
+from pacekit.operators.lookup import attach, stage
 from pacekit.sources.tables import read_table
 
 SPAN = 13
@@ -48,44 +48,68 @@ def gram_hashes(words: Column, size: int) -> Column:
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), run)).otherwise(F.array().cast("array<bigint>"))
 
 
-def winnowed(hashes: Column, window: int) -> Column:
-    """Smallest hash of each ``window`` neighbouring ones, without repeats."""
-    starts = F.sequence(F.lit(1), F.size(hashes) - F.lit(window - 1))
-    least = F.transform(starts, lambda i: F.array_min(F.slice(hashes, i, window)))
-    return F.when(F.size(hashes) >= window, F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))
+def fingerprints(words: Column) -> Column:
+    """Smallest hash of each ``SPAN - GRAM + 1`` neighbouring ones, as (mark, first, last): the windows it stands for.
 
+    Neighbouring windows with the same smallest hash are one entry.
+    """
+    width = SPAN - GRAM + 1
 
-def fingerprints(words: Column) -> Column:
-    return let(gram_hashes(words, GRAM), lambda h: winnowed(h, SPAN - GRAM + 1))
+    def smallest(hashes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(hashes) - F.lit(width - 1)), lambda i: F.array_min(F.slice(hashes, i, width)))
 
+    def runs(least: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(least) - 1), lambda i: (i == 0) | (F.get(least, i) != F.get(least, i - 1)))
+        return let(starts, lambda at: F.transform(at, lambda i, n: F.struct(
+            F.get(least, i).alias("mark"), i.alias("first"),
+            (F.coalesce(F.get(at, n + 1), F.size(least)) - 1).alias("last"))))
 
-def shared_passages(words: Column, item: Column, hashes: Column) -> Column:
-    """Passages of ``words`` that ``item`` has too: an array of (start, end), ends exclusive.
+    return F.when(F.size(words) >= SPAN, let(gram_hashes(words, GRAM), lambda h: let(smallest(h), runs))).otherwise(
+        F.array().cast("array<struct<mark:bigint,first:int,last:int>>"))
 
-    A hash that both have at positions p and q suggests that word i of the item is
-    word i + p - q of the text. Along each such shift, the positions where the two
-    differ bound the passages that they share.
-    """
-    def places(of: Column, h: Column) -> Column:
-        sizes = sorted({GRAM, *range(1, GRAM)})
-        found = [F.filter(F.transform(gram_hashes(of, k), lambda g, i: F.when(g == h, i)), lambda i: i.isNotNull())
-                 for k in sizes]
-        return F.concat(*found)
 
-    def shifts(h: Column) -> Column:
-        return let(places(item, h), lambda at: F.flatten(
-            F.transform(places(words, h), lambda p: F.transform(at, lambda q: p - q))))
+def window_digest(words: Column, start: Column, length: Column) -> Column:
+    return F.md5(F.array_join(F.slice(words, start + 1, length), " "))
+
+
+def benchmark_marks(items: DataFrame) -> DataFrame:
+    """What to look for in documents: ``mark``, the ``length`` of the window it belongs to and where in it the mark is."""
+    words, n = F.col("item_words"), F.size("item_words")
+    size = F.least(n, F.lit(GRAM))
+    hashes = F.coalesce(*[F.when(size == k, gram_hashes(words, k)) for k in range(1, GRAM + 1)])
+    whole = let(hashes, lambda h: F.array(F.struct(
+        F.array_min(h).alias("mark"), n.alias("length"), (F.array_position(h, F.array_min(h)) - 1).cast("int").alias("at"))))
+    long = F.transform(fingerprints(words), lambda f: F.struct(f["mark"].alias("mark"), F.lit(SPAN).alias("length"), F.lit(0).alias("at")))
+    return items.select(F.explode(F.when(n < SPAN, whole).otherwise(long)).alias("m")).select("m.*").distinct().groupBy("mark").agg(
+        F.collect_set(F.struct("length", "at")).alias("windows"))  # at most one for each length and place below SPAN
+
+
+def document_marks(words: Column, short: list[int]) -> Column:
+    """Fingerprints, and all hashes of runs of ``short`` words, as (mark, first, last, size); fingerprints have size 0."""
+    def sized(entries: Column, size: int) -> Column:
+        return F.transform(entries, lambda f: F.struct(
+            f["mark"].alias("mark"), f["first"].alias("first"), f["last"].alias("last"), F.lit(size).alias("size")))
+
+    def grams(size: int) -> Column:
+        return F.transform(gram_hashes(words, size), lambda h, i: F.struct(
+            h.alias("mark"), i.alias("first"), i.alias("last"), F.lit(size).alias("size")))
+
+    return F.concat(sized(fingerprints(words), 0), *[grams(k) for k in short])
 
-    def along(shift: Column) -> Column:
-        n = F.size(item)
-        differ = F.filter(F.sequence(F.lit(-1), n), lambda i: (i == -1) | (i == n) | F.coalesce(
-            F.get(words, i + shift) != F.get(item, i), F.lit(True)))
-        return let(differ, lambda d: F.filter(
-            F.transform(F.sequence(F.lit(1), F.size(d) - 1), lambda j: F.struct(
-                (F.get(d, j - 1) + 1 + shift).alias("start"), (F.get(d, j) + shift).alias("end"))),
-            lambda s: s["end"] - s["start"] >= F.least(F.lit(SPAN), n)))
 
-    return F.flatten(F.transform(F.array_distinct(F.flatten(F.transform(hashes, shifts))), along))
+def shared_windows(df: DataFrame, marks: DataFrame, windows: DataFrame, short: list[int]) -> DataFrame:
+    """``key``, ``start``, ``length`` and ``items_id`` of every window of ``df``'s texts that the benchmark has too."""
+    texts = df.select("key", words_of(F.col("text")).alias("words"))
+    met = attach(texts.select("key", F.explode(document_marks(F.col("words"), short)).alias("f")).select("key", "f.*"), marks, ["mark"])
+    found = met.select("key", "first", "last", "size", F.explode("windows").alias("w")).where(
+        (F.col("size") == 0) == (F.col("w.length") == SPAN))
+    places = stage(found.groupBy("key").agg(F.collect_set(F.struct(
+        (F.col("first") - F.col("w.at")).alias("first"), (F.col("last") - F.col("w.at")).alias("last"), "w.length")).alias("places")), "places")
+    near = attach(texts, places, ["key"]).select("key", "words", F.explode(F.flatten(F.transform("places", lambda p: F.transform(
+        F.sequence(p["first"], p["last"]), lambda i: F.struct(i.alias("start"), p["length"].alias("length")))))).alias("p"))
+    near = near.where((F.col("p.start") >= 0) & (F.col("p.start") + F.col("p.length") <= F.size("words")))
+    compared = near.select("key", "p.*", window_digest(F.col("words"), F.col("p.start"), F.col("p.length")).alias("digest"))
+    return attach(compared, windows, ["digest"]).drop("digest")
 
 
 def find_contamination(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -99,34 +123,26 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     listed. Rows that share a key are one document; a null key matches nothing.
     """
     items = stage(benchmark.select(F.col(item_key).cast("string").alias("item"), words_of(F.col(item_text)).alias("item_words"))
-                  .where(F.size("item_words") > 0).distinct().withColumn("item_no", F.monotonically_increasing_id()), "items")
+                  .where(F.size("item_words") > 0).distinct(), "items")
     short = [r[0] for r in items.where(F.size("item_words") < SPAN).select(
         F.least(F.size("item_words"), F.lit(GRAM))).distinct().collect()]  # at most GRAM numbers
-    whole = F.coalesce(*[F.when(F.size("item_words") == k, gram_hashes(F.col("item_words"), k)) for k in range(1, GRAM)],
-                       F.slice(F.array_sort(gram_hashes(F.col("item_words"), GRAM)), 1, 1))
-    marks, n_marks = materialize_counted(items.select("item_no", F.explode(
-        F.when(F.size("item_words") < SPAN, whole).otherwise(fingerprints(F.col("item_words")))).alias("mark")), "marks")
-
-    signed = stage(df.select(F.col(key).alias("key"), let(words_of(F.col(text)), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"),
-        F.concat(fingerprints(w), *[gram_hashes(w, k) for k in short]).alias("marks"))).alias("s"))
-        .select("key", "s.*"), "fingerprints")
-    met = attach(signed.select("key", F.explode("marks").alias("mark")), marks, ["mark"], materialized=True,
-                 small=n_marks <= broadcast_max_rows(df.sparkSession))
-    hits = stage(met.groupBy("key", "item_no").agg(F.collect_set("mark").alias("hashes")), "hits")
-
-    pairs = attach(hits, items, ["item_no"])
-    texts = attach(df.select(F.col(key).alias("key"), F.col(text).alias("text")), hits.select("key").distinct(), ["key"])
-    both = pairs.join(texts.select("key", words_of(F.col("text")).alias("words")), "key")
-    passages = stage(both.select("key", "item", F.explode(
-        shared_passages(F.col("words"), F.col("item_words"), F.col("hashes"))).alias("p")).select("key", "item", "p.*"), "passages")
-
-    earlier = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    fresh = F.greatest(F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))), F.lit(0))
-    n_hit = passages.select("key", "start", "end").distinct().withColumn("fresh", fresh).groupBy("key").agg(
-        F.sum("fresh").alias("n_hit"))
-    named = passages.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    found = attach(signed.select("key", "n_words"), n_hit.join(named, "key"), ["key"], how="left")
+    length = F.least(F.size("item_words"), F.lit(SPAN))
+    digests = items.select("item", F.explode(F.transform(F.sequence(F.lit(0), F.size("item_words") - length), lambda i: window_digest(
+        F.col("item_words"), i, length))).alias("digest"))
+    # Windows of the same items share one list of them.
+    listed = stage(digests.groupBy("digest").agg(F.sort_array(F.collect_set("item")).alias("items")).withColumn(
+        "items_id", F.md5(F.to_json("items"))), "windows")
+
+    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    hits = stage(shared_windows(rows, benchmark_marks(items), listed.select("digest", "items_id"), short), "hits")
+    start, end = F.col("start"), F.col("start") + F.col("length")
+    earlier = Window.partitionBy("key").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest(end - F.greatest(start, F.coalesce(F.max(end).over(earlier), F.lit(0))), F.lit(0))
+    n_hit = hits.select("key", "start", "length").distinct().withColumn("fresh", fresh).groupBy("key").agg(F.sum("fresh").alias("n_hit"))
+    named = attach(hits.select("key", "items_id").distinct(), listed.select("items_id", "items").dropDuplicates(["items_id"]), ["items_id"])
+    named = named.groupBy("key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    counted = rows.select("key", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    found = attach(counted, n_hit.join(named, "key"), ["key"], how="left")
     return found.select(F.col("key").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
