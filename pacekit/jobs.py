@@ -18,6 +18,7 @@ from pacekit.plans import (
     categories,
     changes,
     cleaning,
+    distances,
     event_names,
     events,
     explore,
@@ -301,6 +302,10 @@ def user_version_history(spark, tables_dir):
     return users.user_version_history(_users(spark, tables_dir))
 
 
+def user_profile_periods(spark, tables_dir):
+    return users.user_profile_periods(_users(spark, tables_dir))
+
+
 def user_record_repeats(spark, tables_dir):
     return users.user_record_repeats(_users(spark, tables_dir))
 
@@ -452,6 +457,10 @@ def unified_event_names(spark, tables_dir):
     return event_names.unified_event_names(_results(spark, tables_dir))
 
 
+def distance_speed_factors(spark, tables_dir):
+    return distances.distance_speed_factors(_results(spark, tables_dir))
+
+
 def career_survival(spark, tables_dir):
     return careers.career_survival(_results(spark, tables_dir))
 

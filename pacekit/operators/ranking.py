@@ -92,6 +92,20 @@ def rank_lookup(
     return before.select(*keys, value, (F.col("__before") + 1).cast("int").alias(out))
 
 
+def group_medians(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    """One row per group: ``n`` and the exact median of ``value`` (never NULL), the mean of the middle two if ``n`` is even.
+
+    No task holds or orders all values of a hot group.
+    """
+    ordered = _ordered_counts(df, keys, value, False, DEFAULT_SPLIT, None)
+
+    def at(place: str):  # the greatest value with at most that many rows before it
+        return F.max(F.when(F.col("__before") <= F.expr(place), F.col(value)))
+
+    return ordered.groupBy(*keys).agg(
+        F.max("__n").alias("n"), ((at("(__n - 1) div 2") + at("__n div 2")) / 2).alias(out))
+
+
 def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The groups of ``keys`` holding more rows than the hot-group bound, or None."""
     bound = hot_group_rows(df.sparkSession)

@@ -6,7 +6,7 @@ and then by the larger record_id, which makes the order total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekit.operators.history import history
@@ -71,6 +71,22 @@ def user_version_history(users: DataFrame) -> DataFrame:
     )
 
 
+def user_profile_periods(users: DataFrame) -> DataFrame:
+    """From when until when each user had which name and e-mail address.
+
+    ``valid_to`` is the first day on which a profile no longer holds, NULL for the newest one. The
+    largest record_id decides a day; records without a user or a date are left out. A user's window
+    holds at most one row for each day, however many records there are.
+    """
+    used = users.dropna(subset=["user_id", "created_date"])
+    days = used.groupBy("user_id", "created_date").agg(F.max(F.struct("record_id", "user_name", "email")).alias("r"))
+    by_date = Window.partitionBy("user_id").orderBy("created_date")
+    profile = F.struct("r.user_name", "r.email")
+    starts = days.withColumn("before", F.lag(profile).over(by_date)).where(~profile.eqNullSafe(F.col("before")))
+    return starts.select("user_id", F.col("created_date").alias("valid_from"), F.lead("created_date").over(by_date).alias("valid_to"),
+                         "r.user_name", "r.email")
+
+
 def user_record_repeats(users: DataFrame) -> DataFrame:
     """Groups of records equal in everything but record_id, with more than one row."""
     content = ["user_id", "user_name", "created_date", "email"]
@@ -108,6 +124,17 @@ SELECT user_id, count(*) AS versions, min(created_date) AS first_date, max(creat
 FROM user_records WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
+# Reference SQL (DuckDB): periods in which each user's profile held.
+USER_PROFILE_PERIODS_SQL = """
+WITH d AS (SELECT * FROM user_records WHERE user_id IS NOT NULL AND created_date IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY user_id, created_date ORDER BY record_id DESC) = 1),
+c AS (SELECT *, row_number() OVER w = 1 OR user_name IS DISTINCT FROM lag(user_name) OVER w
+             OR email IS DISTINCT FROM lag(email) OVER w AS starts
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY created_date))
+SELECT user_id, created_date AS valid_from, lead(created_date) OVER (PARTITION BY user_id ORDER BY created_date) AS valid_to,
+       user_name, email FROM c WHERE starts
+"""
+
 # Reference SQL (DuckDB): user records entered more than once.
 USER_RECORD_REPEATS_SQL = """
 SELECT user_id, user_name, created_date, email, count(*) AS copies, min(record_id) AS first_record_id

@@ -8,7 +8,7 @@ import pytest
 
 from pacekit import jobs
 from pacekit.plans import (
-    careers, categories, changes, cleaning, event_names, events, explore, form, history, ingest, podiums,
+    careers, categories, changes, cleaning, distances, event_names, events, explore, form, history, ingest, podiums,
     profile, quality, results, summaries, users,
 )
 from pacekit.sources.tables import read_table
@@ -95,6 +95,8 @@ CASES = {
     "personal_best_alerts": (jobs.personal_best_alerts, bests.PERSONAL_BEST_ALERTS_SQL),
     "career_survival": (jobs.career_survival, careers.CAREER_SURVIVAL_SQL),
     "participation_subtotals": (jobs.participation_subtotals, careers.PARTICIPATION_SUBTOTALS_SQL),
+    "user_profile_periods": (jobs.user_profile_periods, users.USER_PROFILE_PERIODS_SQL),
+    "distance_speed_factors": (jobs.distance_speed_factors, distances.DISTANCE_SPEED_FACTORS_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
@@ -116,7 +118,7 @@ def test_job_matches_reference_sql(spark, folder, name):
 HOT_PATH_CASES = [
     "ranked_results", "event_ranks", "event_podiums", "podium_summary", "most_podiums",
     "country_podium_counts", "speed_percentile", "athlete_profile_report", "ranked_results_from_files",
-    "athlete_history", "feed_corrections", "user_recency_numbers",
+    "athlete_history", "feed_corrections", "user_recency_numbers", "distance_speed_factors",
 ]
 
 
