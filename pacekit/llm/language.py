@@ -12,7 +12,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekit.llm.quality import fold
@@ -126,7 +126,7 @@ class ByteNetwork:
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and its probability for each text; unknown, with 0, where there is no letter."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if LETTER.search(t)] if self.languages else []
         if known:
             likely = self.pooled([texts[i] for i in known])
             scores[known] = likely.max(1).clip(0, 1)
@@ -138,6 +138,8 @@ class ByteNetwork:
 def train(texts: list[str], languages: list[str], steps: int = STEPS) -> ByteNetwork:
     """Train a network on windows of the texts, each language drawn equally often."""
     network = ByteNetwork(sorted(set(languages)))
+    if not texts:
+        return network
     draw = np.random.default_rng(11)
     pools = []
     for name in network.languages:
@@ -160,17 +162,15 @@ def train(texts: list[str], languages: list[str], steps: int = STEPS) -> ByteNet
 def fit_language(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> ByteNetwork:
     """Train on at most ROWS_PER_LANGUAGE rows of each language, CHARS_PER_ROW characters from within each.
 
-    Rows without text or language are not used.
+    Rows without text or language are not used. If none is left, the network answers ``und`` to every text.
     """
     order = F.xxhash64(F.col(key), F.lit(1))
     start = F.pmod(order, F.greatest(F.length(text) - CHARS_PER_ROW, F.lit(1))).cast("int") + 1
     rows = df.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
         F.col(lang).alias("lang"), order.alias("order"), F.substring(F.col(text), start, F.lit(CHARS_PER_ROW)).alias("part"))
-    names = [r[0] for r in rows.select("lang").distinct().collect()]
-    found = [r for name in sorted(names)
-             for r in rows.where(F.col("lang") == name).orderBy("order", "part").limit(ROWS_PER_LANGUAGE).collect()]
-    if not found:
-        raise ValueError("no rows with a language to learn from")
+    first = Window.partitionBy("lang").orderBy("order", "part")  # every task passes on no more rows than are kept
+    found = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= ROWS_PER_LANGUAGE).collect()
+    found.sort(key=lambda r: (r["lang"], r["n"]))
     return train([r["part"] for r in found], [r["lang"] for r in found])
 
 

@@ -9,6 +9,7 @@ into the probability that the document is good.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,8 @@ from pacekit.sources.tables import read_table
 
 #: The bound on the labelled documents that a model is fitted to; those with the smallest hash of their key are used.
 TRAINING_DOCUMENTS = 4000
+#: The bound on the lines that a model sees of each of them: neighbouring ones, from a place that the text's checksum names.
+TRAINING_LINES = 200
 GOOD = 0.7
 STEPS, RATE, SHRINK = 300, 0.05, 1e-4
 
@@ -153,11 +156,19 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def some_lines(text: str, most: int = TRAINING_LINES) -> str:
+    """``most`` neighbouring lines of a text, or all if it has no more."""
+    lines = text.split("\n")
+    start = zlib.crc32(text.encode("utf-8", "surrogatepass")) % max(1, len(lines) - most + 1)
+    return "\n".join(lines[start : start + most])
+
+
 def fit_quality(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
                 most: int = TRAINING_DOCUMENTS) -> LineModel:
     """Fit a model to at most ``most`` rows of ``df`` that ``labels`` marks 0 or 1.
 
-    Rows without a label are not used. Only line statistics reach the driver.
+    Rows without a label are not used. Only statistics of at most ``TRAINING_LINES`` lines of each reach the
+    driver. Where no row has a label, nothing is known to be bad: the model scores every text close to 1.
     """
     chosen = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("label"))
     chosen = chosen.orderBy(F.xxhash64(key), key).limit(most)
@@ -166,7 +177,7 @@ def fit_quality(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
     def start():
         def lines(texts: list[str]) -> list:
-            features, length, sizes = line_features(texts)
+            features, length, sizes = line_features([some_lines(t) for t in texts])
             ends = np.cumsum(np.concatenate([[0], sizes]))
             return [pa.ListArray.from_arrays(pa.array(ends * n, pa.int32()), pa.array(values.reshape(-1).astype(np.float32)))
                     for n, values in ((features.shape[1], features), (1, length))]
@@ -176,7 +187,8 @@ def fit_quality(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     found = map_texts(rows, "key", "text", "features array<float>, length array<float>", start).toPandas()
     found = found.iloc[sorted(range(len(found)), key=lambda i: found["key"].iloc[i]["key"])]
     if found.empty:
-        raise ValueError("no labelled documents to learn from")
+        width = line_features([""])[0].shape[1]
+        return LineModel(np.zeros(width), np.ones(width), np.zeros(width + 1), np.zeros((2, 2)), slope=0.0, shift=10.0)
     length = [np.array(x) for x in found["length"]]
     features = np.concatenate([np.array(x, np.float32) for x in found["features"]])
     sizes = np.array([len(x) for x in length])
