@@ -6,11 +6,11 @@ paragraphs doesn't matter, and a paragraph is added or removed by adding or
 subtracting its vector, without the rest of the text.
 
 A vector has two parts. Four 64-bit numbers depend on the whole paragraph and tell
-different multisets apart. 128 16-bit numbers count the paragraph's runs of three
+different multisets apart. 128 32-bit numbers count the paragraph's runs of three
 words, each with a random place and sign; texts that share paragraphs or parts
 of them have similar counts. A paragraph of one or two words is one run. In scripts
 written without blanks between words, such as Chinese, Japanese and Thai, every
-character counts as a word.
+character counts as a word. Where all counts fit into 16 bits, they are written in 16.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ ColumnOrName = Column | str
 
 
 def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Both parts of the texts' fingerprints: (text, 4) modulo 2**64 and (text, 128) modulo 2**16."""
+    """Both parts of the texts' fingerprints: (text, 4) modulo 2**64 and (text, 128) modulo 2**32."""
     split = [t.split("\n") for t in texts]
     lines = [line for part in split for line in part]
     starts = np.cumsum([0, *map(len, split[:-1])])
@@ -61,16 +61,18 @@ def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     sign = 1.0 - 2.0 * (runs >> np.uint64(63)).astype(float)
     place = (runs & np.uint64(PLACES - 1)).astype(np.int64)
     counts = np.bincount(text_of * PLACES + place, sign, len(texts) * PLACES)
-    return whole, counts.reshape(-1, PLACES).astype(np.int64).astype("<u2")
+    return whole, counts.reshape(-1, PLACES).astype(np.int64).astype("<i4")
 
 
 def written(whole: np.ndarray, counts: np.ndarray) -> str:
-    return b64encode(whole.astype("<u8").tobytes() + counts.astype("<u2").tobytes()).decode()
+    short = counts.astype("<i2")
+    return b64encode(whole.astype("<u8").tobytes() + (short if (short == counts).all() else counts).tobytes()).decode()
 
 
 def read(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     data = b64decode(fingerprint)
-    return np.frombuffer(data[:32], "<u8"), np.frombuffer(data[32:], "<u2")
+    counts = np.frombuffer(data[32:], "<i2" if len(data) == 32 + 2 * PLACES else "<i4")
+    return np.frombuffer(data[:32], "<u8"), counts.astype("<i4")
 
 
 def fingerprints(texts: list[str]) -> list[str]:
@@ -92,7 +94,7 @@ def alike(one: str, other: str) -> float:
     """Likeness of two fingerprints: 1 if equal, else about the share of word runs in common."""
     if one == other:
         return 1.0
-    a, b = (read(x)[1].view("<i2").astype(float) for x in (one, other))
+    a, b = (read(x)[1].astype(float) for x in (one, other))
     size = a @ a + b @ b
     return float(np.clip(2 * (a @ b) / size, 0, 1)) if size else 0.0
 
