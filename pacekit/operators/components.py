@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacekit.operators.lookup import stage
 
 
-def _staged(edges: DataFrame) -> tuple[DataFrame, tuple]:
-    """Write the edges and return them with their number and a checksum."""
-    seen = Observation(uuid.uuid4().hex)
-    counted = edges.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v") % 1_000_003).alias("sum"))
-    written = stage(counted, "edges")
-    return written, (seen.get["n"], seen.get["sum"])
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either has a single neighbour or is smaller than all of its neighbours."""
+    both = links.select("u", "v").union(links.select("v", "u"))
+    nodes = both.groupBy("u").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("least"))
+    return not nodes.agg(F.bool_or((F.col("n") > 1) & (F.col("least") < F.col("u")))).first()[0]
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -28,17 +25,14 @@ def components(edges: DataFrame) -> DataFrame:
     is a written table, so the plan stays short and a lost executor costs one turn.
     """
     links = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    links, state = _staged(links.distinct())
-    while state[0]:
+    links = stage(links.distinct(), "edges")
+    while not _are_stars(links):
         both = links.union(links.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
         large = stage(large.where("u <> v").distinct(), "edges")
         least = large.groupBy("u").agg(F.min("v").alias("least"))
         small = large.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v"))
-        links, new = _staged(small.where("u <> v").distinct())
-        if new == state:
-            break
-        state = new
+        links = stage(small.where("u <> v").distinct(), "edges")
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         links.select(F.col("v"), F.col("v")).distinct())
