@@ -14,11 +14,12 @@ full shingle sets, without giving all pairs of a large group:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pacekit.operators.components import components
@@ -97,13 +98,19 @@ def _left_to_compare(members: DataFrame, groups: DataFrame, sets: DataFrame, per
     parts = members.join(groups, "key", "left").select(
         "band", "members", "key", "n", F.coalesce("component", "key").alias("part"))
     several = parts.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
-    parts = stage(parts.join(several.select("band"), "band"), "mixed")
+    seen = Observation(uuid.uuid4().hex)
+    parts = stage(parts.join(several.select("band"), "band").observe(seen, F.max("members").alias("members")), "mixed")
+    most = seen.get["members"]
+    if most is None:  # no such buckets
+        return parts.select(F.col("key").alias("u"), F.col("key").alias("v"))
     small, large = (parts.where(F.expr(f"members {which} {SMALL_BUCKET}")) for which in ("<=", ">"))
     v = small.select("band", F.col("key").alias("v"), F.col("n").alias("n_v"), F.col("part").alias("part_v"))
     near = 100 * F.least("n", "n_v") >= percent * F.greatest("n", "n_v")
     pairs = small.join(v, "band").where((F.col("key") < F.col("v")) & (F.col("part") != F.col("part_v")) & near)
     pairs = pairs.select(F.col("key").alias("u"), "v")
-    return pairs.union(_rarely_shared(large.select("key", "part").distinct(), sets, percent)).distinct()
+    if most > SMALL_BUCKET:
+        pairs = pairs.union(_rarely_shared(large.select("key", "part").distinct(), sets, percent))
+    return stage(pairs.distinct(), "left")
 
 
 def _rarely_shared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -155,9 +162,8 @@ def similar_groups(df: DataFrame, key: str, text: str, words: int, percent: int,
 
     near = 100 * F.least("n", "leader_n") >= percent * F.greatest("n", "leader_n")
     leads = members.where((F.col("key") != F.col("leader")) & near).select(F.col("leader").alias("u"), F.col("key").alias("v"))
-    links = stage(_confirmed(stage(leads.distinct(), "leads"), sets, percent), "links")
-    groups = components(links)
-    left = stage(_left_to_compare(members, groups.withColumnRenamed("node", "key"), sets, percent), "left")
+    groups = components(_confirmed(stage(leads.distinct(), "leads"), sets, percent))
+    left = _left_to_compare(members, groups.withColumnRenamed("node", "key"), sets, percent)
     more = None if left.isEmpty() else stage(_confirmed(left, sets, percent), "links")
     if more and not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
