@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pacekit.operators.components import components
 from pacekit.operators.history import history
 from pacekit.operators.lookup import attach
 from pacekit.operators.ranking import percent_rank_within, rank_within, top_k_with_ties
@@ -185,3 +186,13 @@ def test_rank_lookups_match_windows_for_any_value_split(spark):
         assert got.keys() == expected.keys()
         for key, (r, p) in got.items():
             assert r == expected[key][0] and abs(p - expected[key][1]) < 1e-12
+
+
+def test_components_of_stars_chains_and_rings(spark):
+    star = [(9, n) for n in range(10, 20)]
+    chain = [(n, n + 1) for n in range(100, 130)]
+    ring = [(200, 205), (205, 203), (203, 207), (207, 200), (207, 200), (201, 201)]
+    found = components(spark.createDataFrame(star + chain + ring, "u long, v long")).collect()
+    expected = {n: 9 for n in range(9, 20)} | {n: 100 for n in range(100, 131)} | dict.fromkeys((200, 203, 205, 207), 200)
+    assert sorted(map(tuple, found)) == sorted(expected.items())
+    assert components(spark.createDataFrame([], "u long, v long")).count() == 0
