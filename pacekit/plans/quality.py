@@ -10,10 +10,19 @@ from pacekit.schema import RESULT_COLUMNS, SPEED
 from pacekit.plans import sql_parts
 
 
+def evenly_dealt(raw: DataFrame) -> DataFrame:
+    """The same rows in parts of equal size, to merge whole rows that are equal.
+
+    Hardly any row has a copy, so a task holds nearly all rows it reads while it merges them. Large
+    files would give it millions. Dealt out by id, copies of one row still don't meet in one task.
+    """
+    return raw.repartition("result_id")
+
+
 def repeated_results(raw: DataFrame) -> DataFrame:
     """Groups of rows equal in all 13 result columns (NULL equal to NULL) with copies."""
     return (
-        raw.groupBy(*RESULT_COLUMNS)
+        evenly_dealt(raw).groupBy(*RESULT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.min("result_id").alias("first_result_id"))
         .filter(F.col("copies") > 1)
     )
