@@ -30,7 +30,7 @@ def repeated_results(raw: DataFrame) -> DataFrame:
 
 def distinct_results(raw: DataFrame) -> DataFrame:
     """One row per group of equal results: the smallest result_id and the 13 columns."""
-    return raw.groupBy(*RESULT_COLUMNS).agg(F.min("result_id").alias("result_id")).select(
+    return evenly_dealt(raw).groupBy(*RESULT_COLUMNS).agg(F.min("result_id").alias("result_id")).select(
         "result_id", *RESULT_COLUMNS
     )
 

@@ -15,7 +15,7 @@ def made_up_results(spark):
     return rows.coalesce(1)
 
 
-@pytest.mark.parametrize("job", [quality.repeated_results])
+@pytest.mark.parametrize("job", [quality.repeated_results, quality.distinct_results])
 def test_rows_are_dealt_out_before_they_are_merged(spark, capsys, job):
     found = job(made_up_results(spark))
     found.explain()
