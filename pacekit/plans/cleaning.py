@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pacekit.functions import int_from_double, speed_from_text
 from pacekit.plans import sql_parts
+from pacekit.plans.quality import evenly_dealt
 from pacekit.schema import RESULT_COLUMNS, SPEED
 
 KM_PER_MILE = 1.609344
@@ -48,7 +49,7 @@ def standardized_results(raw: DataFrame) -> DataFrame:
     aggregation on all columns, so copies are merged before the shuffle.
     """
     speed = F.regexp_replace(F.trim(F.col(SPEED), F.lit(WHITE_SPACE)), ",", ".")
-    clean = raw.withColumns({
+    clean = evenly_dealt(raw).withColumns({
         **{c: F.upper(_text(c)) if c in CODES else _text(c) for c in TEXTS},
         SPEED: speed_from_text(speed),
         "athlete_birth_year": int_from_double("athlete_birth_year"),

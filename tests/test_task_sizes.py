@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pacekit.plans import quality
+from pacekit.plans import cleaning, quality
 from pacekit.schema import RESULT_COLUMNS
 
 
@@ -15,7 +15,7 @@ def made_up_results(spark):
     return rows.coalesce(1)
 
 
-@pytest.mark.parametrize("job", [quality.repeated_results, quality.distinct_results])
+@pytest.mark.parametrize("job", [quality.repeated_results, quality.distinct_results, cleaning.standardized_results])
 def test_rows_are_dealt_out_before_they_are_merged(spark, capsys, job):
     found = job(made_up_results(spark))
     found.explain()
