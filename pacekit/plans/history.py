@@ -68,9 +68,10 @@ def pivot_mean(typed: DataFrame, entity: str, period: str, value: str, periods:
     every period found in the data gets a column.
     """
     periods = periods_of(typed, period) if periods is None else list(periods)
-    wide = typed.groupBy(entity).pivot(period, periods).agg(F.avg(value))
-    names = ["null" if p is None else str(p) for p in periods]
-    return wide.select(entity, *[F.col(n).alias(year_column(p)) for n, p in zip(names, periods)])
+    # An entity's few means are brought together before they are laid out, so no task holds wide rows of all entities.
+    means = typed.groupBy(entity, period).agg(F.avg(value).alias("__mean")).repartition(entity)
+    return means.groupBy(entity).agg(*[
+        F.max(F.when(F.col(period).eqNullSafe(F.lit(p)), F.col("__mean"))).alias(year_column(p)) for p in periods])
 
 
 def athlete_year_pivot(raw: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pacekit.plans import cleaning, quality
+from pacekit.plans import cleaning, history, quality
 from pacekit.schema import RESULT_COLUMNS
 
 
@@ -15,10 +15,18 @@ def made_up_results(spark):
     return rows.coalesce(1)
 
 
-@pytest.mark.parametrize("job", [quality.repeated_results, quality.distinct_results, cleaning.standardized_results])
+@pytest.mark.parametrize("job", [quality.distinct_results, quality.repeated_results, cleaning.standardized_results])
 def test_rows_are_dealt_out_before_they_are_merged(spark, capsys, job):
     found = job(made_up_results(spark))
     found.explain()
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
     first = "first_result_id" if "first_result_id" in found.columns else "result_id"
     assert sorted(r[first] for r in found.collect()) == [0, 1, 2, 3]
+
+
+def test_wide_rows_are_made_where_their_means_are(spark, capsys):
+    found = history.athlete_year_pivot(made_up_results(spark), [2000, 2001])
+    found.explain()
+    assert "pivotfirst" not in capsys.readouterr().out
+    assert {r.athlete_id: (r.y2000, r.y2001) for r in found.collect()} == {
+        "0": (0.0, None), "1": (None, 1.0), "2": (None, None), "3": (None, None)}
