@@ -34,13 +34,23 @@ def participation_subtotals(raw: DataFrame) -> DataFrame:
 
     ``level`` names the columns that a row is for, comma-joined; the others are NULL there. A
     NULL in a named column stands for results without that value. Countries and genders compare
-    trimmed and in upper case. Athletes are first made distinct, which leaves less to repeat for each subtotal.
+    trimmed and in upper case.
+
+    Each athlete's entries meet in one task, where one of them is marked to stand for the athlete in each subtotal. So
+    athletes are counted by adding up marks, and no entry is repeated for each subtotal.
     """
     by = ["event_year", "athlete_country", "athlete_gender"]
     cleaned = raw.select("event_year", *[F.upper(F.trim(c)).alias(c) for c in by[1:]], ATHLETE)
-    entries = cleaned.groupBy(*by, ATHLETE).agg(F.count(F.lit(1)).alias("n"))
+    entries = cleaned.groupBy(*by, ATHLETE).agg(F.count(F.lit(1)).alias("n")).repartition(ATHLETE)
+    marks = [f"first_{i}" for i in range(2 ** len(by))]  # in the order of grouping_id, whose bits name the columns left out
+    for i, mark in enumerate(marks):
+        kept = [c for at, c in enumerate(reversed(by)) if not i >> at & 1][::-1]
+        place = F.row_number().over(Window.partitionBy(ATHLETE, *kept).orderBy(*[c for c in by if c not in kept], "n"))
+        entries = entries.withColumn(mark, (F.col(ATHLETE).isNotNull() & (place == 1)).cast("long"))
+    cells = entries.groupBy(*by).agg(F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in marks])
     level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
-    return entries.cube(*by).agg(level.alias("level"), F.sum("n").alias("results"), F.count_distinct(ATHLETE).alias("athletes")).select(
+    athletes = F.get(F.array(*[F.sum(m) for m in marks]), F.grouping_id().cast("int"))
+    return cells.cube(*by).agg(level.alias("level"), F.sum("n").alias("results"), athletes.alias("athletes")).select(
         "level", *by, "results", "athletes")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pacekit.plans import cleaning, history, quality
+from pacekit.plans import careers, cleaning, history, quality
 from pacekit.schema import RESULT_COLUMNS
 
 
@@ -30,3 +30,11 @@ def test_wide_rows_are_made_where_their_means_are(spark, capsys):
     assert "pivotfirst" not in capsys.readouterr().out
     assert {r.athlete_id: (r.y2000, r.y2001) for r in found.collect()} == {
         "0": (0.0, None), "1": (None, 1.0), "2": (None, None), "3": (None, None)}
+
+
+def test_subtotals_do_not_repeat_athletes(spark, capsys):
+    found = careers.participation_subtotals(made_up_results(spark))
+    found.explain()
+    repeated = [line for line in capsys.readouterr().out.splitlines() if "Expand " in line]
+    assert repeated and not any("athlete_id" in line for line in repeated)
+    assert {r.athletes for r in found.where("level = ''").collect()} == {4}
