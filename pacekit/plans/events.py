@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekit.operators.lookup import attach, stage
+from pacekit.operators.lookup import attach, sized_for_broadcast, stage
 from pacekit.plans import sql_parts
 from pacekit.plans.history import periods_of, pivot_mean
 from pacekit.plans.results import with_speed
@@ -47,24 +47,31 @@ def related_events(raw: DataFrame, k: int = 10) -> DataFrame:
     Athletes who ran the same set of events count as one with a weight, and those
     with a single event drop out, before events are paired. An athlete's pairs are
     at most the pairs of events, which the comparison has to hold anyway.
+    Events are paired by number, which takes less room than their names. Numbers follow the order of names.
     """
     entered = stage(raw.select("event_name", ATHLETE).dropna().distinct(), "entered")
-    sizes = entered.groupBy("event_name").agg(F.count(F.lit(1)).alias("athletes"))
-    sets = entered.groupBy(ATHLETE).agg(F.sort_array(F.collect_list("event_name")).alias("events")).where(
-        F.size("events") > 1).groupBy("events").agg(F.count(F.lit(1)).alias("weight"))
+    events = stage(entered.groupBy("event_name").agg(F.count(F.lit(1)).alias("athletes")).sort("event_name").withColumn(
+        "event", F.monotonically_increasing_id()), "events")
+    _, few = sized_for_broadcast(events, materialized=True)
+
+    def with_event(rows: DataFrame, key: str, **columns: str) -> DataFrame:
+        """Add columns of ``events``, under new names, for the event that ``key`` names."""
+        found = events.select(F.col("event_name" if key == "event_name" else "event").alias(key),
+                              *[F.col(c).alias(name) for name, c in columns.items()])
+        return attach(rows, found, [key], materialized=True, small=few)
+
+    sets = with_event(entered, "event_name", event="event").groupBy(ATHLETE).agg(F.sort_array(F.collect_list("event")).alias(
+        "events")).where(F.size("events") > 1).groupBy("events").agg(F.count(F.lit(1)).alias("weight"))
     one = sets.select("events", "weight", F.posexplode("events").alias("at", "a"))
     pairs = one.select("a", "weight", F.explode(F.expr("slice(events, at + 2, size(events))")).alias("b"))
     shared = pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared_athletes"))
+    shared = with_event(with_event(shared, "a", athletes="athletes"), "b", others="athletes").withColumn(
+        "similarity", F.col("shared_athletes") / (F.col("athletes") + F.col("others") - F.col("shared_athletes")))
     both = shared.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))),
-                         "shared_athletes").select(F.col("col.a").alias("event_name"), F.col("col.b").alias("related_event"),
-                                                   "shared_athletes")
-    both = attach(both, sizes, ["event_name"])
-    both = attach(both, sizes.select(F.col("event_name").alias("related_event"), F.col("athletes").alias("others")),
-                  ["related_event"])
-    both = both.withColumn("similarity", F.col("shared_athletes") / (
-        F.col("athletes") + F.col("others") - F.col("shared_athletes")))
-    order = Window.partitionBy("event_name").orderBy(F.desc("similarity"), "related_event")
-    return both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select(
+                         "shared_athletes", "similarity").select("col.*", "shared_athletes", "similarity")
+    order = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
+    nearest = both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    return with_event(with_event(nearest, "a", event_name="event_name"), "b", related_event="event_name").select(
         "event_name", "position", "related_event", "shared_athletes", "similarity")
 
 

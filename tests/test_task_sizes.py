@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pacekit.plans import careers, cleaning, history, quality
+from pacekit.plans import careers, cleaning, events, history, quality
 from pacekit.schema import RESULT_COLUMNS
 
 
@@ -38,3 +38,12 @@ def test_subtotals_do_not_repeat_athletes(spark, capsys):
     repeated = [line for line in capsys.readouterr().out.splitlines() if "Expand " in line]
     assert repeated and not any("athlete_id" in line for line in repeated)
     assert {r.athletes for r in found.where("level = ''").collect()} == {4}
+
+
+def test_events_are_paired_by_number(spark, capsys):
+    rows = [("b", "1"), ("a", "1"), ("c", "1"), ("a", "2"), ("b", "2")]
+    found = events.related_events(spark.createDataFrame(rows, "event_name string, athlete_id string").coalesce(1))
+    found.explain()
+    assert "hashpartitioning(event_name" not in capsys.readouterr().out  # names would take most of the room in the pairs
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", 1, "b", 2, 1.0), ("a", 2, "c", 1, 0.5), ("b", 1, "a", 2, 1.0), ("b", 2, "c", 1, 0.5), ("c", 1, "a", 1, 0.5), ("c", 2, "b", 1, 0.5)}
