@@ -5,12 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacekit.operators.lookup import attach, stage
+from pacekit.operators.lookup import attach, sized_for_broadcast, stage
 from pacekit.schema import ATHLETE, RESULT_COLUMNS
 
 IDENTITY = ["event_name", "event_year", ATHLETE]
 
 
+#: Bits for each changed identity. More bits take more room, but fewer unchanged results share one with a change.
+BITS_EACH = 16
+
+
+def without_changed(results: DataFrame, changed: DataFrame) -> DataFrame:
+    """The results whose identity isn't among the written identities ``changed``.
+
+    If these are too many to send to every task, one bit for each of their hashes is sent instead. A result
+    whose bit isn't set has no change and stays where it lies; only the others are compared exactly.
+    """
+    changed, few = sized_for_broadcast(changed, materialized=True)
+    if few:
+        return attach(results, changed, IDENTITY, how="left_anti", null_safe=True, materialized=True, small=True)
+    slots = changed.count() * BITS_EACH
+    slot = F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in IDENTITY]), F.lit(slots))
+    part, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bits = changed.groupBy(part.alias("__part")).agg(F.bitmap_construct_agg(place).alias("__bits"))
+    marked = attach(results.withColumn("__part", part), bits, ["__part"], how="left")
+    byte = F.conv(F.hex(F.substring("__bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    may_differ = F.coalesce(F.getbit(byte, place.bitwiseAND(F.lit(7)).cast("int")) == 1, F.lit(False))
+    unchanged, others = (marked.where(x).select(*results.columns) for x in (~may_differ, may_differ))
+    return unchanged.unionByName(attach(
+        others, changed, IDENTITY, how="left_anti", null_safe=True, materialized=True, small=False))
+
+
 def merge_result_changes(results: DataFrame, postings: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """The results after the latest change of each athlete in each edition.
 
@@ -21,7 +46,8 @@ def merge_result_changes(results: DataFrame, postings: DataFrame, withdrawals: D
     arrival nor a second run changes the outcome.
 
     Changes are reduced to one per identity before they meet the results. When they
-    are few, the results are filtered where they lie and never shuffled.
+    are few, the results are filtered where they lie and never shuffled. Otherwise only those
+    results are shuffled that may have a change.
     """
     row = F.struct(*RESULT_COLUMNS)
     posted = postings.select(*IDENTITY, F.struct(
@@ -31,7 +57,7 @@ def merge_result_changes(results: DataFrame, postings: DataFrame, withdrawals: D
         F.lit(None).cast(postings.select(row.alias("row")).schema["row"].dataType).alias("row")).alias("change"))
     latest = stage(posted.union(withdrawn).where(F.col(ATHLETE).isNotNull()).groupBy(*IDENTITY).agg(
         F.max("change").alias("change")), "latest_changes")
-    kept = attach(results, latest.select(*IDENTITY), IDENTITY, how="left_anti", null_safe=True)
+    kept = without_changed(results, latest.select(*IDENTITY))
     new = latest.where("NOT change.withdrawn").select("change.posting_id", "change.row.*")
     return kept.select("result_id", F.lit(None).cast("long").alias("posting_id"), *RESULT_COLUMNS).unionByName(
         new.withColumn("result_id", F.lit(None).cast("long")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pacekit.plans import careers, cleaning, events, history, quality
+from pacekit.plans import careers, changes, cleaning, events, history, quality
 from pacekit.schema import RESULT_COLUMNS
 
 
@@ -47,3 +47,19 @@ def test_events_are_paired_by_number(spark, capsys):
     assert "hashpartitioning(event_name" not in capsys.readouterr().out  # names would take most of the room in the pairs
     assert {tuple(r) for r in found.collect()} == {
         ("a", 1, "b", 2, 1.0), ("a", 2, "c", 1, 0.5), ("b", 1, "a", 2, 1.0), ("b", 2, "c", 1, 0.5), ("c", 1, "a", 1, 0.5), ("c", 2, "b", 1, 0.5)}
+
+
+def test_results_without_a_change_are_not_shuffled(spark, capsys):
+    results = made_up_results(spark)
+    late = "CAST('2024-01-01' AS timestamp) AS received_at"
+    postings = results.where("result_id < 2").selectExpr("result_id AS posting_id", late, *RESULT_COLUMNS)
+    withdrawals = results.where("result_id = 2").selectExpr("result_id AS withdrawal_id", late, *changes.IDENTITY)
+    spark.conf.set("pacekit.broadcast.maxRows", "2")  # the three changed identities are too many to send
+    try:
+        found = changes.merge_result_changes(results, postings, withdrawals)
+        found.explain()
+    finally:
+        spark.conf.unset("pacekit.broadcast.maxRows")
+    assert "getbit" in capsys.readouterr().out
+    assert sorted((r.result_id is None, r.result_id or r.posting_id) for r in found.collect()) == [
+        (False, 3), (False, 7), (False, 11), (True, 0), (True, 1)]
