@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pacekit.plans import careers, changes, cleaning, events, history, quality
+from pacekit.plans import careers, changes, cleaning, events, history, prediction, quality
 from pacekit.schema import RESULT_COLUMNS
 
 
@@ -63,3 +63,12 @@ def test_results_without_a_change_are_not_shuffled(spark, capsys):
     assert "getbit" in capsys.readouterr().out
     assert sorted((r.result_id is None, r.result_id or r.posting_id) for r in found.collect()) == [
         (False, 3), (False, 7), (False, 11), (True, 0), (True, 1)]
+
+
+def test_tasks_of_a_fit_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    rows = spark.range(12).withColumnRenamed("id", "result_id").coalesce(1)
+    assert prediction.dealt_out(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(prediction, "TASK_ROWS", 3)
+    dealt = prediction.dealt_out(rows)
+    assert dealt.rdd.getNumPartitions() == 4
+    assert sorted(r.result_id for r in dealt.collect()) == list(range(12))
