@@ -6,6 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from pacekit.operators import lookup
+
 
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
@@ -33,3 +35,17 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="pacekit-case-")
+
+
+@pytest.fixture()
+def dealt_by(monkeypatch):
+    """The lines of plans that say by which columns the rows of intermediate tables were dealt out, as they are written."""
+    lines, write = [], lookup._write
+
+    def watched(df, name):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        lines.extend(line for line in plan.splitlines() if "hashpartitioning(" in line)
+        return write(df, name)
+
+    monkeypatch.setattr(lookup, "_write", watched)
+    return lines

@@ -43,3 +43,12 @@ def test_ratings_equal_a_plain_loop(spark):
     expected = plain_ratings(rows)
     assert found.keys() == expected.keys()
     assert all(found[k] == pytest.approx(expected[k]) for k in expected)
+
+
+def test_results_are_rated_without_event_names(spark, dealt_by):
+    """Names would take most of the room of the results that are dealt out for every year."""
+    rows = [("a", "x", 2001, "10"), ("b", "x", 2001, "9"), ("a", "x", 2002, "9")]
+    raw = spark.createDataFrame(rows, "athlete_id string, event_name string, event_year int, athlete_avg_speed string")
+    found = {(r.athlete_id, r.event_year): r.rating for r in athlete_rating_history(raw).collect()}
+    assert found == {("a", 2001): 1516, ("b", 2001): 1484, ("a", 2002): 1516}
+    assert dealt_by and not any("event_name" in line and ("athlete_id" in line or "event_year" in line) for line in dealt_by)
