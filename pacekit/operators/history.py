@@ -32,6 +32,8 @@ def history(
     change: str | None = None,
     running_mean: str | None = None,
     mean_value: Column | None = None,
+    period_means: str | None = None,
+    totals: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add history columns to every row of ``df``.
 
@@ -46,7 +48,12 @@ def history(
       most this row's; rows of one period share it, and a NULL period sees only
       NULL-period rows. ``mean_value`` replaces ``value`` here, e.g. to average
       only some rows by masking the others with NULL.
+    * ``period_means``: a map from each period that is not NULL to the entity's mean of the same
+      values in it; periods without a value have no entry.
+    * ``totals``: aggregates over all rows of the entity, by column name. They are computed
+      where the entity's rows already lie in order, so they need no table and join of their own.
     """
+    totals = totals or {}
     entity = [entity] if isinstance(entity, str) else list(entity)
     averaged = F.col(value) if mean_value is None and value else mean_value
     before = previous or ("__previous" if change else None)
@@ -57,17 +64,27 @@ def history(
             rows = rows.withColumn(change, F.col(value) - F.col(before))
         return rows.drop("__previous")
 
+    def known_means() -> Column:
+        known = F.col(period).isNotNull() & F.col("__mean").isNotNull()
+        return F.collect_set(F.when(known, F.struct(period, "__mean")))
+
     def plain(rows: DataFrame) -> DataFrame:
         by_row = Window.partitionBy(*entity).orderBy(*order)
-        new = {}
+        whole = by_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        new = {name: total.over(whole) for name, total in totals.items()}
         if running_count:
             new[running_count] = F.count(counted).over(by_row.rowsBetween(Window.unboundedPreceding, 0))
         if before:
             new[before] = F.lag(value).over(by_row)
+        by_period = Window.partitionBy(*entity).orderBy(order[0])
         if running_mean:
-            by_period = Window.partitionBy(*entity).orderBy(order[0])
             new[running_mean] = F.avg(averaged).over(by_period.rangeBetween(Window.unboundedPreceding, 0))
-        return finished(rows.withColumns(new))
+        if period_means:
+            new["__mean"] = F.avg(averaged).over(by_period.rangeBetween(0, 0))
+        rows = rows.withColumns(new)
+        if period_means:
+            rows = rows.withColumn(period_means, F.map_from_entries(known_means().over(whole))).drop("__mean")
+        return finished(rows)
 
     def in_ranges(rows: DataFrame) -> DataFrame:
         ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -79,6 +96,13 @@ def history(
             n = F.sum("n").over(so_far)
             means = sums.select(*entity, period, F.when(n > 0, F.sum("s").over(so_far) / n).alias(running_mean))
             rows = attach(rows, means, [*entity, period], null_safe=True)
+        if totals:
+            whole = rows.groupBy(*entity).agg(*[total.alias(name) for name, total in totals.items()])
+            rows = attach(rows, whole, entity, null_safe=True)
+        if period_means:
+            means = rows.groupBy(*entity, period).agg(F.avg(averaged).alias("__mean"))
+            maps = means.groupBy(*entity).agg(F.map_from_entries(known_means()).alias(period_means))
+            rows = attach(rows, maps, entity, null_safe=True)
         if not (running_count or before):
             return rows.drop(_RANGE)
         position = F.struct(F.col(period), F.col(tiebreak))

@@ -67,8 +67,9 @@ def athlete_profile(
     date texts then give a NULL year); by default the stored year is kept.
 
     The text is parsed and the editions are ranked once, into a written table.
-    Every lookup is one narrow scan of it and one aggregation; the rows are
-    ordered once for the history and enriched by size-checked joins.
+    Every lookup is one narrow scan of it and one aggregation. The rows are
+    ordered once for the history, which also gathers what is known of each
+    athlete, and enriched by size-checked joins.
     """
     typed = typed_results(raw)
     if year_from_dates:
@@ -86,11 +87,22 @@ def athlete_profile(
     # History over step 2 rows; the running mean only averages step 3 rows
     # (the others are masked), so one per-(athlete, year) lookup serves both.
     has_country = F.col("athlete_country").isNotNull()
-    out = history(rows2, ATHLETE, "event_year", "result_id", value=SPEED, counted="event_name",
-                  running_count="cumulative_events", previous="prev_speed", change="speed_improvement",
-                  running_mean=None if report_only else "speed_ema",
-                  mean_value=F.when(has_country, F.col(SPEED)))
-    out = out.filter(has_country & F.col(ATHLETE).isNotNull())
+    totals = {}
+    if not report_only:
+        # What is known of an athlete: podiums over step 2 rows, distance labels and yearly means
+        # over step 4 rows, which for an athlete with an id are their rows with a country.
+        years = periods_of(typed, "event_year") if years is None else years
+        podium = F.col("rank_in_event") <= 3
+        totals = {
+            "__podiums": F.collect_list(F.when(podium, F.struct("event_name"))),
+            "__distances": F.collect_set(F.when(has_country, F.col("event_distance"))),
+        }
+    out = history(rows2.filter(F.col(ATHLETE).isNotNull()), ATHLETE, "event_year", "result_id", value=SPEED,
+                  counted="event_name", running_count="cumulative_events", previous="prev_speed",
+                  change="speed_improvement", running_mean=None if report_only else "speed_ema",
+                  mean_value=F.when(has_country, F.col(SPEED)),
+                  period_means=None if report_only else "__means", totals=totals)
+    out = out.filter(has_country)
     out = attach(out, means, CATEGORY).withColumn(
         "speed_diff_from_avg", F.col(SPEED).cast("double") - F.col("avg_speed_category")
     )
@@ -99,23 +111,21 @@ def athlete_profile(
     if report_only:
         return out.select(*REPORT_COLUMNS)
 
-    # One lookup holds all that is known of an athlete: podiums over step 2 rows, distance labels and
-    # yearly means over step 4 rows, which for an athlete with an id are their rows with a country.
-    years = periods_of(typed, "event_year") if years is None else years
-    podium, speed = F.col("rank_in_event") <= 3, F.col(SPEED).cast("double")
-    finishes = F.count(F.when(podium, 1))
-    athletes = rows2.where(F.col(ATHLETE).isNotNull()).groupBy(ATHLETE).agg(
-        F.when(finishes > 0, finishes).alias("top_3_finishes"),
-        F.when(finishes > 0, F.sort_array(F.collect_list(F.when(podium, F.col("event_name"))))).alias("top_events"),
-        F.size(F.collect_set(F.when(has_country, F.col("event_distance")))).cast("long").alias("num_different_distances"),
-        *[F.avg(F.when(has_country & (F.col("event_year") == y), speed)).alias(year_column(y)) for y in years])
     countries = rows2.groupBy("athlete_country").agg(
         F.count_distinct(ATHLETE).alias("num_athletes"),
         F.avg(SPEED).alias("country_avg_speed"),
         F.stddev_samp(SPEED).alias("country_speed_stddev"),
     )
     out = attach(out, countries, ["athlete_country"])
-    out = attach(out, athletes, [ATHLETE])
+    # Higher-order functions keep this wide selection out of whole-stage code, where it would
+    # be one method, too long to be compiled.
+    finished = F.size("__podiums") > 0
+    events = F.filter(F.transform("__podiums", lambda p: p["event_name"]), lambda name: name.isNotNull())
+    found = {
+        "top_3_finishes": F.when(finished, F.size("__podiums").cast("long")),
+        "top_events": F.when(finished, F.sort_array(events)),
+        "num_different_distances": F.size("__distances").cast("long"),
+    }
     leading = [ATHLETE, "athlete_country", *CATEGORY]
     inputs = [c for c in raw.columns if c not in leading]
     derived = [
@@ -124,8 +134,8 @@ def athlete_profile(
         "speed_improvement", "num_athletes", "country_avg_speed", "country_speed_stddev",
         "performance_category", "speed_ema", "num_different_distances", "speed_percentile",
     ]
-    year_cols = [year_column(y) for y in years]
-    return out.select(*leading, *inputs, *derived, *year_cols)
+    year_cols = [F.col("__means")[F.lit(y).cast("int")].alias(year_column(y)) for y in years]
+    return out.select(*leading, *inputs, *[found[c].alias(c) if c in found else c for c in derived], *year_cols)
 
 
 def athlete_profile_report(raw: DataFrame) -> DataFrame:

@@ -131,6 +131,26 @@ def test_history_of_hot_and_ordinary_groups(spark, case, hot_rows):
     assert got == expected
 
 
+@pytest.mark.parametrize("hot_rows", ["1000000", "90", "5"])
+def test_what_is_known_of_whole_groups(spark, hot_rows):
+    df = _history_rows(spark, "mixed")
+    spark.conf.set("pacekit.hotGroupRows", hot_rows)
+    try:
+        out = history(df, "who", "year", "id", value="v", period_means="means",
+                      totals={"rows": F.count(F.lit(1)), "values": F.collect_set("v")})
+        got = {r.id: (r.rows, sorted(r["values"]), r.means) for r in out.collect()}
+    finally:
+        spark.conf.unset("pacekit.hotGroupRows")
+    rows = df.collect()
+    assert got.keys() == {r.id for r in rows}
+    for r in rows:
+        group = [x for x in rows if x.who == r.who]
+        years = {x.year for x in group if x.year is not None and x.v is not None}
+        by_year = {y: [x.v for x in group if x.year == y and x.v is not None] for y in years}
+        assert got[r.id][:2] == (len(group), sorted({x.v for x in group if x.v is not None}))
+        assert got[r.id][2] == pytest.approx({y: sum(v) / len(v) for y, v in by_year.items()})
+
+
 def test_hot_and_ordinary_groups_rank_alike(spark):
     rows = [(i, f"e{i % 4}" if i % 9 else None, float((i * 31) % 11) if i % 6 else None) for i in range(120)]
     rows += [(1000 + i, "small", float(i % 2)) for i in range(3)]

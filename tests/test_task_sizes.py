@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pacekit.plans import careers, changes, cleaning, events, history, prediction, quality
+from pacekit.plans import careers, changes, cleaning, events, history, prediction, profile, quality
 from pacekit.schema import RESULT_COLUMNS
 
 
@@ -32,6 +32,16 @@ def test_wide_rows_are_made_where_their_means_are(spark, capsys):
         "0": (0.0, None), "1": (None, 1.0), "2": (None, None), "3": (None, None)}
 
 
+def test_a_profile_needs_no_wide_table_of_athletes(spark, dealt_by):
+    found = profile.athlete_profile(made_up_results(spark))
+    # Only the search for athletes with very many results deals rows out by athlete before the profile itself does.
+    assert sum("hashpartitioning(athlete_id" in line for line in dealt_by) == 1
+    assert {r.athlete_id: (r.y2000, r.y2001, r.top_3_finishes, r.top_events, r.num_different_distances)
+            for r in found.collect()} == {
+        "0": (0.0, None, 3, ["0"] * 3, 1), "1": (None, 1.0, 3, ["1"] * 3, 1),
+        "2": (None, None, 3, ["2"] * 3, 1), "3": (None, None, 3, ["3"] * 3, 1)}
+
+
 def test_subtotals_do_not_repeat_athletes(spark, capsys):
     found = careers.participation_subtotals(made_up_results(spark))
     found.explain()
