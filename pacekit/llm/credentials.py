@@ -16,6 +16,7 @@ from bisect import bisect_right
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,8 +167,6 @@ def scan_secrets(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
 
 def _spans_array(rows: list):
-    import pyarrow as pa
-
     fields = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value_start", pa.int32()),
               ("value_end", pa.int32())]
     return pa.array(rows, pa.list_(pa.struct(fields)))
@@ -186,9 +185,9 @@ def redact(text: str, mark: str = "[removed]") -> str:
 def redact_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` with the secrets of its text column replaced; null texts stay null."""
 
-    @F.pandas_udf("string")
-    def hidden(texts):
-        return texts.map(redact, na_action="ignore")
+    @F.arrow_udf("string")
+    def hidden(texts: pa.Array) -> pa.Array:
+        return pa.array([redact(t.as_py()) if t.is_valid else None for t in texts], pa.string())
 
     return df.withColumn(text, hidden(F.col(text)))
 

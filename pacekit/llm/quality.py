@@ -13,13 +13,12 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekit.llm.shingles import word_hashes
-from pacekit.llm.texts import map_texts, text_runs
+from pacekit.llm.texts import map_texts, text_parts
 from pacekit.sources.tables import read_table
 
 #: The bound on the labelled documents that a model is fitted to; those with the smallest hash of their key are used.
@@ -207,11 +206,10 @@ def score_quality(df: DataFrame, model: LineModel, key: str = "doc_id", text: st
 def good_documents(df: DataFrame, model: LineModel, text: str = "text", least: float = GOOD) -> DataFrame:
     """The rows of ``df`` whose text scores at least ``least``."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        whole = texts.fillna("").tolist()
-        parts = [model.scores(whole[start:end]) for start, end in text_runs(whole)]
-        return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.scores(part) for part in text_parts(texts)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return df.where(score(F.col(text)) >= least)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Small enough that the arrays made for a run of texts are reused by the next one.
-MAX_CHARS = 1_000_000
+MAX_CHARS = 250_000
 
 
 def text_columns(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -36,6 +36,13 @@ def text_runs(texts: list[str]) -> Iterator[tuple[int, int]]:
     return _runs(map(len, texts))
 
 
+def text_parts(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of an Arrow array (null: empty), turned into Python texts one run at a time."""
+    texts = pc.fill_null(texts, "")
+    for start, end in _runs(pc.utf8_length(texts).to_pylist()):
+        yield texts.slice(start, end - start).to_pylist()
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
     """Keys and texts of a batch, in runs of bounded size."""
     keys, texts = batch.column("key"), batch.column("text")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pacekit.llm import quality as text_quality
 from pacekit.plans import careers, changes, cleaning, events, history, prediction, profile, quality
 from pacekit.schema import RESULT_COLUMNS
 
@@ -82,3 +85,15 @@ def test_tasks_of_a_fit_hold_a_bounded_number_of_rows(spark, monkeypatch):
     dealt = prediction.dealt_out(rows)
     assert dealt.rdd.getNumPartitions() == 4
     assert sorted(r.result_id for r in dealt.collect()) == list(range(12))
+
+
+class FewAtOnce:
+    """A stand-in for a quality model: only texts that come two or fewer at a time are good."""
+
+    def scores(self, texts):
+        return np.full(len(texts), float(len(texts) <= 2))
+
+
+def test_long_texts_are_scored_a_few_at_a_time(spark):
+    texts = spark.range(9).select("id", F.repeat(F.lit("word "), 25_000).alias("text")).coalesce(1)
+    assert text_quality.good_documents(texts, FewAtOnce()).count() == 9
